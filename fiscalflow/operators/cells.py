@@ -45,17 +45,15 @@ def with_layout(rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     return rows.join(layouts, "source_file")
 
 
-def wide_account_rows(account_sheets: DataFrame, load_batches: DataFrame, sheet_headers: DataFrame) -> DataFrame:
-    """Current sheet rows with release tags, the twelve descriptors picked
-    from their own layout (raw text, null where the file lacks the column),
-    plus ``cells``, ``years`` (the file's (fy, pos) pairs), ``columns``,
-    ``batch_id``, ``sheet_row`` and ``source_file``."""
-    rows = with_layout(tagged_current_rows(account_sheets, load_batches), sheet_headers)
-    return rows.select(
-        "batch_id",
-        "sheet_row",
+def wide_from_rows(rows: DataFrame, sheet_headers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tagged sheet rows (source_file, base_year, budget_type, cells, ...)
+    with the twelve descriptors picked from their own layout (raw text, null
+    where the file lacks the column), plus ``cells``, ``years`` (the file's
+    (fy, pos) pairs) and ``columns``."""
+    placed = with_layout(rows, sheet_headers)
+    return placed.select(
+        *keep,
         "source_file",
-        "chunk",
         "base_year",
         "budget_type",
         *[descriptor(name).alias(name) for name in DESCRIPTORS],
@@ -65,6 +63,13 @@ def wide_account_rows(account_sheets: DataFrame, load_batches: DataFrame, sheet_
     )
 
 
+def wide_account_rows(account_sheets: DataFrame, load_batches: DataFrame, sheet_headers: DataFrame) -> DataFrame:
+    """Current sheet rows of every landing, tagged and with descriptors
+    picked (see ``wide_from_rows``); also batch_id, sheet_row and chunk."""
+    rows = tagged_current_rows(account_sheets, load_batches)
+    return wide_from_rows(rows, sheet_headers, keep=("batch_id", "sheet_row", "chunk"))
+
+
 def unpivot_years(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per wide row and year column of its file: ``fy`` and the raw
     ``cell`` text (null past the row's end). Empty cells stay as rows."""

@@ -97,14 +97,16 @@ def any_discretionary(wide: DataFrame) -> Column:
     return F.coalesce(hit.scalar(), F.lit(False))
 
 
-def local_history(wide: DataFrame, budget_subfunctions: DataFrame) -> DataFrame:
+def local_history(wide: DataFrame, budget_subfunctions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """History columns that depend only on the row itself: unpivoted,
     nonzero amounts with function, defense flag, offset, status and the
-    revised BCA label, plus the row's security-rule test."""
-    cells = account_year_cells_from_wide(wide).where(F.col("amount") != 0)
+    revised BCA label, plus the row's security-rule test. ``keep`` columns
+    of ``wide`` are carried along."""
+    cells = account_year_cells_from_wide(wide, keep).where(F.col("amount") != 0)
     with_fn = C.attach_budget_function(cells, budget_subfunctions)
     offset = C.year_offset()
     labelled = with_fn.select(
+        *keep,
         *[F.col(c) for c in ("budget_type", "base_year", "function_code", "function_title")],
         *[F.col(c) for c in DESCRIPTORS],
         offset.alias("year_offset"),
@@ -115,7 +117,7 @@ def local_history(wide: DataFrame, budget_subfunctions: DataFrame) -> DataFrame:
         "amount",
         C.security_rule().alias(SECURITY_RULE),
     )
-    return labelled.select(*LOCAL_COLUMNS)
+    return labelled.select(*LOCAL_COLUMNS, *keep)
 
 
 def target_indices(tables: BudgetTables, refresh: Refresh) -> DataFrame:
@@ -174,3 +176,19 @@ def defense_compilation(history: DataFrame) -> DataFrame:
     """Defense rows of every release from that release's latest actual
     year (two years before it) onward."""
     return history.where((F.col("national_defense") == C.YES) & (F.col("year_offset") >= -2))
+
+
+def account_histories(
+    tables: BudgetTables,
+    budget_types: tuple[str, ...],
+    refresh: Refresh = Refresh(),
+) -> DataFrame:
+    """Histories of several budget types in one plan (one scan of the
+    sheets). The table-wide discretionary test is made per budget type."""
+    wide = wide_account_rows(tables.account_sheets, tables.load_batches, tables.sheet_headers)
+    wide = wide.where(F.col("budget_type").isin(*budget_types))
+    local = local_history(wide, tables.budget_subfunctions)
+    gate = F.lit(False)
+    for t in budget_types:
+        gate = F.when(F.col("budget_type") == F.lit(t), any_discretionary(wide.where(F.col("budget_type") == F.lit(t)))).otherwise(gate)
+    return finish_history(local, gate, target_indices(tables, refresh), refresh)
