@@ -70,9 +70,10 @@ def read_text_csv(
         names = clean_column_names(list(header)) if clean_names else list(header)
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         df = _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(files)
+        trimmed = [F.regexp_replace(F.col(f"_c{i}"), r"^\s+|\s+$", "") for i in range(len(names))]
         cols = [
-            F.when(F.col(f"_c{i}").isin("", "NA"), F.lit(None).cast("string")).otherwise(F.col(f"_c{i}")).alias(n)
-            for i, n in enumerate(names)
+            F.when(c.isin("", "NA"), F.lit(None).cast("string")).otherwise(c).alias(n)
+            for c, n in zip(trimmed, names)
         ]
         if file_column:
             cols.append(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias(file_column))

@@ -88,7 +88,8 @@ def landings_after(load_batches: DataFrame, mark: tuple | None, until=None) -> D
     ``until`` (a timestamp, inclusive) when given."""
     out = load_batches
     if mark is not None:
-        out = out.where(F.struct("landed_at", "batch_id") > F.struct(F.lit(mark[0]), F.lit(mark[1])))
+        ts, bid = F.lit(mark[0]).cast("timestamp"), F.lit(mark[1]).cast("bigint")
+        out = out.where((F.col("landed_at") > ts) | ((F.col("landed_at") == ts) & (F.col("batch_id") > bid)))
     if until is not None:
         out = out.where(F.col("landed_at") <= F.lit(until))
     return out
