@@ -41,7 +41,7 @@ def descriptor(name: str) -> F.Column:
 def with_layout(rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     """Attach each row's file layout (positions, years, columns). Files
     without a header row drop out: none of their cells can be placed."""
-    layouts = broadcast_if_small(file_layouts(sheet_headers))
+    layouts = broadcast_if_small(file_layouts(sheet_headers), bound=sheet_headers)
     return rows.join(layouts, "source_file")
 
 

@@ -58,7 +58,9 @@ def current_sheet_rows(account_sheets: DataFrame, load_batches: DataFrame) -> Da
 
     The current-landing set is one row per file chunk; it is broadcast after
     a size check, so the large sheet table is filtered without a shuffle."""
-    current = broadcast_if_small(current_landings(load_batches).select("batch_id", "source_file", "chunk"))
+    current = broadcast_if_small(
+        current_landings(load_batches).select("batch_id", "source_file", "chunk"), bound=load_batches
+    )
     return account_sheets.join(current, "batch_id").select(
         "batch_id", "sheet_row", "source_file", "chunk", "cells"
     )
@@ -68,9 +70,8 @@ def tagged_current_rows(account_sheets: DataFrame, load_batches: DataFrame) -> D
     """Current sheet rows with release tags:
     (batch_id, sheet_row, source_file, chunk, base_year, budget_type, cells)."""
     current = broadcast_if_small(
-        current_landings(load_batches).select(
-            "batch_id", "source_file", "chunk", "base_year", "budget_type"
-        )
+        current_landings(load_batches).select("batch_id", "source_file", "chunk", "base_year", "budget_type"),
+        bound=load_batches,
     )
     return account_sheets.join(current, "batch_id").select(
         "batch_id", "sheet_row", "source_file", "chunk", "base_year", "budget_type", "cells"

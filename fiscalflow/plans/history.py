@@ -132,14 +132,17 @@ def target_indices(tables: BudgetTables, refresh: Refresh) -> DataFrame:
     return gdp.select("fy", *idx)
 
 
-def finish_history(local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh) -> DataFrame:
+def finish_history(
+    local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh, bound: DataFrame | None = None
+) -> DataFrame:
     """Add the original BCA label under ``gate`` and the constant-dollar
-    columns (indices joined by fiscal year, a size-checked broadcast)."""
+    columns (indices joined by fiscal year, a size-checked broadcast;
+    ``bound`` is the raw price table the indices come from)."""
     labelled = local.withColumn(
         "bca_original_category",
         F.when(F.coalesce(gate, F.lit(False)) & F.col(SECURITY_RULE), C.BCA_SECURITY).otherwise(C.BCA_NON_SECURITY),
     )
-    joined = labelled.join(broadcast_if_small(indices), "fy", "left")
+    joined = labelled.join(broadcast_if_small(indices, bound=bound), "fy", "left")
     years = [refresh.index_base_year] + (
         [refresh.target_year] if refresh.target_year != refresh.index_base_year else []
     )
@@ -164,7 +167,7 @@ def account_history(
     wide = wide_rows_of_type(tables, refresh.budget_type)
     local = local_history(wide, tables.budget_subfunctions)
     gate = any_discretionary(wide) if scope == TABLE_SCOPE else C.is_discretionary()
-    return finish_history(local, gate, target_indices(tables, refresh), refresh)
+    return finish_history(local, gate, target_indices(tables, refresh), refresh, bound=tables.price_sheets)
 
 
 def current_accounts(history: DataFrame, refresh: Refresh = Refresh()) -> DataFrame:
@@ -191,4 +194,4 @@ def account_histories(
     gate = F.lit(False)
     for t in budget_types:
         gate = F.when(F.col("budget_type") == F.lit(t), any_discretionary(wide.where(F.col("budget_type") == F.lit(t)))).otherwise(gate)
-    return finish_history(local, gate, target_indices(tables, refresh), refresh)
+    return finish_history(local, gate, target_indices(tables, refresh), refresh, bound=tables.price_sheets)

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Hint ``df`` for a broadcast join only after proving it has at most
-    ``max_rows`` rows. The check reads at most ``max_rows + 1`` rows and
-    stops early; beyond the bound the join falls back to a shuffle (and AQE
-    may still pick a broadcast from runtime statistics)."""
-    n = df.limit(max_rows + 1).count()
+    ``max_rows`` rows. The check counts ``bound`` (a table with at least as
+    many rows as ``df``, typically the raw table a lookup is aggregated
+    from, so the check is a plain scan) or else ``df`` itself, reading at
+    most ``max_rows + 1`` rows. Beyond the bound the join falls back to a
+    shuffle (and AQE may still pick a broadcast from runtime statistics)."""
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -44,3 +48,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base
+
+
+def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer partitions than
+    the cluster can run at once (a small file with one row group is a
+    single task). Large inputs already have at least that many splits and
+    pass through unchanged, so no shuffle is added where the data is big.
+    Only the partition count is inspected; no job runs."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism * factor)
+    return df

@@ -10,6 +10,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fiscalflow.session import spread_small_input
+
 TABLE_NAMES = (
     "account_sheets",
     "load_batches",
@@ -48,8 +50,12 @@ class BudgetTables:
         return replace(self, account_sheets=account_sheets, load_batches=load_batches)
 
 
-def load_budget_tables(spark: SparkSession, folder: str) -> BudgetTables:
-    """Read the six landed tables from ``{folder}/{name}.parquet``."""
+def load_budget_tables(spark: SparkSession, folder: str, spread: bool = True) -> BudgetTables:
+    """Read the six landed tables from ``{folder}/{name}.parquet``. With
+    ``spread`` a sheet table that arrives as fewer splits than the cluster
+    has cores is spread over all of them (see ``spread_small_input``)."""
     base = folder.rstrip("/")
     frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in TABLE_NAMES}
+    if spread:
+        frames["account_sheets"] = spread_small_input(frames["account_sheets"])
     return BudgetTables(**frames)

@@ -118,7 +118,7 @@ def stored_history(spark: SparkSession, path: str, static: BudgetTables, refresh
     flags = store.manifest().where(F.col("budget_type") == F.lit(refresh.budget_type))
     gate = flags.agg(F.max("any_discretionary")).scalar()
     local = store.payload().drop("source_file", "chunk")
-    return finish_history(local, gate, target_indices(static, refresh), refresh)
+    return finish_history(local, gate, target_indices(static, refresh), refresh, bound=static.price_sheets)
 
 
 def update_sheet_rows(spark: SparkSession, tables: BudgetTables, path: str, until=None) -> int:
