@@ -62,25 +62,58 @@ def read_text_csv(
     null. Files with different headers are scanned separately and unioned
     by name, so a column missing from some files is null there. With
     ``file_column`` each row carries the name of its file."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    # Each header read is a tiny job; they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda p: file_header(spark, p), paths))
     groups: OrderedDict[tuple[str, ...], list[str]] = OrderedDict()
-    for p in paths:
-        groups.setdefault(file_header(spark, p), []).append(p)
-    frames = []
+    for p, h in zip(paths, headers):
+        groups.setdefault(h, []).append(p)
+    # Expressions are passed as SQL text, one call per layout, which keeps
+    # plan building cheap for wide files with many layouts.
+    selections = []
     for header, files in groups.items():
         names = clean_column_names(list(header)) if clean_names else list(header)
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         df = _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(files)
-        trimmed = [F.regexp_replace(F.col(f"_c{i}"), r"^\s+|\s+$", "") for i in range(len(names))]
-        cols = [
-            F.when(c.isin("", "NA"), F.lit(None).cast("string")).otherwise(c).alias(n)
-            for c, n in zip(trimmed, names)
-        ]
+        exprs = {n: _text_cell_sql(f"_c{i}") for i, n in enumerate(names)}
         if file_column:
-            cols.append(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias(file_column))
-        frames.append(df.select(*cols))
-    if not frames:
+            exprs[file_column] = "element_at(split(_metadata.file_path, '/'), -1)"
+        selections.append((df, exprs))
+    if not selections:
         raise ValueError("no CSV files given")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    # Every layout is aligned to the union of all column names (first-seen
+    # order) and the layouts are unioned by position in a balanced tree.
+    all_names: list[str] = []
+    for _, exprs in selections:
+        all_names.extend(n for n in exprs if n not in all_names)
+    frames = [
+        df.selectExpr(*[f"{exprs.get(n, 'CAST(NULL AS STRING)')} AS {_quote(n)}" for n in all_names])
+        for df, exprs in selections
+    ]
+    while len(frames) > 1:
+        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_cell_sql(column: str) -> str:
+    """A cell trimmed of surrounding white space; empty and 'NA' are null."""
+    trimmed = f"regexp_replace({_quote(column)}, '^\\\\s+|\\\\s+$', '')"
+    return f"CASE WHEN {trimmed} IN ('', 'NA') THEN CAST(NULL AS STRING) ELSE {trimmed} END"
+
+
+def read_release_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Account sheet files of many releases read as text under their own
+    headers (clean names), stacked by column name and tagged with the
+    release year and budget type taken from each file name."""
+    from fiscalflow.functions.text import release_budget_type, release_year
+
+    df = read_text_csv(spark, paths, clean_names=True, file_column="source_file")
+    return df.withColumns(
+        {"base_year": release_year("source_file"), "budget_type": release_budget_type("source_file")}
+    )
