@@ -61,6 +61,7 @@ def publish_release(
     written = []
     for name, df in outputs:
         path = write_snapshot(df, folder, name, now)
-        rows = spark.read.option("header", True).csv(path).count()
-        written.append((name, rows, path))
+        # Counted on the (checkpointed or small) content, not by re-reading
+        # the CSV, where a cell with a line break would split a record.
+        written.append((name, df.count(), path))
     return spark.createDataFrame(written, PUBLISH_SCHEMA)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalflow.functions.text import is_blank, release_year
+from fiscalflow.functions.text import is_blank, parse_amount_dollars, release_year
 from fiscalflow.operators.cells import account_year_cells_from_wide, cell_at, wide_account_rows
 from fiscalflow.operators.classify import budget_function_lookup
 from fiscalflow.operators.headers import DESCRIPTORS, file_layouts
@@ -97,12 +97,24 @@ def code_padding_anomalies(tables: BudgetTables) -> DataFrame:
 
 def release_totals_by_type(tables: BudgetTables) -> DataFrame:
     """Control totals per budget type and release before zero rows are
-    dropped: long rows, nonzero rows, contributing sheet rows and the sum."""
+    dropped: long rows, nonzero rows, contributing sheet rows and the sum.
+    The totals of each sheet row are computed on its year cells in place
+    (array functions, no unpivot), so the distinct count of contributing
+    sheet rows runs on sheet rows rather than on the much longer cells."""
     wide = wide_account_rows(tables.account_sheets, tables.load_batches, tables.sheet_headers)
-    cells = account_year_cells_from_wide(wide, keep=("batch_id", "sheet_row"))
-    return cells.groupBy("budget_type", "base_year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("amount") != 0, 1)).alias("nonzero_rows"),
+    amounts = F.transform("years", lambda y: parse_amount_dollars(cell_at("cells", y["pos"])))
+    per_row = wide.select(
+        "budget_type",
+        "base_year",
+        "batch_id",
+        "sheet_row",
+        F.size("years").alias("n"),
+        F.size(F.filter(amounts, lambda a: a != 0)).alias("nonzero"),
+        F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a).alias("amount"),
+    ).where(F.col("n") > 0)
+    return per_row.groupBy("budget_type", "base_year").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum("nonzero").cast("bigint").alias("nonzero_rows"),
         F.count_distinct("batch_id", "sheet_row").alias("sheet_rows"),
         F.sum("amount").alias("amount"),
     )

@@ -40,18 +40,6 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def _share(part: str, total: str) -> Column:
-    return F.try_divide(F.col(part), F.col(total))
-
-
-def _line_equal(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def topline_by_release(history: DataFrame, real: str = REAL) -> DataFrame:
     """All outlays per release and fiscal year, nominal and real."""
     return history.groupBy("base_year", "fy").agg(
