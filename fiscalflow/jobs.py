@@ -312,3 +312,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_account_audit(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
     return R.sampled_account_audit(_current(_t(spark, folder)), 0.01, seed)
+
+
+def defense_share_of_outlays(spark: SparkSession, folder: str) -> DataFrame:
+    return R.defense_share_of_outlays(_history(_t(spark, folder)))

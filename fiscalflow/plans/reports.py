@@ -334,3 +334,21 @@ def sampled_account_audit(current: DataFrame, fraction: float = 0.01, seed: int
     """Bernoulli sample: each row is kept independently with probability
     ``fraction``; a task-local filter, no shuffle."""
     return current.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def defense_share_of_outlays(history: DataFrame) -> DataFrame:
+    """Defense outlays as a share of all outlays per release and fiscal
+    year: how each release's request and projections shift spending
+    toward or away from defense. One grouped aggregate with a conditional
+    sum."""
+    per = history.groupBy("base_year", "fy").agg(
+        _sum("amount").alias("outlays"),
+        F.sum(F.when(F.col("national_defense") == C.YES, F.col("amount"))).alias("defense_outlays"),
+    )
+    return per.select(
+        "base_year",
+        "fy",
+        "outlays",
+        F.coalesce("defense_outlays", F.lit(0.0)).alias("defense_outlays"),
+        F.try_divide(F.coalesce("defense_outlays", F.lit(0.0)), F.col("outlays")).alias("share"),
+    )

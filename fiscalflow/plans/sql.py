@@ -512,3 +512,10 @@ SELECT * FROM (
            c.cells
     FROM candidates c LEFT JOIN layouts l USING (source_file)
 ) WHERE reason IS NOT NULL"""
+
+DEFENSE_SHARE_OF_OUTLAYS_SQL = _HISTORY_PREFIX + """
+SELECT base_year, fy, outlays, defense_outlays,
+       CASE WHEN outlays <> 0 THEN defense_outlays / outlays END AS share
+FROM (SELECT base_year, fy, sum(amount) AS outlays,
+             coalesce(sum(amount) FILTER (WHERE national_defense = 'yes'), 0) AS defense_outlays
+      FROM history GROUP BY base_year, fy)"""

@@ -41,6 +41,10 @@ from fiscalflow.session import broadcast_if_small, ensure_checkpoint_dir
 
 PARTITION = ["source_file", "chunk"]
 
+# Up to this many changed landings per run are also pushed to the sheet scan
+# as a literal filter.
+PUSHDOWN_IDS = 10_000
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -160,7 +164,14 @@ class ChunkStore:
         n_changed = changed.count()
         if n_changed:
             changed_df = broadcast_if_small(changed)
-            rows = sheet_rows.select("batch_id", "sheet_row", "cells").join(changed_df, "batch_id")
+            rows = sheet_rows.select("batch_id", "sheet_row", "cells")
+            if n_changed <= PUSHDOWN_IDS:
+                # A literal IN list reaches the Parquet reader, which skips
+                # row groups whose batch_id range misses every changed
+                # landing; the join below stays the exact filter.
+                ids = [r["batch_id"] for r in changed.select("batch_id").collect()]
+                rows = rows.where(F.col("batch_id").isin(ids))
+            rows = rows.join(changed_df, "batch_id")
             payload, flags = build(rows)
             markers = changed_df.select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.payload_schema.fields],

@@ -20,7 +20,7 @@ CHECKED = [
     "duplicate_sheet_rows", "budget_function_lookup", "price_sheet_rejects", "rebased_index_by_release",
     "gdp_revisions_across_releases", "header_drift_by_release", "unparseable_amount_cells", "release_totals_by_type",
     "unmatched_subfunction_codes", "account_name_changes", "descriptor_null_report", "code_padding_anomalies",
-    "quarantine_account_rows",
+    "quarantine_account_rows", "defense_share_of_outlays",
 ]
 
 # The odd table set (nulls, repeated rows and keys) runs the core chain.
