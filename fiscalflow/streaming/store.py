@@ -1,30 +1,31 @@
-"""A chunk-partitioned store that later landings update in place.
+"""An append-only, chunk-versioned store of what each current landing
+contributes.
 
 Landed file chunks can land again with corrected cells; the newest landing
-of a chunk replaces all earlier ones. The store keeps, per (source_file,
-chunk), only what the current landing contributes, in a Parquet table
-partitioned by those two columns. Applying new landings rewrites exactly the
-partitions of the chunks whose current landing changed (dynamic partition
-overwrite); every other partition is untouched, so releases that did not
-change are never rebuilt.
-
-Layout under ``path``:
-
-- ``payload/``: the stored rows, partitioned by source_file and chunk. Every
-  rewritten partition also holds one marker row (``_marker`` true), so a
-  re-landing without rows still replaces its predecessor.
-- ``manifest/``: one row per chunk: its current landing (batch_id,
+of a chunk replaces all earlier ones. Every run writes what it changed into
+folders of its own (``run_id=...``) and records, per changed chunk, a
+pointer to the run holding the chunk's current content. Nothing is ever
+overwritten or deleted: a reader follows the newest committed pointer of
+each chunk, and the join on partition columns lets Spark prune every
+superseded folder before reading (dynamic partition pruning). Releases and
+chunks that did not change are never rewritten.
+
+Layout under ``path`` (one sub-folder per run in each):
+
+- ``payload/run_id=R/source_file=F/chunk=C/``: rows of the chunks run R
+  changed;
+- ``manifest/run_id=R/``: per changed chunk, its current landing (batch_id,
   landed_at), release tags, and whether any of its rows is discretionary
-  (the input of the table-wide security test). Same partitioning.
-- ``landings/``: every landing ever applied with its delivered row count,
-  for load monitoring. Same partitioning.
-- ``runs/``: one small file per completed run holding the high-water mark
-  of applied landings; appended, never rewritten.
-
-Write order is payload, manifest, landings, runs. A run stopped anywhere is
-repeated by the next run: rewriting a partition with the same content is a
-no-op, and a landing already recorded in the manifest is skipped. Landings
-must arrive whole (all rows of a landing in the same call).
+  (the input of the table-wide security test);
+- ``landings/run_id=R/``: every landing run R applied, with its delivered
+  row count, for load monitoring;
+- ``runs/run_id=R/``: the commit record of run R with the high-water mark
+  of applied landings, written last.
+
+A run that stops before its commit record is ignored by readers; the next
+run starts from the last committed high-water mark and writes new folders,
+so no row is lost or doubled. Landings must arrive whole (all rows of a
+landing in the same call).
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.functions.text import release_budget_type, release_year
-from fiscalflow.session import broadcast_if_small, ensure_checkpoint_dir
+from fiscalflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, ensure_checkpoint_dir
 
 PARTITION = ["source_file", "chunk"]
 
@@ -45,6 +46,8 @@ PARTITION = ["source_file", "chunk"]
 # as a literal filter.
 PUSHDOWN_IDS = 10_000
 
+_RUN = T.StructField("run_id", T.StringType())
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -52,6 +55,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("base_year", T.IntegerType()),
         T.StructField("budget_type", T.StringType()),
         T.StructField("any_discretionary", T.BooleanType()),
+        T.StructField("payload_rows", T.LongType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("chunk", T.IntegerType()),
     ]
@@ -69,7 +73,6 @@ LANDINGS_SCHEMA = T.StructType(
 
 RUNS_SCHEMA = T.StructType(
     [
-        T.StructField("run_id", T.StringType()),
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -81,6 +84,10 @@ RUNS_SCHEMA = T.StructType(
 PayloadBuilder = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
+def _with_run(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [_RUN])
+
+
 class ChunkStore:
     """Store of current-landing content per file chunk (see module doc)."""
 
@@ -100,47 +107,75 @@ class ChunkStore:
         return fs.exists(p)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        """All run folders of one table, with run_id from the folder name."""
+        full = _with_run(schema)
         if not self._exists(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._p(name))
-
-    def _overwrite_partitions(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION)
-            .parquet(self._p(name))
-        )
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self._p(name)).parquet(self._p(name))
+
+    def _write(self, df: DataFrame, name: str, run_id: str, partition: list[str] | None = None) -> None:
+        """Write into a new folder of this run; never replaces anything."""
+        writer = df.write.mode("errorifexists")
+        if partition:
+            writer = writer.partitionBy(*partition)
+        writer.parquet(f"{self._p(name)}/run_id={run_id}")
 
     # -- views -------------------------------------------------------------
+    def committed_runs(self) -> DataFrame:
+        return self._read("runs", RUNS_SCHEMA)
+
+    def _committed(self, df: DataFrame) -> DataFrame:
+        runs = self.committed_runs().select("run_id")
+        return df.join(broadcast_if_small(runs), "run_id")
+
+    def manifest(self) -> DataFrame:
+        """One row per chunk: its current landing as of the last committed
+        run, with the run that holds its content."""
+        pointers = self._committed(self._read("manifest", MANIFEST_SCHEMA))
+        cols = [c for c in pointers.columns if c not in PARTITION]
+        newest = pointers.groupBy(*PARTITION).agg(
+            F.max_by(F.struct(*cols), F.struct("landed_at", "batch_id")).alias("m")
+        )
+        return newest.select(*[F.col("m")[c].alias(c) for c in cols], *PARTITION)
+
     def payload(self) -> DataFrame:
-        """Stored rows of all current landings (markers removed)."""
-        full = T.StructType(
+        """Stored rows of all current landings. Only pointers to chunks with
+        stored rows are followed; the join on the partition columns lets
+        dynamic partition pruning skip the folders of superseded content."""
+        current = self.manifest().where(F.col("payload_rows") > 0)
+        pointers = broadcast_if_small(current.select("run_id", *PARTITION))
+        rows = self._read("payload", self._payload_full())
+        return rows.join(pointers, ["run_id", *PARTITION]).drop("run_id")
+
+    def _payload_full(self) -> T.StructType:
+        return T.StructType(
             list(self.payload_schema.fields)
-            + [T.StructField("_marker", T.BooleanType())]
             + [T.StructField("source_file", T.StringType()), T.StructField("chunk", T.IntegerType())]
         )
-        return self._read("payload", full).where(~F.col("_marker")).drop("_marker")
-
-    def manifest(self) -> DataFrame:
-        return self._read("manifest", MANIFEST_SCHEMA)
 
     def landings(self) -> DataFrame:
-        return self._read("landings", LANDINGS_SCHEMA)
+        """Every applied landing once, with its delivered row count."""
+        log = self._committed(self._read("landings", LANDINGS_SCHEMA))
+        return log.dropDuplicates(["batch_id"]).drop("run_id")
 
     def high_water_mark(self) -> tuple | None:
         """(landed_at, batch_id) of the newest landing applied by a
-        completed run, or None before the first run."""
-        runs = self._read("runs", RUNS_SCHEMA)
-        row = runs.agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()
+        committed run, or None before the first run."""
+        row = self.committed_runs().agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()
         return None if row is None or row["m"] is None else (row["m"]["landed_at"], row["m"]["batch_id"])
 
     # -- updates -----------------------------------------------------------
     def apply(self, manifest_rows: DataFrame, sheet_rows: DataFrame, build: PayloadBuilder) -> int:
         """Apply landings (manifest rows: batch_id, source_file, chunk,
-        landed_at) and their sheet rows (batch_id, sheet_row, cells).
-        Returns the number of chunks whose current landing changed."""
-        incoming = manifest_rows.select("batch_id", "source_file", "chunk", "landed_at").dropDuplicates(["batch_id"])
+        landed_at) and their sheet rows (batch_id, sheet_row, cells) as one
+        run. Returns the number of chunks whose current landing changed."""
+        run_id = uuid.uuid4().hex
+        ensure_checkpoint_dir(self.spark)
+        incoming = (
+            manifest_rows.select("batch_id", "source_file", "chunk", "landed_at")
+            .dropDuplicates(["batch_id"])
+            .checkpoint(eager=True)
+        )
         known = self.manifest().select("batch_id", "source_file", "chunk", "landed_at")
         both = incoming.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
         winners = both.groupBy(*PARTITION).agg(
@@ -157,13 +192,10 @@ class ChunkStore:
             release_year("source_file").alias("base_year"),
             release_budget_type("source_file").alias("budget_type"),
         )
-        # The decision reads the manifest that this call rewrites, so it is
-        # materialised in the shared checkpoint folder first.
-        ensure_checkpoint_dir(self.spark)
         changed = changed.checkpoint(eager=True)
         n_changed = changed.count()
         if n_changed:
-            changed_df = broadcast_if_small(changed)
+            changed_df = F.broadcast(changed) if n_changed <= DEFAULT_BROADCAST_ROWS else changed
             rows = sheet_rows.select("batch_id", "sheet_row", "cells")
             if n_changed <= PUSHDOWN_IDS:
                 # A literal IN list reaches the Parquet reader, which skips
@@ -173,46 +205,40 @@ class ChunkStore:
                 rows = rows.where(F.col("batch_id").isin(ids))
             rows = rows.join(changed_df, "batch_id")
             payload, flags = build(rows)
-            markers = changed_df.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.payload_schema.fields],
-                "source_file",
-                "chunk",
+            stored = payload.select(*[F.col(f.name) for f in self.payload_schema.fields], *PARTITION)
+            self._write(stored, "payload", run_id, PARTITION)
+            # Rows per chunk, counted on this run's own new folder.
+            written = (
+                self.spark.read.schema(_with_run(self._payload_full()))
+                .option("basePath", self._p("payload"))
+                .parquet(f"{self._p('payload')}/run_id={run_id}")
+                .groupBy(*PARTITION)
+                .agg(F.count(F.lit(1)).alias("payload_rows"))
             )
-            stored = payload.select(
-                *[F.col(f.name) for f in self.payload_schema.fields], "source_file", "chunk"
-            ).withColumn("_marker", F.lit(False))
-            stored = stored.unionByName(markers.withColumn("_marker", F.lit(True)))
-            self._overwrite_partitions(stored.select(*self.payload_schema.fieldNames(), "_marker", *PARTITION), "payload")
-            manifest = changed_df.join(flags, PARTITION, "left").select(
-                "batch_id",
-                "landed_at",
-                "base_year",
-                "budget_type",
-                F.coalesce("any_discretionary", F.lit(False)).alias("any_discretionary"),
-                *PARTITION,
-            )
-            self._overwrite_partitions(manifest, "manifest")
-        self._record_landings(incoming, sheet_rows)
-        mark = incoming.agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()["m"]
-        if mark is not None:
-            run = self.spark.createDataFrame(
-                [(uuid.uuid4().hex, mark["landed_at"], mark["batch_id"])], RUNS_SCHEMA
+            pointers = (
+                changed_df.join(flags, PARTITION, "left")
+                .join(written, PARTITION, "left")
+                .select(
+                    "batch_id",
+                    "landed_at",
+                    "base_year",
+                    "budget_type",
+                    F.coalesce("any_discretionary", F.lit(False)).alias("any_discretionary"),
+                    F.coalesce("payload_rows", F.lit(0)).cast("bigint").alias("payload_rows"),
+                    *PARTITION,
+                )
             )
-            run.coalesce(1).write.mode("append").parquet(self._p("runs"))
-        return n_changed
-
-    def _record_landings(self, incoming: DataFrame, sheet_rows: DataFrame) -> None:
-        """Keep every applied landing with its delivered row count; the
-        partitions of touched chunks are rewritten with their old entries
-        plus the new ones, so a repeated call records nothing twice."""
+            self._write(pointers, "manifest", run_id)
         counts = sheet_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        new = incoming.join(counts, "batch_id", "left").select(
+        log = incoming.join(counts, "batch_id", "left").select(
             "batch_id", "landed_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), *PARTITION
         )
-        touched = broadcast_if_small(incoming.select(*PARTITION).distinct())
-        old = self.landings().join(touched, PARTITION).join(new.select("batch_id"), "batch_id", "left_anti")
-        merged = old.unionByName(new).select("batch_id", "landed_at", "rows", *PARTITION)
-        # The old entries are read from the partitions about to be replaced,
-        # so they are materialised first.
-        merged = merged.checkpoint(eager=True) if self._exists("landings") else merged
-        self._overwrite_partitions(merged, "landings")
+        self._write(log, "landings", run_id)
+        mark = incoming.agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()["m"]
+        previous = self.high_water_mark()
+        if mark is None and previous is not None:
+            mark = {"landed_at": previous[0], "batch_id": previous[1]}
+        if mark is not None:
+            commit = self.spark.createDataFrame([(mark["landed_at"], mark["batch_id"])], RUNS_SCHEMA)
+            self._write(commit.coalesce(1), "runs", run_id)
+        return n_changed
