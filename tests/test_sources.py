@@ -72,3 +72,18 @@ def test_snapshot_is_complete_csv_with_na(spark):
     assert "NA" in text and '"say ""hi"""' in text and '"x,y"' in text
     back = spark.read.option("header", True).option("escape", '"').csv(path).orderBy("fy").collect()
     assert [r["s"] for r in back] == ['say "hi"', "x,y"]
+
+
+def test_release_files_are_tagged(spark):
+    from fiscalflow.sources.text_csv import read_release_files
+
+    folder = _local(work_folder(spark, "releases"))
+    os.makedirs(folder)
+    # Made-up sheet files of two releases and both budget types.
+    with open(f"{folder}/BUDGET-2021-DB-1.csv", "w", newline="") as f:
+        f.write("Agency Code,1976,TQ\r\n007,5,1\r\n")
+    with open(f"{folder}/BUDGET-2022-DB-2.csv", "w", newline="") as f:
+        f.write("Agency Code,1962\r\n029,-3\r\n")
+    rows = read_release_files(spark, [f"{folder}/BUDGET-2021-DB-1.csv", f"{folder}/BUDGET-2022-DB-2.csv"]).collect()
+    got = {(r["base_year"], r["budget_type"], r["agency_code"], r["x1976"], r["x1962"], r["tq"]) for r in rows}
+    assert got == {(2021, "budget.authority", "007", "5", None, "1"), (2022, "outlays", "029", None, "-3", None)}
