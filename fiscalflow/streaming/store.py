@@ -24,7 +24,8 @@ Layout under ``path`` (one sub-folder per run in each):
 
 A run that stops before its commit record is ignored by readers; the next
 run starts from the last committed high-water mark and writes new folders,
-so no row is lost or doubled. Landings must arrive whole (all rows of a
+so no row is lost or doubled. A lost executor only recomputes: the inputs a
+run reads do not change while it runs. Landings must arrive whole (all rows of a
 landing in the same call).
 """
 
@@ -38,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.functions.text import release_budget_type, release_year
-from fiscalflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, ensure_checkpoint_dir
+from fiscalflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARTITION = ["source_file", "chunk"]
 
@@ -170,11 +171,11 @@ class ChunkStore:
         landed_at) and their sheet rows (batch_id, sheet_row, cells) as one
         run. Returns the number of chunks whose current landing changed."""
         run_id = uuid.uuid4().hex
-        ensure_checkpoint_dir(self.spark)
+        # What this run writes stays invisible to readers until its commit
+        # record exists, so every DataFrame below recomputes to the same
+        # rows; persisting them only saves work.
         incoming = (
-            manifest_rows.select("batch_id", "source_file", "chunk", "landed_at")
-            .dropDuplicates(["batch_id"])
-            .checkpoint(eager=True)
+            manifest_rows.select("batch_id", "source_file", "chunk", "landed_at").dropDuplicates(["batch_id"]).persist()
         )
         known = self.manifest().select("batch_id", "source_file", "chunk", "landed_at")
         both = incoming.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
@@ -192,7 +193,7 @@ class ChunkStore:
             release_year("source_file").alias("base_year"),
             release_budget_type("source_file").alias("budget_type"),
         )
-        changed = changed.checkpoint(eager=True)
+        changed = changed.persist()
         n_changed = changed.count()
         if n_changed:
             changed_df = F.broadcast(changed) if n_changed <= DEFAULT_BROADCAST_ROWS else changed
@@ -235,10 +236,10 @@ class ChunkStore:
         )
         self._write(log, "landings", run_id)
         mark = incoming.agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()["m"]
-        previous = self.high_water_mark()
-        if mark is None and previous is not None:
-            mark = {"landed_at": previous[0], "batch_id": previous[1]}
+        mark = (mark["landed_at"], mark["batch_id"]) if mark is not None else self.high_water_mark()
         if mark is not None:
-            commit = self.spark.createDataFrame([(mark["landed_at"], mark["batch_id"])], RUNS_SCHEMA)
+            commit = self.spark.createDataFrame([mark], RUNS_SCHEMA)
             self._write(commit.coalesce(1), "runs", run_id)
+        incoming.unpersist()
+        changed.unpersist()
         return n_changed
