@@ -54,3 +54,29 @@ def test_relanding_replaces_rows_even_when_empty(spark):
     IH.update_history(spark, t, path)
     assert [r["amount"] for r in IH.stored_history(spark, path, t).collect()] == [7000.0]
     assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
+
+
+def test_run_stopped_before_commit_leaves_no_trace(spark, small, monkeypatch):
+    from fiscalflow.streaming.store import ChunkStore
+
+    t = load_budget_tables(spark, small)
+    path = work_folder(spark, "test-stopped")
+    cuts = IH.run_cuts(t.load_batches, 2)
+    IH.update_history(spark, t, path, until=cuts[0])
+    before = IH.stored_history(spark, path, t).collect()
+
+    original = ChunkStore._write
+
+    def stop_at_commit(self, df, name, run_id, partition=None):
+        if name == "runs":
+            raise RuntimeError("stopped")
+        return original(self, df, name, run_id, partition)
+
+    monkeypatch.setattr(ChunkStore, "_write", stop_at_commit)
+    with pytest.raises(RuntimeError):
+        IH.update_history(spark, t, path)
+    monkeypatch.setattr(ChunkStore, "_write", original)
+    # The stopped run wrote rows and pointers but no commit: nothing changed.
+    assert same_bag(IH.stored_history(spark, path, t).collect(), before) is None
+    IH.update_history(spark, t, path)
+    assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
