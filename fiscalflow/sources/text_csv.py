@@ -13,7 +13,6 @@ import re
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 

@@ -4,7 +4,6 @@ the same table as the batch job over all landings."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import T0, header_rows, price_rows, sheet_row, tables, INDEX_2022
 from fiscalflow.plans import history as H
