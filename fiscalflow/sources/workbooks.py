@@ -56,46 +56,65 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def decode_first_sheet(content: bytes, max_columns: int | None = None) -> list[tuple[int, list[str | None]]]:
-    """(row number, cells) of the first sheet of an .xlsx workbook. Cells
-    are text as displayed for strings and as stored for numbers; skipped
-    cells are null and trailing empty cells are dropped. ``max_columns``
-    keeps only columns A up to that count."""
+def iter_first_sheet(content: bytes, max_columns: int | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, cells) of the first sheet of an .xlsx workbook, parsed
+    incrementally: each row is released as soon as it is read, so memory
+    holds the shared strings and one row, not the whole sheet. Cells are
+    text as displayed for strings and as stored for numbers; skipped cells
+    are null and trailing empty cells are dropped. ``max_columns`` keeps
+    only columns A up to that count."""
+    m = _NS["m"]
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    out = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        values: dict[int, str | None] = {}
-        next_col = 1
-        for c in row.findall("m:c", _NS):
-            ref = c.get("r")
-            m = _REF.match(ref) if ref else None
-            col = _column_index(m.group(1)) if m else next_col
-            next_col = col + 1
-            if max_columns is not None and col > max_columns:
+            for _, node in ET.iterparse(z.open("xl/sharedStrings.xml"), events=("end",)):
+                if node.tag == f"{{{m}}}si":
+                    shared.append(_text(node))
+                    node.clear()
+        sheet_path = _first_sheet_path(z)
+        n = 0
+        for _, row in ET.iterparse(z.open(sheet_path), events=("end",)):
+            if row.tag != f"{{{m}}}row":
                 continue
-            kind = c.get("t")
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if value is not None and kind == "s":
-                    value = shared[int(value)]
-                elif value is not None and kind == "b":
-                    value = "TRUE" if value == "1" else "FALSE"
-            if value == "":
-                value = None
-            values[col] = value
-        width = max((k for k, v in values.items() if v is not None), default=0)
-        cells = [values.get(i) for i in range(1, width + 1)]
-        out.append((int(row.get("r")) if row.get("r") else len(out) + 1, cells))
-    return out
+            n += 1
+            yield (int(row.get("r")) if row.get("r") else n), _row_cells(row, shared, max_columns)
+            row.clear()
+
+
+def _row_cells(row, shared: list[str], max_columns: int | None) -> list[str | None]:
+    values: dict[int, str | None] = {}
+    next_col = 1
+    for c in row.findall("m:c", _NS):
+        ref = c.get("r")
+        match = _REF.match(ref) if ref else None
+        col = _column_index(match.group(1)) if match else next_col
+        next_col = col + 1
+        if max_columns is not None and col > max_columns:
+            continue
+        kind = c.get("t")
+        if kind == "inlineStr":
+            node = c.find("m:is", _NS)
+            value = _text(node) if node is not None else None
+        else:
+            v = c.find("m:v", _NS)
+            value = v.text if v is not None else None
+            if value is not None and kind == "s":
+                value = shared[int(value)]
+            elif value is not None and kind == "b":
+                value = "TRUE" if value == "1" else "FALSE"
+        if value == "":
+            value = None
+        values[col] = value
+    width = max((k for k, v in values.items() if v is not None), default=0)
+    return [values.get(i) for i in range(1, width + 1)]
+
+
+def decode_first_sheet(content: bytes, max_columns: int | None = None) -> list[tuple[int, list[str | None]]]:
+    """All rows of the first sheet (see ``iter_first_sheet``)."""
+    return list(iter_first_sheet(content, max_columns))
+
+
+ROWS_PER_BATCH = 10_000
 
 
 def _decode_batches(max_columns: int | None):
@@ -105,20 +124,29 @@ def _decode_batches(max_columns: int | None):
         [("source_file", pa.string()), ("sheet_row", pa.int32()), ("cells", pa.list_(pa.string()))]
     )
 
+    def emit(name, rows):
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([name] * len(rows), pa.string()),
+                pa.array([r for r, _ in rows], pa.int32()),
+                pa.array([c for _, c in rows], pa.list_(pa.string())),
+            ],
+            schema=out_schema,
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("source_file").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for name, content in zip(names, contents):
-                rows = decode_first_sheet(content, max_columns)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([name] * len(rows), pa.string()),
-                        pa.array([r for r, _ in rows], pa.int32()),
-                        pa.array([c for _, c in rows], pa.list_(pa.string())),
-                    ],
-                    schema=out_schema,
-                )
+            for i, name in enumerate(names):
+                content = batch.column("content")[i].as_py()
+                rows = []
+                for row in iter_first_sheet(content, max_columns):
+                    rows.append(row)
+                    if len(rows) == ROWS_PER_BATCH:
+                        yield emit(name, rows)
+                        rows = []
+                if rows:
+                    yield emit(name, rows)
 
     return run
 
@@ -132,6 +160,9 @@ def read_workbooks(
     """First sheet of every workbook under ``path`` matching ``pattern``,
     one row per sheet row. Leading blank rows are skipped by the file
     format itself; blank rows inside the sheet keep their numbers."""
+    # One workbook per record. Arrow input batches are capped in bytes
+    # (spark.sql.execution.arrow.maxBytesPerBatch), so a Python worker holds
+    # a few workbooks at a time, and output rows leave in bounded batches.
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
