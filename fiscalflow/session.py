@@ -60,3 +60,30 @@ def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism * factor)
     return df
+
+
+# The long table holds about one row per year column of each sheet row, and
+# the line-level reports shuffle partial aggregates of it. Estimate: the
+# shuffled bytes of the widest report are a few times the compressed size of
+# the sheet table.
+SHUFFLE_EXPANSION = 4
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def recommended_settings(spark: SparkSession, sheets_path: str) -> dict[str, str]:
+    """Session settings sized to the landed sheet table at ``sheets_path``:
+    enough shuffle partitions that each holds about 128 MB of the largest
+    report's shuffle (AQE coalesces the smaller shuffles), and the same
+    advisory size for AQE. Reads only the storage's size summary."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sheets_path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    partitions = max(spark.sparkContext.defaultParallelism, -(-size * SHUFFLE_EXPANSION // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+    }
