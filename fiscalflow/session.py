@@ -63,10 +63,10 @@ def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
 
 
 # The long table holds about one row per year column of each sheet row, and
-# the line-level reports shuffle partial aggregates of it. Estimate: the
-# shuffled bytes of the widest report are a few times the compressed size of
-# the sheet table.
-SHUFFLE_EXPANSION = 4
+# the line-level reports shuffle partial aggregates of it. Measured on a
+# 9.5 MB sheet table: the widest reports shuffled 90 to 100 MB in total,
+# about ten times the compressed size of the sheets.
+SHUFFLE_EXPANSION = 10
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
