@@ -56,11 +56,31 @@ def test_stream_defense_topline(spark, streamed):
 
 def test_landing_monitor(spark, streamed):
     t, _, store = streamed
-    got = {r["source_file"]: r for r in S.landing_monitor(spark, store).collect()}
-    lb = t.load_batches.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("last"))
-    assert {r["source_file"]: r["n"] for r in lb.collect()} == {k: v["landings"] for k, v in got.items()}
-    total = t.account_sheets.join(t.load_batches.select("batch_id"), "batch_id").count()
-    assert sum(v["current_rows"] + v["superseded_rows"] for v in got.values()) == total
+    got = {r["source_file"]: r.asDict() for r in S.landing_monitor(spark, store).collect()}
+    landings = t.load_batches.collect()
+    per_batch = {}
+    for r in t.account_sheets.select("batch_id").collect():
+        per_batch[r["batch_id"]] = per_batch.get(r["batch_id"], 0) + 1
+    newest = {}
+    for r in landings:
+        key = (r["source_file"], r["chunk"])
+        if key not in newest or (r["landed_at"], r["batch_id"]) > newest[key]:
+            newest[key] = (r["landed_at"], r["batch_id"])
+    current = {v[1] for v in newest.values()}
+    want = {}
+    for r in landings:
+        w = want.setdefault(r["source_file"], {"landings": 0, "chunks": set(), "current_rows": 0,
+                                               "superseded_rows": 0, "last_landed_at": r["landed_at"]})
+        w["landings"] += 1
+        w["chunks"].add(r["chunk"])
+        n = per_batch.get(r["batch_id"], 0)
+        w["current_rows" if r["batch_id"] in current else "superseded_rows"] += n
+        w["last_landed_at"] = max(w["last_landed_at"], r["landed_at"])
+    assert set(got) == set(want)
+    for f, w in want.items():
+        g = got[f]
+        assert (g["landings"], g["chunks"], g["current_rows"], g["superseded_rows"], g["last_landed_at"]) == (
+            w["landings"], len(w["chunks"]), w["current_rows"], w["superseded_rows"], w["last_landed_at"])
 
 
 def test_late_landings(spark, streamed, small):
