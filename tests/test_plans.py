@@ -25,3 +25,12 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.landing_row_count_check(spark, small))
     scans = [line for line in plan.splitlines() if "account_sheets" in line and "ReadSchema" in line]
     assert scans and all("cells" not in line for line in scans)
+
+
+def test_history_scan_reads_only_batch_and_cells(spark, small):
+    plan = _plan(jobs.account_history(spark, small))
+    scans = [line for line in plan.splitlines() if "account_sheets" in line and "ReadSchema" in line]
+    assert scans
+    for line in scans:
+        schema = line[line.index("ReadSchema: "):]
+        assert "sheet_row" not in schema and "cells" in schema
