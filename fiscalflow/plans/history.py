@@ -193,5 +193,6 @@ def account_histories(
     local = local_history(wide, tables.budget_subfunctions)
     gate = F.lit(False)
     for t in budget_types:
-        gate = F.when(F.col("budget_type") == F.lit(t), any_discretionary(wide.where(F.col("budget_type") == F.lit(t)))).otherwise(gate)
+        of_type = F.col("budget_type") == F.lit(t)
+        gate = F.when(of_type, any_discretionary(wide.where(of_type))).otherwise(gate)
     return finish_history(local, gate, target_indices(tables, refresh), refresh, bound=tables.price_sheets)

@@ -104,7 +104,8 @@ def stream_account_history(
     at ``store_path``. With ``available_now`` the call processes what has
     arrived and returns; otherwise it returns the running query."""
     store = history_store(spark, store_path)
-    return _run(read_landed_stream(spark, source), _merge_into(store, history_builder(static, refresh)), checkpoint, available_now)
+    merge = _merge_into(store, history_builder(static, refresh))
+    return _run(read_landed_stream(spark, source), merge, checkpoint, available_now)
 
 
 def current_release_builder(static: BudgetTables, refresh: Refresh):
@@ -173,7 +174,10 @@ def landing_monitor(spark: SparkSession, store_path: str) -> DataFrame:
 
 # Late landings ------------------------------------------------------------
 
-LATE_SCHEMA = "batch_id long, source_file string, base_year int, budget_type string, landed_at timestamp, newest_release_seen int"
+LATE_SCHEMA = (
+    "batch_id long, source_file string, base_year int, budget_type string, landed_at timestamp, "
+    "newest_release_seen int"
+)
 _LATE_STATE = "max_before int, last_ts long, max_at_last int"
 
 
