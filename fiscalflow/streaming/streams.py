@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from fiscalflow.functions.text import release_budget_type, release_year
 from fiscalflow.plans.history import Refresh, current_accounts, defense_compilation
 from fiscalflow.plans.reports import defense_topline_by_release
+from fiscalflow.session import broadcast_if_small
 from fiscalflow.sources.tables import BudgetTables
 from fiscalflow.streaming.history import history_builder, history_store, stored_history
 from fiscalflow.streaming.store import ChunkStore
@@ -161,7 +162,7 @@ def landing_monitor(spark: SparkSession, store_path: str) -> DataFrame:
     latest landing time."""
     store = history_store(spark, store_path)
     current = store.manifest().select("batch_id", F.lit(True).alias("is_current"))
-    log = store.landings().join(F.broadcast(current), "batch_id", "left")
+    log = store.landings().join(broadcast_if_small(current), "batch_id", "left")
     is_current = F.coalesce(F.col("is_current"), F.lit(False))
     return log.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("landings"),
