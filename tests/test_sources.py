@@ -87,3 +87,18 @@ def test_release_files_are_tagged(spark):
     rows = read_release_files(spark, [f"{folder}/BUDGET-2021-DB-1.csv", f"{folder}/BUDGET-2022-DB-2.csv"]).collect()
     got = {(r["base_year"], r["budget_type"], r["agency_code"], r["x1976"], r["x1962"], r["tq"]) for r in rows}
     assert got == {(2021, "budget.authority", "007", "5", None, "1"), (2022, "outlays", "029", None, "-3", None)}
+
+
+def test_large_workbook_leaves_in_bounded_batches(spark):
+    from fiscalflow.sources import workbooks as W
+
+    n = W.ROWS_PER_BATCH * 2 + 17
+    rows = [[str(1940 + i % 90), f"{i}", None, f"{i}.5"] for i in range(n)]
+    folder = _local(work_folder(spark, "big-xlsx"))
+    os.makedirs(folder)
+    with open(f"{folder}/big.xlsx", "wb") as f:
+        f.write(write_xlsx(rows))
+    got = read_workbooks(spark, folder).orderBy("sheet_row").collect()
+    assert len(got) == n
+    assert [r["sheet_row"] for r in got] == list(range(1, n + 1))
+    assert list(got[-1]["cells"]) == [str(1940 + (n - 1) % 90), str(n - 1), None, f"{n - 1}.5"]
