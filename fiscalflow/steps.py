@@ -171,11 +171,13 @@ def any_row_matches(spark: SparkSession, folder: str) -> DataFrame:
 # Scalar functions ----------------------------------------------------------
 
 def parse_year_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-table year labels and the fiscal year read from each."""
     rows = _price_rows(_t(spark, folder))
     return rows.select("source_file", "sheet_row", F.col("a").alias("label"), X.parse_year_label("a").alias("fy"))
 
 
 def parse_year_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet headers and the year of those made of exactly four digits."""
     named = HD.clean_header_names(_t(spark, folder).sheet_headers)
     return named.select("source_file", "col_no", "clean_name", X.parse_year_header("header").alias("fy"))
 
@@ -219,22 +221,27 @@ def _labels(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def flag_national_defense(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with the national-defense flag (function 050)."""
     return _labels(spark, folder, "national_defense")
 
 
 def year_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with fiscal year minus release year."""
     return _labels(spark, folder, "year_offset")
 
 
 def enacted_category(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with their status: request, enacted, actual or projected."""
     return _labels(spark, folder, "year_offset", "enacted_category")
 
 
 def bca_original_category(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with the original BCA security label (table-wide test)."""
     return _labels(spark, folder, "bca_original_category")
 
 
 def bca_revised_category(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with the revised BCA defense label."""
     return _labels(spark, folder, "bca_revised_category")
 
 
