@@ -46,9 +46,31 @@ def _csv_reader(spark: SparkSession):
     )
 
 
+def numbered_names(headers: list[str]) -> list[str]:
+    """Headers as given; a repeated one gets '_2', '_3', ... in order, so no
+    column is lost."""
+    seen: dict[str, int] = {}
+    out = []
+    for h in headers:
+        seen[h] = seen.get(h, 0) + 1
+        out.append(h if seen[h] == 1 else f"{h}_{seen[h]}")
+    return out
+
+
 def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The header row of one CSV file (Spark reads only its first record)."""
-    return tuple(_csv_reader(spark).csv(path).columns)
+    """The header row of one CSV file as written (Spark reads only its
+    first record); an empty header cell becomes ''."""
+    raw = (
+        spark.read.option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("quote", '"')
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+        .first()
+    )
+    return tuple("" if v is None else v for v in raw) if raw is not None else ()
 
 
 def read_text_csv(
@@ -73,7 +95,7 @@ def read_text_csv(
     # plan building cheap for wide files with many layouts.
     selections = []
     for header, files in groups.items():
-        names = clean_column_names(list(header)) if clean_names else list(header)
+        names = clean_column_names(list(header)) if clean_names else numbered_names(list(header))
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         df = _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(files)
         exprs = {n: _text_cell_sql(f"_c{i}") for i, n in enumerate(names)}

@@ -102,3 +102,12 @@ def test_large_workbook_leaves_in_bounded_batches(spark):
     assert len(got) == n
     assert [r["sheet_row"] for r in got] == list(range(1, n + 1))
     assert list(got[-1]["cells"]) == [str(1940 + (n - 1) % 90), str(n - 1), None, f"{n - 1}.5"]
+
+
+def test_repeated_headers_keep_every_column(spark):
+    folder = _local(work_folder(spark, "dup-csv"))
+    os.makedirs(folder)
+    with open(f"{folder}/dup.csv", "w", newline="") as f:
+        f.write("Code,Code,Name\r\n1,2,x\r\n")
+    row = read_text_csv(spark, [f"{folder}/dup.csv"], file_column=None).collect()[0].asDict()
+    assert row == {"Code": "1", "Code_2": "2", "Name": "x"}
