@@ -21,6 +21,8 @@ def clean_column_name(header: str) -> str:
     digits become one '_', '_' is trimmed at both ends, a leading digit gets
     an 'x' prefix."""
     name = re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+    if not name:
+        return "x"
     return "x" + name if name[:1].isdigit() else name
 
 
@@ -95,7 +97,9 @@ def read_text_csv(
     # plan building cheap for wide files with many layouts.
     selections = []
     for header, files in groups.items():
-        names = clean_column_names(list(header)) if clean_names else numbered_names(list(header))
+        # A header with no usable text is named by its position.
+        given = [h if h.strip() else f"column_{i + 1}" for i, h in enumerate(header)]
+        names = clean_column_names(given) if clean_names else numbered_names(given)
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         df = _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(files)
         exprs = {n: _text_cell_sql(f"_c{i}") for i, n in enumerate(names)}

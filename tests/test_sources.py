@@ -111,3 +111,12 @@ def test_repeated_headers_keep_every_column(spark):
         f.write("Code,Code,Name\r\n1,2,x\r\n")
     row = read_text_csv(spark, [f"{folder}/dup.csv"], file_column=None).collect()[0].asDict()
     assert row == {"Code": "1", "Code_2": "2", "Name": "x"}
+
+
+def test_blank_header_is_named_by_position(spark):
+    folder = _local(work_folder(spark, "blank-csv"))
+    os.makedirs(folder)
+    with open(f"{folder}/blank.csv", "w", newline="") as f:
+        f.write("Code,,Name\r\n1,2,x\r\n")
+    row = read_text_csv(spark, [f"{folder}/blank.csv"], clean_names=True, file_column=None).collect()[0].asDict()
+    assert row == {"code": "1", "column_2": "2", "name": "x"}
