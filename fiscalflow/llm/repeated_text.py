@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fiscalflow.llm.frames import map_rows, stored, unused, utf8
 
 WINDOW = 200
-STEP = 25
+STEP = 16
 #: An anchor lies in the first bytes of a window and has two steps of the window behind it.
 REACH = WINDOW - 2 * STEP
 #: Bytes hashed at a time; bounds a task's memory whatever the texts' length.
@@ -41,12 +41,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def step_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``STEP`` bytes from every position on."""
+def prefix_sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * _POWERS[: len(data)], out=sums[1:])
-    n = len(data) - STEP + 1
-    return _mixed((sums[STEP:] - sums[:n]) * _INVERSE[:n])
+    return sums
+
+
+def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to ``ends``; equal bytes have equal
+    hashes wherever they stand."""
+    return _mixed((sums[ends] - sums[starts]) * _INVERSE[starts])
 
 
 def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
@@ -61,42 +65,51 @@ def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the anchors in ``data``, texts one after another that end
-    at ``ends``, with the hashes of their first and second step."""
-    found = [[np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
+def anchors(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors in ``data``, texts one after another that end at ``ends``:
+    their places, the first and last window that each is the anchor of, and
+    hashes of its first step, its second step and all its windows together."""
+    found = [[np.empty(0, np.int64)] for _ in range(3)] + [[np.empty(0, np.uint64)] for _ in range(3)]
     for at in range(0, max(len(data) - WINDOW + 1, 0), AT_ONCE):
         part = data[at : at + AT_ONCE + WINDOW - 1]
-        hashes = step_hashes(part)
+        sums = prefix_sums(part)
+        step = np.arange(len(part) - STEP + 1)
+        rank = hashes(sums, step, step + STEP)
         starts = np.arange(len(part) - WINDOW + 1)
-        keys = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+        keys = rank & np.uint64(0xFFFFFFFF00000000) | step.astype(np.uint64)
         lowest = window_minima(keys[: len(starts) + REACH], REACH + 1)
-        last = ends[np.searchsorted(ends, starts + at, "right")]
-        lowest = lowest[starts + at + WINDOW <= last]
-        places = np.unique(lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        for column, x in zip(found, (places + at, hashes[places], hashes[places + STEP])):
+        starts = starts[starts + at + WINDOW <= ends[np.searchsorted(ends, starts + at, "right")]]
+        places = (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        # Neighbouring windows share an anchor, so every anchor has one run of windows.
+        edge = np.flatnonzero(np.diff(places, prepend=-1))
+        last = starts[np.append(edge[1:], len(starts)) - 1] if len(edge) else starts
+        places, first = places[edge], starts[edge]
+        for column, x in zip(found, (places + at, first + at, last + at, rank[places], rank[places + STEP], hashes(sums, first, last + WINDOW))):
             column.append(x)
-    places, first, second = map(np.concatenate, found)
-    places, once = np.unique(places, return_index=True)
-    return places, first[once], second[once]
+    return tuple(map(np.concatenate, found))
 
 
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, rank, next``: the anchors of every text, ranked by
-    their first step, with the rank of the position behind it."""
+    """``doc_id, place, most, least, rank, next, whole``: the anchors of every
+    text, ranked by their first step, with the rank of the position behind it.
+    The windows of an anchor begin from ``most`` to ``least`` bytes ahead of
+    it; ``whole`` is a hash of all they cover."""
 
     def make():
         def apply(batch):
             texts = utf8(batch["text"])
             ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-            places, first, second = anchors(ends, np.frombuffer(b"".join(texts), np.uint8))
+            places, first, last, rank, behind, whole = anchors(ends, np.frombuffer(b"".join(texts), np.uint8))
             row = np.searchsorted(ends, places, "right")
             begin = np.concatenate([[0], ends])[row]
-            return {"doc_id": batch["doc_id"].take(pa.array(row)), "place": places - begin, "rank": first.view(np.int64), "next": second.view(np.int64)}
+            return {
+                "doc_id": batch["doc_id"].take(pa.array(row)), "place": places - begin, "most": places - first, "least": places - last,
+                "rank": rank.view(np.int64), "next": (behind >> np.uint64(33)).astype(np.int64), "whole": whole.view(np.int64),
+            }
 
         return apply
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, place long, rank long, next long")
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, place int, most short, least short, rank long, next int, whole long")
 
 
 def shared(positions: DataFrame) -> DataFrame:
@@ -104,30 +117,42 @@ def shared(positions: DataFrame) -> DataFrame:
     return positions.join(positions.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "rank", "left_semi")
 
 
-def matched_offsets(rank: np.ndarray, before: np.ndarray, context: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every anchor the least and greatest number of bytes before it with
-    which a whole window equals that of another anchor; greatest -1 if none.
-    ``context`` holds ``before`` bytes ahead of the anchor and those behind."""
+def matched_offsets(rank: np.ndarray, most: np.ndarray, least: np.ndarray, context: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every anchor the least and greatest number of bytes ahead of it at
+    which one of its windows equals that of another anchor; greatest -1 if none
+    does. ``context`` holds the bytes of all its windows."""
     n = len(context)
     lengths = np.fromiter(map(len, context), np.int64, n)
-    wide = np.zeros((n, REACH + WINDOW), np.uint8)
-    flat = np.frombuffer(b"".join(context), np.uint8)
+    wide = np.zeros((REACH + WINDOW, n), np.uint8)
     row = np.repeat(np.arange(n), lengths)
-    wide[row, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(REACH - before, lengths)] = flat
-    sums = np.zeros((wide.shape[1] + 1, n), np.uint64)
-    np.cumsum(_BYTES[wide.T] * _POWERS[: wide.shape[1], None], axis=0, out=sums[1:])
-    least, greatest = np.full(n, REACH + 1), np.full(n, -1)
+    wide[np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(REACH - most, lengths), row] = np.frombuffer(b"".join(context), np.uint8)
+    sums = np.zeros((len(wide) + 1, n), np.uint64)
+    np.cumsum(_BYTES[wide] * _POWERS[: len(wide), None], axis=0, out=sums[1:])
+    low, high = np.full(n, REACH + 1), np.full(n, -1)
     ranks = rank.view(np.uint64) * np.uint64(_BASE)
     for offset in range(REACH + 1):
         start = REACH - offset
-        whole = np.flatnonzero((before >= offset) & (lengths - before >= WINDOW - offset))
-        keys = _mixed((sums[start + WINDOW, whole] - sums[start, whole]) * _INVERSE[start]) ^ ranks[whole]
+        own = np.flatnonzero((most >= offset) & (least <= offset))
+        if len(own) < 2:
+            continue
+        keys = _mixed((sums[start + WINDOW, own] - sums[start, own]) * _INVERSE[start]) ^ ranks[own]
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
-        twice = whole[order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]] if len(whole) else whole
-        least[twice] = np.minimum(least[twice], offset)
-        greatest[twice] = offset
-    return least, greatest
+        twice = own[order[np.append(same, False) | np.append(False, same)]]
+        low[twice] = np.minimum(low[twice], offset)
+        high[twice] = offset
+    return low, high
+
+
+def copied_spans(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle the anchors whose windows all recur around another anchor of the
+    same rank, as within copied passages. Returns their spans, and one anchor of
+    each kind where a rank has several kinds, for these must be compared."""
+    kind = ["rank", "whole", "most", "least"]
+    kinds = places.groupBy(*kind).agg(F.min(F.struct("doc_id", "place")).alias("one"), F.count("*").alias("n"))
+    copied = places.join(kinds.where("n > 1").select(*kind), kind, "left_semi")
+    spans = copied.select("doc_id", (F.col("place") - F.col("most")).cast("long").alias("from"), (F.col("place") - F.col("least") + WINDOW).cast("long").alias("to"))
+    return spans, shared(kinds.select("one.*", "most", "least", "rank"))
 
 
 def repeated_spans(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -137,25 +162,23 @@ def repeated_spans(docs: DataFrame, places: DataFrame) -> DataFrame:
     count = places.groupBy("rank").agg(F.count("*").alias("n"))
     crowded = count.where(F.col("n") > GROUP).select("rank", F.ceil(F.col("n") / GROUP).alias("parts"))
     groups = places.count() // GROUP + 1
-    by_doc = places.groupBy("doc_id").agg(F.collect_set(F.struct("place", "rank")).alias("places"))
+    by_doc = places.groupBy(F.col("doc_id").alias("place_id")).agg(F.collect_set(F.struct("place", "most", "least", "rank")).alias("anchor_places"))
 
     def make():
         def apply(batch):
-            rows, place, rank, before, context = [], [], [], [], []
-            for row, (text, found) in enumerate(zip(utf8(batch["text"]), batch["places"].to_pylist())):
-                for x in found:
-                    at = x["place"]
-                    rows.append(row)
-                    place.append(at)
-                    rank.append(x["rank"])
-                    before.append(min(at, REACH))
-                    context.append(text[max(0, at - REACH) : at + WINDOW])
-            return {"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "place": place, "rank": rank, "before": before, "context": context}
+            rows, found, context = [], [], []
+            for row, (text, places) in enumerate(zip(utf8(batch["text"]), batch["anchor_places"].to_pylist())):
+                rows.extend([row] * len(places))
+                found.extend(places)
+                context.extend([text[x["place"] - x["most"] : x["place"] - x["least"] + WINDOW] for x in places])
+            columns = {c: [x[c] for x in found] for c in ("place", "most", "least", "rank")}
+            return columns | {"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "context": context}
 
         return apply
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(by_doc, "doc_id")
-    around = map_rows(texts, make, "doc_id long, place long, rank long, before long, context binary")
+    around = map_rows(
+        docs.join(by_doc, docs["doc_id"] == F.col("place_id")), make, "doc_id long, place int, most short, least short, rank long, context binary"
+    )
     dealt = around.join(crowded, "rank", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
         "own", F.pmod(F.xxhash64("doc_id", "place"), F.col("parts"))
     ).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
@@ -163,21 +186,24 @@ def repeated_spans(docs: DataFrame, places: DataFrame) -> DataFrame:
     keys = [F.pmod(F.xxhash64("rank"), F.lit(groups)).alias("group"), alone.alias("alone"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        least, greatest = matched_offsets(group["rank"].to_numpy(), group["before"].to_numpy(), list(group["context"]))
-        found = pd.DataFrame({"doc_id": group["doc_id"], "from": group["place"] - greatest, "to": group["place"] - least + WINDOW})
-        return found[greatest >= 0]
+        columns = [group[c].to_numpy(np.int64) for c in ("rank", "most", "least")]
+        low, high = matched_offsets(*columns, list(group["context"]))
+        found = pd.DataFrame({"doc_id": group["doc_id"], "from": group["place"] - high, "to": group["place"] - low + WINDOW})
+        return found[high >= 0]
 
     return dealt.groupBy(*keys).applyInPandas(compare, "doc_id long, `from` long, `to` long")
 
 
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with the repeated spans of each text in the column ``name``."""
-    positions = stored(text_anchors(docs).where("doc_id IS NOT NULL"), "suffixes")
-    positions = stored(shared(positions).select("doc_id", "place", F.xxhash64("rank", "next").alias("rank")), "suffixes")
-    positions = stored(shared(positions), "suffixes")
+    known = docs.where("doc_id IS NOT NULL")
+    positions = stored(shared(text_anchors(known)).select("doc_id", "place", "most", "least", "whole", F.xxhash64("rank", "next").alias("rank")), "suffixes")
+    copied, places = copied_spans(stored(shared(positions), "suffixes"))
     key = unused(docs, "span_id")
-    spans = repeated_spans(docs, positions).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("from", "to")).alias(name))
-    return docs.join(spans, docs["doc_id"] == F.col(key), "left").drop(key)
+    spans = repeated_spans(known, stored(places, "suffixes")).unionByName(copied).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("from", "to")).alias(name))
+    # The texts are needed before and after the comparison; both joins take the same columns and rows, so they are shuffled once.
+    found = known.join(spans, known["doc_id"] == F.col(key), "left").drop(key)
+    return found.unionByName(docs.where("doc_id IS NULL").withColumn(name, F.lit(None).cast(found.schema[name].dataType)))
 
 
 def cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[dict]]:
