@@ -23,13 +23,16 @@ from fiscalflow.plans import history as H
 from fiscalflow.plans import quality as Q
 from fiscalflow.plans import reports as R
 from fiscalflow.plans.crosswalk import account_line_crosswalk as _crosswalk
+from fiscalflow.plans.publish import dataset_names
+from fiscalflow.plans.publish import publish_full_history as _publish_full
 from fiscalflow.plans.publish import publish_release as _publish
-from fiscalflow.session import work_folder
+from fiscalflow.session import ensure_checkpoint_dir, work_folder
 from fiscalflow.sources.snapshot import write_snapshot as _write_snapshot
 from fiscalflow.sources.tables import BudgetTables, load_budget_tables
 from fiscalflow.streaming import history as IH
 
 REFRESH = H.Refresh(target_year=2022, index_base_year=2012, budget_type=OUTLAYS)
+NAMES = dataset_names(REFRESH)
 
 
 def _t(spark: SparkSession, folder: str) -> BudgetTables:
@@ -48,6 +51,14 @@ def _current(t: BudgetTables) -> DataFrame:
     return H.current_accounts(_history(t), REFRESH)
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the dated CSV snapshot ``name`` and return its rows."""
+    ensure_checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
+    _write_snapshot(df, work_folder(spark, "published"), name)
+    return df
+
+
 # Landings and layouts ---------------------------------------------------
 
 def tag_release(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +74,12 @@ def landing_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return L.landing_row_count_check(t.account_sheets, t.load_batches)
 
 
-def current_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+def current_sheet_rows(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Current sheet rows, kept in a chunk-partitioned table that later
-    landings update in place; returns the stored table."""
+    landings update in place; returns the stored table. Name the store of an
+    earlier call to apply only what has landed since."""
     t = _t(spark, folder)
-    path = work_folder(spark, "current-sheet-rows")
+    path = store_path or work_folder(spark, "current-sheet-rows")
     IH.update_sheet_rows(spark, t, path)
     return IH.stored_sheet_rows(spark, path)
 
@@ -138,15 +150,23 @@ def deflator_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_deflators(spark: SparkSession, folder: str) -> DataFrame:
-    return P.current_deflators(_deflators(_t(spark, folder)), REFRESH.target_year)
+    """The target release's price index, also written as CSV."""
+    return _published(spark, NAMES["deflators"], P.current_deflators(_deflators(_t(spark, folder)), REFRESH.target_year))
 
 
 def historical_deflators(spark: SparkSession, folder: str) -> DataFrame:
-    return P.historical_deflators(_deflators(_t(spark, folder)))
+    """Every release's price index, also written as CSV."""
+    deflators = _deflators(_t(spark, folder))
+    first, last = deflators.agg(F.min("table_base_year"), F.max("table_base_year")).first()
+    return _published(spark, f"omb.tbl.10.1.historical.deflators_FY{first}.to.{last}", P.historical_deflators(deflators))
 
 
 def real_gdp(spark: SparkSession, folder: str) -> DataFrame:
-    return P.real_gdp(_deflators(_t(spark, folder)), REFRESH.target_year, REFRESH.index_base_year)
+    """Nominal and real GDP, also written as CSV. Fails before writing if the
+    target release's price table lacks its own year."""
+    deflators = _deflators(_t(spark, folder))
+    P.check_anchor(deflators, REFRESH.target_year)
+    return _published(spark, NAMES["gdp"], P.real_gdp(deflators, REFRESH.target_year, REFRESH.index_base_year))
 
 
 def price_sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,11 +197,18 @@ def account_history_row_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _current(_t(spark, folder))
+    """The target release's accounts, also written as CSV."""
+    return _published(spark, NAMES["accounts"], _current(_t(spark, folder)))
 
 
 def defense_compilation(spark: SparkSession, folder: str) -> DataFrame:
-    return H.defense_compilation(_history(_t(spark, folder)))
+    """Defense projections of all releases, also written as CSV."""
+    return _published(spark, NAMES["defense"], H.defense_compilation(_history(_t(spark, folder))))
+
+
+def publish_full_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The histories of all releases, published below the checkpoint folder."""
+    return _publish_full(spark, _t(spark, folder), work_folder(spark, "publish"), REFRESH)
 
 
 def publish_release(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,15 +219,16 @@ def publish_release(spark: SparkSession, folder: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot of the current deflators; returns the snapshot read back as
     text (nulls as NA)."""
-    path = _write_snapshot(current_deflators(spark, folder), work_folder(spark, "snapshot"), "omb.tbl.10.1.deflators.2022")
+    deflators = P.current_deflators(_deflators(_t(spark, folder)), REFRESH.target_year)
+    path = _write_snapshot(deflators, work_folder(spark, "snapshot"), "omb.tbl.10.1.deflators.2022")
     return spark.read.option("header", True).csv(path)
 
 
-def incremental_account_history(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+def incremental_account_history(spark: SparkSession, folder: str, runs: int = 4, store_path: str | None = None) -> DataFrame:
     """The stored history after applying the landings in ``runs``
     successive incremental runs (split by landing time)."""
     t = _t(spark, folder)
-    path = work_folder(spark, "incremental-history")
+    path = store_path or work_folder(spark, "incremental-history")
     for cut in IH.run_cuts(t.load_batches, runs):
         IH.update_history(spark, t, path, REFRESH, until=cut)
     return IH.stored_history(spark, path, t, REFRESH)

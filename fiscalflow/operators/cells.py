@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.text import pad_code, parse_amount_dollars
 from fiscalflow.operators.headers import DESCRIPTORS, file_layouts
 from fiscalflow.operators.landings import tagged_current_rows
-from fiscalflow.session import broadcast_if_small
 
 ACCOUNT_YEAR_CELL_COLUMNS = (
     "base_year",
@@ -41,7 +40,7 @@ def descriptor(name: str) -> F.Column:
 def with_layout(rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     """Attach each row's file layout (positions, years, columns). Files
     without a header row drop out: none of their cells can be placed."""
-    layouts = broadcast_if_small(file_layouts(sheet_headers), bound=sheet_headers)
+    layouts = file_layouts(sheet_headers)
     return rows.join(layouts, "source_file")
 
 

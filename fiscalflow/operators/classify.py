@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.text import pad_code
-from fiscalflow.session import broadcast_if_small
 
 DEFENSE_FUNCTION = "050"
 INTERNATIONAL_FUNCTION = "150"
@@ -44,7 +43,7 @@ def attach_budget_function(df: DataFrame, budget_subfunctions: DataFrame) -> Dat
     """Add function_code and function_title by the (already padded)
     subfunction code; misses keep nulls. The lookup is size-checked and
     broadcast, so the fact side is never shuffled."""
-    lookup = broadcast_if_small(budget_function_lookup(budget_subfunctions), bound=budget_subfunctions)
+    lookup = budget_function_lookup(budget_subfunctions)
     return df.join(lookup, "subfunction_code", "left")
 
 

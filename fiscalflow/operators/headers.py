@@ -10,7 +10,7 @@ That table is broadcast to the tasks that read the sheet rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.text import clean_name_base, parse_year_header, release_budget_type, release_year
@@ -34,19 +34,19 @@ DESCRIPTORS = (
 
 def clean_header_names(sheet_headers: DataFrame) -> DataFrame:
     """(source_file, col_no, header, clean_name): headers as lower snake-case
-    names. A name already taken by a lower column of the same file gets
-    '_2', the next '_3', and so on. The window only spans one file's
-    columns that share a name."""
-    base = sheet_headers.withColumn("base_name", clean_name_base("header"))
-    same_name = Window.partitionBy("source_file", "base_name").orderBy("col_no")
-    n = F.row_number().over(same_name)
-    return base.select(
-        "source_file",
-        "col_no",
-        "header",
-        F.when(n == 1, F.col("base_name"))
-        .otherwise(F.concat(F.col("base_name"), F.lit("_"), n.cast("string")))
-        .alias("clean_name"),
+    names. A name already taken by a lower column of the same file gets the
+    first of '_2', '_3' and so on that makes it a new one. The columns of one
+    file are named together; a sheet has at most some hundred."""
+    column = F.struct("col_no", "header", clean_name_base("header").alias("base"))
+    files = sheet_headers.groupBy("source_file").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    named = F.expr(
+        """aggregate(columns, cast(array() as array<string>), (taken, c) -> concat(taken, array(
+            if(array_contains(taken, c.base),
+               filter(transform(sequence(2, size(taken) + 2), i -> concat(c.base, '_', i)), name -> not array_contains(taken, name))[0],
+               c.base))))"""
+    )
+    return files.select("source_file", F.explode(F.arrays_zip("columns", named.alias("names"))).alias("c")).select(
+        "source_file", "c.columns.col_no", "c.columns.header", F.col("c.names").alias("clean_name")
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.text import release_budget_type, release_year
-from fiscalflow.session import broadcast_if_small
 
 CHUNK_KEY = ("source_file", "chunk")
 
@@ -58,9 +57,7 @@ def current_sheet_rows(account_sheets: DataFrame, load_batches: DataFrame) -> Da
 
     The current-landing set is one row per file chunk; it is broadcast after
     a size check, so the large sheet table is filtered without a shuffle."""
-    current = broadcast_if_small(
-        current_landings(load_batches).select("batch_id", "source_file", "chunk"), bound=load_batches
-    )
+    current = current_landings(load_batches).select("batch_id", "source_file", "chunk")
     return account_sheets.join(current, "batch_id").select(
         "batch_id", "sheet_row", "source_file", "chunk", "cells"
     )
@@ -69,10 +66,7 @@ def current_sheet_rows(account_sheets: DataFrame, load_batches: DataFrame) -> Da
 def tagged_current_rows(account_sheets: DataFrame, load_batches: DataFrame) -> DataFrame:
     """Current sheet rows with release tags:
     (batch_id, sheet_row, source_file, chunk, base_year, budget_type, cells)."""
-    current = broadcast_if_small(
-        current_landings(load_batches).select("batch_id", "source_file", "chunk", "base_year", "budget_type"),
-        bound=load_batches,
-    )
+    current = current_landings(load_batches).select("batch_id", "source_file", "chunk", "base_year", "budget_type")
     return account_sheets.join(current, "batch_id").select(
         "batch_id", "sheet_row", "source_file", "chunk", "base_year", "budget_type", "cells"
     )
@@ -129,12 +123,11 @@ def duplicate_sheet_rows(current_rows: DataFrame) -> DataFrame:
     landing, with their number of copies and whether all copies carry equal
     cells. Arrays are totally ordered, so the copies are equal exactly when
     the smallest and largest are (null elements compare equal)."""
-    grouped = current_rows.groupBy("batch_id", "sheet_row").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("cells").alias("lo"),
-        F.max("cells").alias("hi"),
-    )
-    return grouped.where(F.col("copies") > 1).select(
+    keys = ["batch_id", "sheet_row"]
+    repeated = current_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    # Only the repeated rows' cells are compared; those of all others stay out of the shuffle.
+    grouped = current_rows.join(repeated, keys).groupBy(*keys, "copies").agg(F.min("cells").alias("lo"), F.max("cells").alias("hi"))
+    return grouped.select(
         "batch_id",
         "sheet_row",
         "copies",

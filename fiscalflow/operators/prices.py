@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.text import parse_year_label, price_table_release, to_number
-from fiscalflow.session import broadcast_if_small
 
 GDP_UNIT = 1e9
 
@@ -29,7 +28,7 @@ def labelled_price_rows(price_sheets: DataFrame, index_base_map: DataFrame) -> D
         F.try_element_at("cells", F.lit(2)).alias("b"),
         F.try_element_at("cells", F.lit(3)).alias("c"),
     ).withColumn("fy", parse_year_label("a"))
-    base_years = broadcast_if_small(index_base_map.select("table_base_year", "index_base_year"), bound=index_base_map)
+    base_years = index_base_map.select("table_base_year", "index_base_year")
     return rows.join(base_years, "table_base_year", "left")
 
 
@@ -152,7 +151,7 @@ def rebased_index_by_release(deflators: DataFrame) -> DataFrame:
     anchors = unique_by(
         deflators.where(F.col("fy") == F.col("table_base_year")), ["table_base_year"], ["index"]
     ).withColumnRenamed("index", "anchor")
-    anchors = broadcast_if_small(anchors, bound=deflators)
+    anchors = anchors
     return deflators.join(anchors, "table_base_year", "left").select(
         "table_base_year",
         "fy",

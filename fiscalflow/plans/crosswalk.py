@@ -41,13 +41,15 @@ def normalised_name(c: str = "account_name") -> F.Column:
     return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
 
 
-def connected_labels(membership: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(membership: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label): the smallest node of each node's component, where
     ``membership`` (group, node) links all nodes of a group."""
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    # Every round reads the links again, so they are kept apart from the sheets they come from.
+    membership = membership.checkpoint(eager=True)
+    while True:
         group_min = membership.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         via_groups = membership.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("candidate"))
         stepped = labels.join(via_groups, "node", "left").select(
@@ -61,7 +63,6 @@ def connected_labels(membership: DataFrame, nodes: DataFrame, max_rounds: int =
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def account_line_crosswalk(tables: BudgetTables) -> DataFrame:

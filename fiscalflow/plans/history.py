@@ -22,7 +22,6 @@ from fiscalflow.operators import classify as C
 from fiscalflow.operators.cells import account_year_cells_from_wide, wide_account_rows
 from fiscalflow.operators.headers import DESCRIPTORS
 from fiscalflow.operators.prices import deflated_column, deflator_history, index_column, real_gdp
-from fiscalflow.session import broadcast_if_small
 from fiscalflow.sources.tables import BudgetTables
 
 TABLE_SCOPE = "table"
@@ -142,7 +141,7 @@ def finish_history(
         "bca_original_category",
         F.when(F.coalesce(gate, F.lit(False)) & F.col(SECURITY_RULE), C.BCA_SECURITY).otherwise(C.BCA_NON_SECURITY),
     )
-    joined = labelled.join(broadcast_if_small(indices, bound=bound), "fy", "left")
+    joined = labelled.join(indices, "fy", "left")
     years = [refresh.index_base_year] + (
         [refresh.target_year] if refresh.target_year != refresh.index_base_year else []
     )
@@ -175,10 +174,15 @@ def current_accounts(history: DataFrame, refresh: Refresh = Refresh()) -> DataFr
     return history.where(F.col("base_year") == F.lit(refresh.target_year))
 
 
+def is_defense_projection() -> Column:
+    """Defense rows from their release's latest actual year (two years before
+    it) onward."""
+    return (F.col("national_defense") == C.YES) & (F.col("year_offset") >= -2)
+
+
 def defense_compilation(history: DataFrame) -> DataFrame:
-    """Defense rows of every release from that release's latest actual
-    year (two years before it) onward."""
-    return history.where((F.col("national_defense") == C.YES) & (F.col("year_offset") >= -2))
+    """Defense rows of every release, for comparing its projections."""
+    return history.where(is_defense_projection())
 
 
 def account_histories(

@@ -10,11 +10,14 @@ output.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fiscalflow.operators.prices import check_anchor, current_deflators, deflator_history, real_gdp
-from fiscalflow.plans.history import Refresh, account_history, current_accounts, defense_compilation
+from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS
+from fiscalflow.operators.prices import check_anchor, current_deflators, deflator_history, historical_deflators, real_gdp
+from fiscalflow.plans.history import Refresh, account_history, current_accounts, defense_compilation, is_defense_projection
 from fiscalflow.session import ensure_checkpoint_dir
 from fiscalflow.sources.snapshot import write_snapshot
 from fiscalflow.sources.tables import BudgetTables
@@ -50,7 +53,9 @@ def publish_release(
     deflators = deflator_history(tables.price_sheets, tables.index_base_map)
     check_anchor(deflators, refresh.target_year)
     ensure_checkpoint_dir(spark)
-    history = account_history(tables, refresh).checkpoint(eager=True)
+    history = account_history(tables, refresh)
+    # Only rows that one of the two account outputs needs are kept.
+    history = history.where((F.col("base_year") == refresh.target_year) | is_defense_projection()).checkpoint(eager=True)
     names = dataset_names(refresh)
     outputs = [
         (names["accounts"], current_accounts(history, refresh)),
@@ -65,3 +70,28 @@ def publish_release(
         # the CSV, where a cell with a line break would split a record.
         written.append((name, df.count(), path))
     return spark.createDataFrame(written, PUBLISH_SCHEMA)
+
+
+def publish_full_history(spark: SparkSession, tables: BudgetTables, folder: str, refresh: Refresh = Refresh(), now: _dt.datetime | None = None) -> DataFrame:
+    """Write the history of all releases, for outlays and for budget
+    authority, and the historical deflators as dated CSV snapshots; return the
+    number of rows of every dataset and release (dataset, base_year, rows,
+    path)."""
+    now = now or _dt.datetime.now()
+    deflators = deflator_history(tables.price_sheets, tables.index_base_map)
+    check_anchor(deflators, refresh.target_year)
+    ensure_checkpoint_dir(spark)
+    first, last = deflators.agg(F.min("table_base_year"), F.max("table_base_year")).first()
+    datasets = [
+        ("outlays", "base_year", f"omb.{OUTLAYS}.all.releases", account_history(tables, replace(refresh, budget_type=OUTLAYS))),
+        ("budget.authority", "base_year", "omb.budget.authority.all.releases", account_history(tables, replace(refresh, budget_type=BUDGET_AUTHORITY))),
+        ("historical.deflators", "table_base_year", f"omb.tbl.10.1.historical.deflators_FY{first}.to.{last}", historical_deflators(deflators)),
+    ]
+    written = None
+    for dataset, release, name, df in datasets:
+        df = df.checkpoint(eager=True)
+        path = write_snapshot(df, folder, name, now)
+        rows = df.groupBy(F.col(release).alias("base_year")).agg(F.count(F.lit(1)).alias("rows"))
+        rows = rows.select(F.lit(dataset).alias("dataset"), "base_year", "rows", F.lit(path).alias("path"))
+        written = rows if written is None else written.unionByName(rows)
+    return written

@@ -12,7 +12,6 @@ from fiscalflow.operators.cells import account_year_cells_from_wide, cell_at, wi
 from fiscalflow.operators.classify import budget_function_lookup
 from fiscalflow.operators.headers import DESCRIPTORS, file_layouts
 from fiscalflow.operators.landings import current_landings
-from fiscalflow.session import broadcast_if_small
 from fiscalflow.sources.tables import BudgetTables
 
 CODE_WIDTHS = {"agency_code": 3, "bureau_code": 2, "subfunction_code": 3}
@@ -24,13 +23,10 @@ def quarantine_account_rows(tables: BudgetTables) -> DataFrame:
     no_account_code. Rows of superseded landings are not candidates."""
     manifest = tables.load_batches.select("batch_id", "source_file", "chunk")
     current = current_landings(tables.load_batches).select("batch_id", F.lit(True).alias("is_current"))
-    manifest = broadcast_if_small(manifest.join(current, "batch_id", "left"), bound=tables.load_batches)
-    layouts = broadcast_if_small(
-        file_layouts(tables.sheet_headers).select(
+    manifest = manifest.join(current, "batch_id", "left")
+    layouts = file_layouts(tables.sheet_headers).select(
             "source_file", "columns", F.try_element_at(F.col("positions"), F.lit("account_code")).alias("account_pos")
-        ),
-        bound=tables.sheet_headers,
-    )
+        )
     rows = tables.account_sheets.join(manifest, "batch_id", "left")
     candidates = rows.where(F.col("source_file").isNull() | F.col("is_current"))
     placed = candidates.join(layouts, "source_file", "left")
@@ -65,9 +61,7 @@ def code_padding_anomalies(tables: BudgetTables) -> DataFrame:
     from fiscalflow.operators.landings import current_sheet_rows
 
     rows = current_sheet_rows(tables.account_sheets, tables.load_batches)
-    layouts = broadcast_if_small(
-        file_layouts(tables.sheet_headers).select("source_file", "positions"), bound=tables.sheet_headers
-    )
+    layouts = file_layouts(tables.sheet_headers).select("source_file", "positions")
     placed = rows.join(layouts, "source_file")
     entries = F.array(
         *[
@@ -125,10 +119,7 @@ def unmatched_subfunction_codes(tables: BudgetTables) -> DataFrame:
     cannot classify (a null code counts as unmatched)."""
     wide = wide_account_rows(tables.account_sheets, tables.load_batches, tables.sheet_headers)
     cells = account_year_cells_from_wide(wide).where(F.col("amount") != 0)
-    known = broadcast_if_small(
-        budget_function_lookup(tables.budget_subfunctions).select("subfunction_code").distinct(),
-        bound=tables.budget_subfunctions,
-    )
+    known = budget_function_lookup(tables.budget_subfunctions).select("subfunction_code").distinct()
     unmatched = cells.join(known, "subfunction_code", "left_anti")
     return unmatched.groupBy("budget_type", "subfunction_code").agg(
         F.count(F.lit(1)).alias("rows"),

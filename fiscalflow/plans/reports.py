@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fiscalflow.operators import classify as C
 from fiscalflow.operators.prices import unique_by
-from fiscalflow.session import broadcast_if_small
 
 # An account line: the account within its agency and bureau, on one
 # subfunction, BEA category and budget side. Null parts compare equal
@@ -209,10 +208,7 @@ def bca_scope_comparison(history: DataFrame) -> DataFrame:
 
 def totals_by_function_year(current: DataFrame, function_lookup: DataFrame, real: str = REAL) -> DataFrame:
     """Outlays by budget function and year with the function's title."""
-    titles = broadcast_if_small(
-        function_lookup.groupBy("function_code").agg(F.min("function_title").alias("function_title")),
-        bound=function_lookup,
-    )
+    titles = function_lookup.groupBy("function_code").agg(F.min("function_title").alias("function_title"))
     per = current.groupBy("function_code", "fy").agg(
         _sum("amount").alias("amount"), _sum(real).alias(real), _rows().alias("rows")
     )
@@ -266,7 +262,7 @@ def share_of_gdp(current: DataFrame, gdp: DataFrame, value: str) -> DataFrame:
     """Per fiscal year: the sum of amount and its share of nominal GDP (GDP
     is null when the year is absent, null or repeated in the table)."""
     per = current.groupBy("fy").agg(_sum("amount").alias(value))
-    g = broadcast_if_small(unique_by(gdp.select("fy", F.col("amount_gdp").alias("gdp")), ["fy"], ["gdp"]), bound=gdp)
+    g = unique_by(gdp.select("fy", F.col("amount_gdp").alias("gdp")), ["fy"], ["gdp"])
     out = per.join(g, "fy", "left")
     return out.select("fy", value, "gdp", F.try_divide(F.col(value), F.col("gdp")).alias("share"))
 
@@ -279,7 +275,7 @@ def own_release_deflated_history(history: DataFrame, deflators: DataFrame) -> Da
         F.col("index").alias("deflator_index_own"),
         F.col("index_base_year").alias("index_base_year_own"),
     )
-    joined = history.join(broadcast_if_small(own, bound=deflators), ["base_year", "fy"], "left")
+    joined = history.join(own, ["base_year", "fy"], "left")
     return joined.select(
         "budget_type",
         "base_year",
@@ -302,7 +298,7 @@ def constant_dollars_any_year(current: DataFrame, target_deflators: DataFrame, y
     so that the result equals the amount exactly at fy = year."""
     idx = unique_by(target_deflators, ["fy"], ["index"])
     anchor = idx.where(F.col("fy") == F.lit(year)).select("index").scalar()
-    joined = current.join(broadcast_if_small(idx, bound=target_deflators), "fy", "left")
+    joined = current.join(idx, "fy", "left")
     ratio = F.try_divide(anchor, F.col("index"))
     return joined.select(
         *LINE_KEY,

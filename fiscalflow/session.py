@@ -1,30 +1,10 @@
-"""Session-level helpers: bounded broadcasts and the shared work folder."""
+"""Session-level helpers: recommended settings and the shared work folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookups above this many rows are joined with a shuffle instead of a
-# broadcast. Header layouts, price tables and function lookups stay far
-# below it at any data volume; manifests of landings usually do too.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
-    """Hint ``df`` for a broadcast join only after proving it has at most
-    ``max_rows`` rows. The check counts ``bound`` (a table with at least as
-    many rows as ``df``, typically the raw table a lookup is aggregated
-    from, so the check is a plain scan) or else ``df`` itself, reading at
-    most ``max_rows + 1`` rows. Beyond the bound the join falls back to a
-    shuffle (and AQE may still pick a broadcast from runtime statistics)."""
-    n = (bound if bound is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from pyspark.sql import SparkSession
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables under the cluster's shared
@@ -50,16 +30,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin repartition a scan that yields fewer partitions than
-    the cluster can run at once (a small file with one row group is a
-    single task). Large inputs already have at least that many splits and
-    pass through unchanged, so no shuffle is added where the data is big.
-    Only the partition count is inspected; no job runs."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism * factor)
-    return df
+#: Session setting: number of partitions the sheet table is dealt into when it
+#: arrives as fewer splits than the cluster has cores, say as one small file.
+INPUT_PARTITIONS = "spark.fiscalflow.inputPartitions"
 
 
 # The long table holds about one row per year column of each sheet row, and
@@ -68,6 +41,8 @@ def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
 # about ten times the compressed size of the sheets.
 SHUFFLE_EXPANSION = 10
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Lookups and manifests below this size are broadcast; larger ones are shuffled.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def recommended_settings(spark: SparkSession, sheets_path: str) -> dict[str, str]:
@@ -82,6 +57,7 @@ def recommended_settings(spark: SparkSession, sheets_path: str) -> dict[str, str
     partitions = max(spark.sparkContext.defaultParallelism, -(-size * SHUFFLE_EXPANSION // TARGET_PARTITION_BYTES))
     return {
         "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -29,20 +29,23 @@ def _fs(spark, path: str):
 
 def write_snapshot(df: DataFrame, folder: str, name: str, now: _dt.datetime | None = None) -> str:
     """Write ``df`` with a header row, nulls as NA and quotes doubled, and
-    return the final path. Raises FileExistsError rather than replace an
-    existing snapshot of the same minute."""
+    return the final path. Spaces at the ends of a text are kept. A snapshot
+    that is there already, from a run of the same minute that was stopped and
+    repeated, is complete and stays as it is."""
     spark = df.sparkSession
     final = f"{folder.rstrip('/')}/{snapshot_name(name, now)}"
     staging = f"{folder.rstrip('/')}/_{uuid.uuid4().hex}.inprogress"
     fs, final_path = _fs(spark, final)
     if fs.exists(final_path):
-        raise FileExistsError(final)
+        return final
     (
         df.write.option("header", True)
         .option("nullValue", "NA")
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .mode("errorifexists")
         .csv(staging)
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalflow.session import spread_small_input
+from fiscalflow.session import INPUT_PARTITIONS
 
 TABLE_NAMES = (
     "account_sheets",
@@ -50,12 +50,13 @@ class BudgetTables:
         return replace(self, account_sheets=account_sheets, load_batches=load_batches)
 
 
-def load_budget_tables(spark: SparkSession, folder: str, spread: bool = True) -> BudgetTables:
-    """Read the six landed tables from ``{folder}/{name}.parquet``. With
-    ``spread`` a sheet table that arrives as fewer splits than the cluster
-    has cores is spread over all of them (see ``spread_small_input``)."""
+def load_budget_tables(spark: SparkSession, folder: str) -> BudgetTables:
+    """Read the six landed tables from ``{folder}/{name}.parquet``. If the
+    session sets ``spark.fiscalflow.inputPartitions``, the sheet table is
+    dealt into that many partitions."""
     base = folder.rstrip("/")
     frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in TABLE_NAMES}
-    if spread:
-        frames["account_sheets"] = spread_small_input(frames["account_sheets"])
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    if partitions:
+        frames["account_sheets"] = frames["account_sheets"].repartition(int(partitions))
     return BudgetTables(**frames)

@@ -19,14 +19,17 @@ Layout under ``path`` (one sub-folder per run in each):
   (the input of the table-wide security test);
 - ``landings/run_id=R/``: every landing run R applied, with its delivered
   row count, for load monitoring;
-- ``runs/run_id=R/``: the commit record of run R with the high-water mark
-  of applied landings, written last.
+- ``runs/run_id=R/``: the commit record of run R with its name and the
+  high-water mark of applied landings, written last.
+
+The rows of one landing may come in several runs: each run adds a part, and
+readers take all parts of a chunk's current landing together. A named run is
+applied once, so a stream that repeats a micro-batch adds nothing.
 
 A run that stops before its commit record is ignored by readers; the next
 run starts from the last committed high-water mark and writes new folders,
 so no row is lost or doubled. A lost executor only recomputes: the inputs a
-run reads do not change while it runs. Landings must arrive whole (all rows of a
-landing in the same call).
+run reads do not change while it runs.
 """
 
 from __future__ import annotations
@@ -39,14 +42,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalflow.functions.text import release_budget_type, release_year
-from fiscalflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARTITION = ["source_file", "chunk"]
 
-# Up to this many changed landings per run are also pushed to the sheet scan
-# as a literal filter.
-PUSHDOWN_IDS = 10_000
-
 _RUN = T.StructField("run_id", T.StringType())
 
 MANIFEST_SCHEMA = T.StructType(
@@ -76,6 +74,7 @@ RUNS_SCHEMA = T.StructType(
     [
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("name", T.StringType()),
     ]
 )
 
@@ -127,24 +126,28 @@ class ChunkStore:
 
     def _committed(self, df: DataFrame) -> DataFrame:
         runs = self.committed_runs().select("run_id")
-        return df.join(broadcast_if_small(runs), "run_id")
+        return df.join(runs, "run_id")
+
+    def parts(self) -> DataFrame:
+        """The parts of every chunk's current landing, one row for each run
+        that brought some of its rows."""
+        parts = self._committed(self._read("manifest", MANIFEST_SCHEMA))
+        newest = parts.groupBy(*PARTITION).agg(F.max(F.struct("landed_at", "batch_id")).alias("newest"))
+        return parts.join(newest, PARTITION).where(F.col("batch_id") == F.col("newest.batch_id")).drop("newest")
 
     def manifest(self) -> DataFrame:
         """One row per chunk: its current landing as of the last committed
-        run, with the run that holds its content."""
-        pointers = self._committed(self._read("manifest", MANIFEST_SCHEMA))
-        cols = [c for c in pointers.columns if c not in PARTITION]
-        newest = pointers.groupBy(*PARTITION).agg(
-            F.max_by(F.struct(*cols), F.struct("landed_at", "batch_id")).alias("m")
+        run."""
+        landing = ["batch_id", "landed_at", "base_year", "budget_type", *PARTITION]
+        return self.parts().groupBy(*landing).agg(
+            F.max("any_discretionary").alias("any_discretionary"), F.sum("payload_rows").alias("payload_rows")
         )
-        return newest.select(*[F.col("m")[c].alias(c) for c in cols], *PARTITION)
 
     def payload(self) -> DataFrame:
-        """Stored rows of all current landings. Only pointers to chunks with
-        stored rows are followed; the join on the partition columns lets
-        dynamic partition pruning skip the folders of superseded content."""
-        current = self.manifest().where(F.col("payload_rows") > 0)
-        pointers = broadcast_if_small(current.select("run_id", *PARTITION))
+        """Stored rows of all current landings. Only parts with stored rows
+        are followed; the join on the partition columns lets dynamic partition
+        pruning skip the folders of superseded content."""
+        pointers = self.parts().where(F.col("payload_rows") > 0).select("run_id", *PARTITION)
         rows = self._read("payload", self._payload_full())
         return rows.join(pointers, ["run_id", *PARTITION]).drop("run_id")
 
@@ -157,7 +160,7 @@ class ChunkStore:
     def landings(self) -> DataFrame:
         """Every applied landing once, with its delivered row count."""
         log = self._committed(self._read("landings", LANDINGS_SCHEMA))
-        return log.dropDuplicates(["batch_id"]).drop("run_id")
+        return log.groupBy("batch_id", "landed_at", *PARTITION).agg(F.sum("rows").alias("rows"))
 
     def high_water_mark(self) -> tuple | None:
         """(landed_at, batch_id) of the newest landing applied by a
@@ -166,10 +169,14 @@ class ChunkStore:
         return None if row is None or row["m"] is None else (row["m"]["landed_at"], row["m"]["batch_id"])
 
     # -- updates -----------------------------------------------------------
-    def apply(self, manifest_rows: DataFrame, sheet_rows: DataFrame, build: PayloadBuilder) -> int:
+    def apply(self, manifest_rows: DataFrame, sheet_rows: DataFrame, build: PayloadBuilder, name: str | None = None) -> int:
         """Apply landings (manifest rows: batch_id, source_file, chunk,
         landed_at) and their sheet rows (batch_id, sheet_row, cells) as one
-        run. Returns the number of chunks whose current landing changed."""
+        run. Rows of a landing that is current already are added to it. A run
+        whose ``name`` was committed before changes nothing. Returns the number
+        of chunks that got rows or a newer landing."""
+        if name is not None and self.committed_runs().where(F.col("name") == name).limit(1).count():
+            return 0
         run_id = uuid.uuid4().hex
         # What this run writes stays invisible to readers until its commit
         # record exists, so every DataFrame below recomputes to the same
@@ -177,37 +184,34 @@ class ChunkStore:
         incoming = (
             manifest_rows.select("batch_id", "source_file", "chunk", "landed_at").dropDuplicates(["batch_id"]).persist()
         )
-        known = self.manifest().select("batch_id", "source_file", "chunk", "landed_at")
-        both = incoming.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
-        winners = both.groupBy(*PARTITION).agg(
-            F.max_by(F.struct("batch_id", "landed_at", "_new"), F.struct("landed_at", "batch_id")).alias("w"),
-            F.max(F.when(~F.col("_new"), F.col("batch_id"))).alias("_known_id"),
-        )
-        changed = winners.where(
-            F.col("w._new") & (F.col("_known_id").isNull() | (F.col("_known_id") != F.col("w.batch_id")))
-        ).select(
-            F.col("w.batch_id").alias("batch_id"),
-            "source_file",
-            "chunk",
-            F.col("w.landed_at").alias("landed_at"),
-            release_year("source_file").alias("base_year"),
-            release_budget_type("source_file").alias("budget_type"),
+        span = incoming.agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high"), F.max(F.struct("landed_at", "batch_id")).alias("mark")).first()
+        if span["low"] is None:
+            incoming.unpersist()
+            return 0
+        # Literal bounds reach the Parquet reader, which skips row groups
+        # without new landings; the join below is the exact filter.
+        rows = sheet_rows.where(F.col("batch_id").between(span["low"], span["high"])).select("batch_id", "sheet_row", "cells")
+        known = self.manifest().select(*PARTITION, F.struct("landed_at", "batch_id").alias("known"))
+        newest = incoming.groupBy(*PARTITION).agg(F.max(F.struct("landed_at", "batch_id")).alias("newest"))
+        changed = (
+            newest.join(known, PARTITION, "left")
+            .where(F.col("known").isNull() | (F.col("newest") >= F.col("known")))
+            .select(
+                "newest.batch_id",
+                *PARTITION,
+                "newest.landed_at",
+                release_year("source_file").alias("base_year"),
+                release_budget_type("source_file").alias("budget_type"),
+            )
+            .persist()
         )
-        changed = changed.persist()
         n_changed = changed.count()
         if n_changed:
-            changed_df = F.broadcast(changed) if n_changed <= DEFAULT_BROADCAST_ROWS else changed
-            rows = sheet_rows.select("batch_id", "sheet_row", "cells")
-            if n_changed <= PUSHDOWN_IDS:
-                # A literal IN list reaches the Parquet reader, which skips
-                # row groups whose batch_id range misses every changed
-                # landing; the join below stays the exact filter.
-                ids = [r["batch_id"] for r in changed.select("batch_id").collect()]
-                rows = rows.where(F.col("batch_id").isin(ids))
-            rows = rows.join(changed_df, "batch_id")
-            payload, flags = build(rows)
+            payload, flags = build(rows.join(changed, "batch_id"))
             stored = payload.select(*[F.col(f.name) for f in self.payload_schema.fields], *PARTITION)
-            self._write(stored, "payload", run_id, PARTITION)
+            # Rows of a chunk are brought together first, so that a run writes
+            # few files for each; a large chunk is split by its size.
+            self._write(stored.hint("rebalance", *PARTITION), "payload", run_id, PARTITION)
             # Rows per chunk, counted on this run's own new folder.
             written = (
                 self.spark.read.schema(_with_run(self._payload_full()))
@@ -217,7 +221,7 @@ class ChunkStore:
                 .agg(F.count(F.lit(1)).alias("payload_rows"))
             )
             pointers = (
-                changed_df.join(flags, PARTITION, "left")
+                changed.join(flags, PARTITION, "left")
                 .join(written, PARTITION, "left")
                 .select(
                     "batch_id",
@@ -230,16 +234,13 @@ class ChunkStore:
                 )
             )
             self._write(pointers, "manifest", run_id)
-        counts = sheet_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+        counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
         log = incoming.join(counts, "batch_id", "left").select(
             "batch_id", "landed_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), *PARTITION
         )
         self._write(log, "landings", run_id)
-        mark = incoming.agg(F.max(F.struct("landed_at", "batch_id")).alias("m")).first()["m"]
-        mark = (mark["landed_at"], mark["batch_id"]) if mark is not None else self.high_water_mark()
-        if mark is not None:
-            commit = self.spark.createDataFrame([mark], RUNS_SCHEMA)
-            self._write(commit.coalesce(1), "runs", run_id)
+        commit = self.spark.createDataFrame([(*span["mark"], name)], RUNS_SCHEMA)
+        self._write(commit.coalesce(1), "runs", run_id)
         incoming.unpersist()
         changed.unpersist()
         return n_changed

@@ -3,12 +3,12 @@
 The input stream carries landed records: one manifest record per landing
 (batch_id, source_file, chunk, landed_at, declared_rows, byte_size, with
 null sheet_row and cells) and one record per landed sheet row of that
-landing. Each landing must arrive whole within one file of the source
-folder, so it is never split across micro-batches.
+landing. The records of a landing may be spread over files and
+micro-batches.
 
 Every micro-batch is merged into a ``ChunkStore`` with ``foreachBatch``.
-The merge is idempotent, so a restart from the stream checkpoint repeats
-at most the last micro-batch without losing or doubling rows, and the
+Each merge bears the number of its micro-batch, so a restart from the stream
+checkpoint neither loses nor doubles rows, and the
 stored result does not depend on arrival order.
 """
 
@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from fiscalflow.functions.text import release_budget_type, release_year
 from fiscalflow.plans.history import Refresh, current_accounts, defense_compilation
 from fiscalflow.plans.reports import defense_topline_by_release
-from fiscalflow.session import broadcast_if_small
 from fiscalflow.sources.tables import BudgetTables
 from fiscalflow.streaming.history import history_builder, history_store, stored_history
 from fiscalflow.streaming.store import ChunkStore
@@ -54,7 +53,7 @@ def landed_records(account_sheets: DataFrame, load_batches: DataFrame) -> DataFr
     return manifest.unionByName(rows)
 
 
-def read_landed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def read_landed_stream(spark: SparkSession, source: str, files_per_trigger: int = 32) -> DataFrame:
     """Stream of landed records from Parquet files under ``source``
     (one sub-folder per delivery)."""
     return (
@@ -65,18 +64,19 @@ def read_landed_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 
 def split_landed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(manifest rows, sheet rows) of a micro-batch of landed records."""
-    manifest = batch.where(F.col("sheet_row").isNull() & F.col("cells").isNull()).select(*MANIFEST_COLUMNS)
+    """(landings, sheet rows) of a micro-batch of landed records. Every
+    record names its landing, so rows need not come with its own record."""
+    manifest = batch.select(*MANIFEST_COLUMNS).dropDuplicates(["batch_id"])
     rows = batch.where(F.col("cells").isNotNull()).select("batch_id", "sheet_row", "cells")
     return manifest, rows
 
 
-def _merge_into(store: ChunkStore, build):
+def _merge_into(store: ChunkStore, build, checkpoint: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             manifest, rows = split_landed(batch)
-            store.apply(manifest, rows, build)
+            store.apply(manifest, rows, build, name=f"{checkpoint} {epoch_id}")
         finally:
             batch.unpersist()
 
@@ -105,7 +105,7 @@ def stream_account_history(
     at ``store_path``. With ``available_now`` the call processes what has
     arrived and returns; otherwise it returns the running query."""
     store = history_store(spark, store_path)
-    merge = _merge_into(store, history_builder(static, refresh))
+    merge = _merge_into(store, history_builder(static, refresh), checkpoint)
     return _run(read_landed_stream(spark, source), merge, checkpoint, available_now)
 
 
@@ -133,7 +133,7 @@ def stream_current_accounts_upsert(
     """Keep a published current-release table up to date by merging each
     arriving landing into it."""
     store = history_store(spark, store_path)
-    merge = _merge_into(store, current_release_builder(static, refresh))
+    merge = _merge_into(store, current_release_builder(static, refresh), checkpoint)
     return _run(read_landed_stream(spark, source), merge, checkpoint, available_now)
 
 
@@ -162,7 +162,7 @@ def landing_monitor(spark: SparkSession, store_path: str) -> DataFrame:
     latest landing time."""
     store = history_store(spark, store_path)
     current = store.manifest().select("batch_id", F.lit(True).alias("is_current"))
-    log = store.landings().join(broadcast_if_small(current), "batch_id", "left")
+    log = store.landings().join(current, "batch_id", "left")
     is_current = F.coalesce(F.col("is_current"), F.lit(False))
     return log.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("landings"),
@@ -175,69 +175,36 @@ def landing_monitor(spark: SparkSession, store_path: str) -> DataFrame:
 
 # Late landings ------------------------------------------------------------
 
-LATE_SCHEMA = (
-    "batch_id long, source_file string, base_year int, budget_type string, landed_at timestamp, "
-    "newest_release_seen int"
-)
-_LATE_STATE = "max_before int, last_ts long, max_at_last int"
-
-
-def _late_landings_state(key, frames, state):
-    """Per budget type, in landed_at order: a landing is late when a larger
-    release of the same type landed strictly earlier. The state keeps the
-    largest release seen before the latest landing time, that time, and the
-    largest release at that time, so ties in landed_at are never counted as
-    earlier."""
-    import pandas as pd
-
-    if state.exists:
-        max_before, last_ts, max_at_last = state.get
-    else:
-        max_before, last_ts, max_at_last = None, None, None
-    batch = pd.concat(list(frames), ignore_index=True)
-    batch = batch.sort_values(["landed_at", "batch_id"], kind="stable")
-    out = []
-    for row in batch.itertuples(index=False):
-        ts = int(pd.Timestamp(row.landed_at).value // 1000)
-        if last_ts is None or ts > last_ts:
-            if max_at_last is not None:
-                max_before = max_at_last if max_before is None else max(max_before, max_at_last)
-            last_ts, max_at_last = ts, None
-        year = int(row.base_year)
-        if max_before is not None and max_before > year:
-            out.append((row.batch_id, row.source_file, year, row.budget_type, row.landed_at, max_before))
-        max_at_last = year if max_at_last is None else max(max_at_last, year)
-    state.update((max_before, last_ts, max_at_last))
-    yield pd.DataFrame(
-        out, columns=["batch_id", "source_file", "base_year", "budget_type", "landed_at", "newest_release_seen"]
-    )
-
-
-def late_landings_stream(landed: DataFrame) -> DataFrame:
-    """Streaming query body: landings of a stream of landed records (taken
-    in landed_at order) that arrive after a newer release of the same
-    budget type. Groups are budget types; each micro-batch hands a group
-    only that batch's landings, and the state is three numbers."""
-    manifest = landed.where(F.col("cells").isNull() & F.col("sheet_row").isNull()).select(
+def late_landings(landings: DataFrame) -> DataFrame:
+    """Landings that arrive after a newer release of the same budget type has
+    already landed, with the newest such release. Only the first landing of
+    every release matters for that, a table of a few rows per budget type."""
+    tagged = landings.select(
         "batch_id",
         "source_file",
-        "landed_at",
         release_year("source_file").alias("base_year"),
         release_budget_type("source_file").alias("budget_type"),
-    )
-    tagged = manifest.where(F.col("base_year").isNotNull() & F.col("budget_type").isNotNull())
-    return tagged.groupBy("budget_type").applyInPandasWithState(
-        _late_landings_state, LATE_SCHEMA, _LATE_STATE, "append", "NoTimeout"
+        "landed_at",
+    ).where(F.col("base_year").isNotNull() & F.col("budget_type").isNotNull())
+    first = tagged.groupBy("budget_type", F.col("base_year").alias("release")).agg(F.min("landed_at").alias("first_landed"))
+    releases = first.groupBy("budget_type").agg(F.collect_list(F.struct("release", "first_landed")).alias("releases"))
+    newer = F.filter("releases", lambda r: (r["first_landed"] < F.col("landed_at")) & (r["release"] > F.col("base_year")))
+    seen = F.array_max(F.transform(newer, lambda r: r["release"]))
+    return (
+        tagged.join(F.broadcast(releases), "budget_type")  # one row per budget type
+        .select("batch_id", "source_file", "base_year", "budget_type", "landed_at", seen.alias("newest_release_seen"))
+        .where(F.col("newest_release_seen").isNotNull())
     )
 
 
-def stream_late_landings(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Run the late-landing detector over ``source`` until all arrived
-    files are processed; flagged landings are appended to the Parquet
-    table ``sink`` (the file sink commits each micro-batch exactly once)."""
-    flagged = late_landings_stream(read_landed_stream(spark, source))
+def stream_late_landings(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+    """Append the landings that have arrived in ``source`` to the Parquet
+    table ``sink`` (the file sink commits each micro-batch exactly once) and
+    return the late ones among all that it holds."""
+    landed = read_landed_stream(spark, source).where(F.col("cells").isNull() & F.col("sheet_row").isNull())
     query = (
-        flagged.writeStream.format("parquet")
+        landed.select(*MANIFEST_COLUMNS)
+        .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -245,3 +212,4 @@ def stream_late_landings(spark: SparkSession, source: str, sink: str, checkpoint
         .start()
     )
     query.awaitTermination()
+    return late_landings(spark.read.parquet(sink).dropDuplicates(["batch_id"]))

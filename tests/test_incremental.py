@@ -4,6 +4,7 @@ the same table as the batch job over all landings."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, header_rows, price_rows, sheet_row, tables, INDEX_2022
 from fiscalflow.plans import history as H
@@ -79,3 +80,29 @@ def test_run_stopped_before_commit_leaves_no_trace(spark, small, monkeypatch):
     assert same_bag(IH.stored_history(spark, path, t).collect(), before) is None
     IH.update_history(spark, t, path)
     assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
+
+
+def test_landing_in_parts_is_stored_whole_and_once(spark, small):
+    """Half of every landing's rows come in one run and half in the next; a
+    repeated run adds nothing."""
+    t = load_budget_tables(spark, small)
+    path = work_folder(spark, "test-parts")
+    store, build = IH.history_store(spark, path), IH.history_builder(t, H.Refresh())
+    for half in (0, 1, 1):
+        rows = t.account_sheets.where(F.col("sheet_row") % 2 == half)
+        store.apply(t.load_batches, rows, build, name=f"half {half}")
+    assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
+
+
+def test_runs_read_only_new_landings(spark, small):
+    t = load_budget_tables(spark, small)
+    seen = []
+
+    def build(rows):
+        seen.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return IH.sheet_row_builder(rows)
+
+    one = t.load_batches.orderBy(F.desc("batch_id")).limit(1)
+    newest = one.first()["batch_id"]
+    IH.sheet_row_store(spark, work_folder(spark, "test-range")).apply(one, t.account_sheets, build)
+    assert f">= {newest}" in seen[0] and f"<= {newest}" in seen[0]

@@ -24,7 +24,7 @@ def _deliver(t, source, cuts, start=0):
             part = part.where(F.col("landed_at") > F.lit(lower))
         if cuts[i] is not None:
             part = part.where(F.col("landed_at") <= F.lit(cuts[i]))
-        part.coalesce(1).write.parquet(f"{source}/delivery={i:04d}")
+        part.repartition(3).write.parquet(f"{source}/delivery={i:04d}")
         lower = cuts[i]
 
 
@@ -86,8 +86,7 @@ def test_landing_monitor(spark, streamed):
 def test_late_landings(spark, streamed, small):
     t, source, _ = streamed
     sink, chk = work_folder(spark, "late"), work_folder(spark, "late-chk")
-    S.stream_late_landings(spark, source, sink, chk)
-    got = {r["batch_id"]: r["newest_release_seen"] for r in spark.read.schema(S.LATE_SCHEMA).parquet(sink).collect()}
+    got = {r["batch_id"]: r["newest_release_seen"] for r in S.stream_late_landings(spark, source, sink, chk).collect()}
     lb = [r for r in t.load_batches.collect()]
     from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS
     import re
