@@ -12,20 +12,25 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
+from operator import add
 from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame
 
-from fiscalflow.llm.frames import map_rows, utf8
+from fiscalflow.llm.frames import grouped, map_rows, utf8
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 400_000
 #: Ranks per leaf of the bitmap, as a power of two.
 LEAF = 8
 LEAF_MASK = (1 << LEAF) - 1
+BYTES = [bytes([x]) for x in range(256)]
+#: A byte that UTF-8 never uses, so no token joins it to another.
+SEPARATOR = b"\xff"
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,67 +49,70 @@ class ByteBpe:
         self.words: dict[str, tuple[int, ...]] = {}
         self.chunks = _Chunks(self)
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """Ids of one match of the split pattern."""
-        ranks = self.ranks
-        if word in ranks:
-            return (ranks[word],)
-        n = len(word)
-        symbol = [word[i : i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n))
-        pair = [ranks.get(word[i : i + 2]) for i in range(n - 1)] + [None]
+    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of matches of the split pattern. All words share one queue: no
+        pair spans two of them, so each is merged as if it were alone."""
+        ranks, n = self.ranks, sum(map(len, words)) + len(words)
+        symbol = [BYTES[x] for x in SEPARATOR.join(words) + SEPARATOR]
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        pair = [*map(ranks.get, map(add, symbol, symbol[1:])), None]
         top, leaves, waiting = 0, {}, {}
         for i, rank in enumerate(pair):
-            if rank is None:
-                continue
             if rank in waiting:
                 waiting[rank].append(i)
-            else:
+            elif rank is not None:
                 waiting[rank] = [i]
-                leaf = rank >> LEAF
-                leaves[leaf] = leaves.get(leaf, 0) | 1 << (rank & LEAF_MASK)
-                top |= 1 << leaf
+                leaves[rank >> LEAF] = leaves.get(rank >> LEAF, 0) | 1 << (rank & LEAF_MASK)
+                top |= 1 << (rank >> LEAF)
         while top:
             leaf = (top & -top).bit_length() - 1
             bits = leaves[leaf]
             rank = leaf << LEAF | (bits & -bits).bit_length() - 1
-            places = waiting[rank]
-            i = heappop(places)
+            places, lowest = waiting[rank], rank
+            while places and lowest == rank:
+                i = heappop(places)
+                if pair[i] != rank:
+                    continue
+                j = after[i]
+                k = after[i] = after[j]
+                before[k] = i
+                merged = symbol[i] = symbol[i] + symbol[j]
+                symbol[j] = pair[j] = None
+                left = before[i]
+                pair[i] = new = ranks.get(merged + symbol[k])
+                place = i
+                while True:  # the pair to the right, then the one to the left
+                    if new is not None:
+                        if new in waiting:
+                            heappush(waiting[new], place)
+                        else:
+                            waiting[new] = [place]
+                            leaves[new >> LEAF] = leaves.get(new >> LEAF, 0) | 1 << (new & LEAF_MASK)
+                            top |= 1 << (new >> LEAF)
+                            if new < lowest:
+                                lowest = new
+                    if place == left or left < 0:
+                        break
+                    place = left
+                    pair[left] = new = ranks.get(symbol[left] + merged)
             if not places:
                 del waiting[rank]
-                leaves[leaf] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
-            if pair[i] != rank:
-                continue
-            j = after[i]
-            k = after[i] = after[j]
-            before[k] = i
-            merged = symbol[i] = symbol[i] + symbol[j]
-            symbol[j], pair[j] = b"", None
-            left = before[i]
-            found = []
-            if left >= 0:
-                pair[left] = new = ranks.get(symbol[left] + merged)
-                if new is not None:
-                    found.append((new, left))
-            pair[i] = new = ranks.get(merged + symbol[k]) if k < n else None
-            if new is not None:
-                found.append((new, i))
-            for new, place in found:
-                if new in waiting:
-                    heappush(waiting[new], place)
-                else:
-                    waiting[new] = [place]
-                    leaf = new >> LEAF
-                    leaves[leaf] = leaves.get(leaf, 0) | 1 << (new & LEAF_MASK)
-                    top |= 1 << leaf
-        return tuple([ranks[s] for s in symbol if s])
+                leaves[leaf] ^= 1 << (rank & LEAF_MASK)
+                if not leaves[leaf]:
+                    top ^= 1 << leaf
+        ids, end = [ranks[s] for s in symbol if s], ranks[SEPARATOR]
+        found, at = [], 0
+        for _ in words:
+            stop = ids.index(end, at)
+            found.append(tuple(ids[at:stop]))
+            at = stop + 1
+        return found
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         ids = self.words.get(word)
         if ids is None:
-            ids = self.merge(word.encode("utf-8"))
+            whole = word.encode("utf-8")
+            ids = (self.ranks[whole],) if whole in self.ranks else self.merge([whole])[0]
             if len(self.words) >= self.cached:
                 self.words.clear()
             if len(word) <= 64:
@@ -122,6 +130,26 @@ class ByteBpe:
         ids.extend(chain.from_iterable(map(self.chunks.__getitem__, rest)))
         return ids
 
+    def learn(self, texts: list[str]) -> None:
+        """Merge all words of ``texts`` that are not cached, together."""
+        parts = {p for t in texts for p in t.split(" ") if p not in self.chunks and len(p) <= 64}
+        if len(self.chunks) + len(parts) > self.cached:
+            self.chunks.clear()
+        if len(self.words) + len(parts) > self.cached:
+            self.words.clear()
+        split = {p: self.pattern.findall(" " + p) for p in parts}
+        new = list({w for words in split.values() for w in words if w not in self.words})
+        whole = [w.encode("utf-8") for w in new]
+        merged = iter(self.merge([w for w in whole if w not in self.ranks]))
+        self.words.update((w, (self.ranks[b],) if b in self.ranks else next(merged)) for w, b in zip(new, whole))
+        self.chunks.update((p, tuple(chain.from_iterable(map(self.words.__getitem__, words)))) for p, words in split.items())
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of every text, in order."""
+        for group in grouped(texts):
+            self.learn(group)
+            yield from map(self.encode, group)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -167,7 +195,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def make():
         coder = worker_coder(shared.value)
-        return lambda batch: {"doc_id": batch["doc_id"], "ids": [coder.encode(t.decode("utf-8", "replace")) for t in utf8(batch["text"])]}
+        return lambda batch: {"doc_id": batch["doc_id"], "ids": list(coder.encode_all(t.decode("utf-8", "replace") for t in utf8(batch["text"])))}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(docs.select("doc_id", "text"), make, f"doc_id {kind}, ids array<int>")
@@ -198,8 +226,7 @@ def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
 
         def apply(batch):
             counts, ids_digest, text_digest = [], [], []
-            for text in utf8(batch["text"]):
-                ids = coder.encode(text.decode("utf-8", "replace"))
+            for ids in coder.encode_all(t.decode("utf-8", "replace") for t in utf8(batch["text"])):
                 counts.append(len(ids))
                 ids_digest.append(hashlib.sha256(",".join(map(coder.names.__getitem__, ids)).encode()).hexdigest())
                 text_digest.append(hashlib.sha256(coder.decode(ids)).hexdigest())
