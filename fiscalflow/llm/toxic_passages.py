@@ -110,7 +110,7 @@ def chance_rate(weights: np.ndarray, share: np.ndarray) -> float:
     return (low + high) / 2
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, prior: float = 20.0, min_z: float = 4.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, prior: float = 20.0, min_z: float = 2.5) -> ToxicityModel:
     """Learn the weights from labelled documents that are not held out.
 
     At most ``max_labelled`` of them are used, drawn by a hash of their ids.
