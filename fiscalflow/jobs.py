@@ -19,6 +19,7 @@ from fiscalflow.operators import classify as C
 from fiscalflow.operators import headers as HD
 from fiscalflow.operators import landings as L
 from fiscalflow.operators import prices as P
+from fiscalflow.plans import comparisons as K
 from fiscalflow.plans import history as H
 from fiscalflow.plans import quality as Q
 from fiscalflow.plans import reports as R
@@ -344,3 +345,37 @@ def sampled_account_audit(spark: SparkSession, folder: str, seed: int | None = N
 
 def defense_share_of_outlays(spark: SparkSession, folder: str) -> DataFrame:
     return R.defense_share_of_outlays(_history(_t(spark, folder)))
+
+
+# Comparisons of releases and landings ---------------------------------------
+
+def account_history_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Real projections made comparable across releases."""
+    t = _t(spark, folder)
+    return K.account_history_by_release_year(_history(t), _deflators(t), REFRESH)
+
+
+def category_deflated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What separate deflators for security and other outlays change."""
+    t = _t(spark, folder)
+    return K.category_deflated_accounts(_history(t), t, REFRESH.target_year)
+
+
+def chunk_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the rows of every file chunk went."""
+    return Q.chunk_reconciliation(_t(spark, folder))
+
+
+def relanding_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts corrected by file chunks that landed again."""
+    return K.relanding_corrections(_t(spark, folder))
+
+
+def recoded_account_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Account lines that live on under other codes."""
+    return K.recoded_account_lines(_history(_t(spark, folder)))
+
+
+def outlay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each function's budget authority is spent."""
+    return K.outlay_rates(H.account_histories(_t(spark, folder), (OUTLAYS, BUDGET_AUTHORITY), REFRESH), REFRESH.target_year)

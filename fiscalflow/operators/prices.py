@@ -16,10 +16,10 @@ from fiscalflow.functions.text import parse_year_label, price_table_release, to_
 GDP_UNIT = 1e9
 
 
-def labelled_price_rows(price_sheets: DataFrame, index_base_map: DataFrame) -> DataFrame:
+def labelled_price_rows(price_sheets: DataFrame, index_base_map: DataFrame, **more: int) -> DataFrame:
     """Every price-sheet row with its cells A to C as text, its release
     (``table_base_year``), parsed fiscal year and the release's index base
-    year (null on a miss)."""
+    year (null on a miss). ``more`` names further cells by their position."""
     rows = price_sheets.select(
         "source_file",
         "sheet_row",
@@ -27,6 +27,7 @@ def labelled_price_rows(price_sheets: DataFrame, index_base_map: DataFrame) -> D
         F.try_element_at("cells", F.lit(1)).alias("a"),
         F.try_element_at("cells", F.lit(2)).alias("b"),
         F.try_element_at("cells", F.lit(3)).alias("c"),
+        *[F.try_element_at("cells", F.lit(position)).alias(name) for name, position in more.items()],
     ).withColumn("fy", parse_year_label("a"))
     base_years = index_base_map.select("table_base_year", "index_base_year")
     return rows.join(base_years, "table_base_year", "left")
@@ -59,6 +60,14 @@ def deflator_history(price_sheets: DataFrame, index_base_map: DataFrame) -> Data
     )
 
 
+def category_indices(price_sheets: DataFrame, index_base_map: DataFrame, release: int) -> DataFrame:
+    """(fy, security, other): one release's price indices of security outlays
+    and of all other outlays."""
+    rows = labelled_price_rows(price_sheets, index_base_map, security=5, other=6)
+    kept = release_deflators(rows.where(_kept(rows)), release)
+    return kept.select("fy", to_number("security").alias("security"), to_number("other").alias("other"))
+
+
 def price_sheet_rejects(price_sheets: DataFrame, index_base_map: DataFrame) -> DataFrame:
     """Price-sheet rows the deflator history drops, with the first reason
     that applies."""
@@ -151,7 +160,6 @@ def rebased_index_by_release(deflators: DataFrame) -> DataFrame:
     anchors = unique_by(
         deflators.where(F.col("fy") == F.col("table_base_year")), ["table_base_year"], ["index"]
     ).withColumnRenamed("index", "anchor")
-    anchors = anchors
     return deflators.join(anchors, "table_base_year", "left").select(
         "table_base_year",
         "fy",

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalflow.functions.text import is_blank, parse_amount_dollars, release_year
+from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS, is_blank, parse_amount_dollars, release_budget_type, release_year
 from fiscalflow.operators.cells import account_year_cells_from_wide, cell_at, wide_account_rows
 from fiscalflow.operators.classify import budget_function_lookup
 from fiscalflow.operators.headers import DESCRIPTORS, file_layouts
@@ -17,19 +17,18 @@ from fiscalflow.sources.tables import BudgetTables
 CODE_WIDTHS = {"agency_code": 3, "bureau_code": 2, "subfunction_code": 3}
 
 
-def quarantine_account_rows(tables: BudgetTables) -> DataFrame:
-    """Landed rows that ingestion rejects, with the first reason that
-    applies: no_manifest, bad_file_name, no_header, too_many_cells or
-    no_account_code. Rows of superseded landings are not candidates."""
-    manifest = tables.load_batches.select("batch_id", "source_file", "chunk")
+def judged_rows(tables: BudgetTables) -> DataFrame:
+    """Every landed row with its landing (null if the manifest has none),
+    whether that is current, its file's year columns, and the first reason
+    that ingestion has to reject it: no_manifest, bad_file_name, no_header,
+    too_many_cells or no_account_code."""
+    manifest = tables.load_batches.select("batch_id", "source_file")
     current = current_landings(tables.load_batches).select("batch_id", F.lit(True).alias("is_current"))
     manifest = manifest.join(current, "batch_id", "left")
     layouts = file_layouts(tables.sheet_headers).select(
-            "source_file", "columns", F.try_element_at(F.col("positions"), F.lit("account_code")).alias("account_pos")
-        )
-    rows = tables.account_sheets.join(manifest, "batch_id", "left")
-    candidates = rows.where(F.col("source_file").isNull() | F.col("is_current"))
-    placed = candidates.join(layouts, "source_file", "left")
+        "source_file", "columns", "years", F.try_element_at(F.col("positions"), F.lit("account_code")).alias("account_pos")
+    )
+    placed = tables.account_sheets.join(manifest, "batch_id", "left").join(layouts, "source_file", "left")
     account = cell_at("cells", F.col("account_pos"))
     reason = (
         F.when(F.col("source_file").isNull(), "no_manifest")
@@ -38,7 +37,42 @@ def quarantine_account_rows(tables: BudgetTables) -> DataFrame:
         .when(F.size("cells") > F.col("columns"), "too_many_cells")
         .when(is_blank(account), "no_account_code")
     )
-    return placed.select("batch_id", "sheet_row", reason.alias("reason"), "cells").where(F.col("reason").isNotNull())
+    return placed.select("batch_id", "sheet_row", "source_file", "is_current", "years", reason.alias("reason"), "cells")
+
+
+def quarantine_account_rows(tables: BudgetTables) -> DataFrame:
+    """Landed rows that ingestion rejects, with the first reason that applies
+    (see ``judged_rows``). Rows of superseded landings are not candidates."""
+    rows = judged_rows(tables).where(F.col("source_file").isNull() | F.col("is_current"))
+    return rows.where(F.col("reason").isNotNull()).select("batch_id", "sheet_row", "reason", "cells")
+
+
+def chunk_reconciliation(tables: BudgetTables) -> DataFrame:
+    """Per file chunk, the rows that its current landing declares and
+    delivers, and how many of these are quarantined, reach the history of
+    their budget type, do both or neither. Rows without a manifest entry form
+    one further row. Rows are counted per landing first, so the manifest joins
+    those counts and not the rows."""
+    rows = judged_rows(tables)
+    rejected = F.col("reason").isNotNull()
+    amounts = F.exists("years", lambda y: parse_amount_dollars(cell_at("cells", y["pos"])) != 0)
+    used = F.coalesce(release_budget_type("source_file").isin(OUTLAYS, BUDGET_AUTHORITY) & amounts, F.lit(False))
+    counts = {
+        "quarantined_rows": rejected, "history_rows": used, "overlap_rows": rejected & used, "unused_rows": ~rejected & ~used,
+    }
+    landed = rows.groupBy("batch_id").agg(F.count("*").alias("rows"), *[F.count_if(test).alias(name) for name, test in counts.items()])
+    current = current_landings(tables.load_batches).select("batch_id", F.lit(True).alias("is_current"))
+    manifest = tables.load_batches.select("batch_id", "source_file", "chunk", "declared_rows", F.lit(True).alias("known"))
+    both = manifest.join(current, "batch_id", "left").join(landed, "batch_id", "full")
+    counted = F.col("known").isNull() | F.col("is_current")
+    total = lambda name, test: F.coalesce(F.sum(F.when(test, F.col(name))), F.lit(0)).cast("long")
+    return both.groupBy("source_file", "chunk", "known").agg(
+        F.max(F.when(F.col("is_current"), F.col("batch_id"))).alias("batch_id"),
+        F.max(F.when(F.col("is_current"), F.col("declared_rows"))).alias("declared_rows"),
+        total("rows", counted).alias("delivered_rows"),
+        total("rows", F.col("known") & F.col("is_current").isNull()).alias("superseded_rows"),
+        *[total(name, counted).alias(name) for name in counts],
+    ).drop("known")
 
 
 def descriptor_null_report(wide: DataFrame) -> DataFrame:

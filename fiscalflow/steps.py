@@ -43,8 +43,9 @@ def _price_rows(t: BudgetTables) -> DataFrame:
 # Projections ---------------------------------------------------------------
 
 def clean_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet headers and their lower snake-case names."""
-    return HD.clean_header_names(_t(spark, folder).sheet_headers)
+    """Every spelling of a sheet header beside its lower snake-case name."""
+    headers = _t(spark, folder).sheet_headers
+    return headers.select("header", X.clean_name_base("header").alias("clean_name")).distinct()
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +67,22 @@ def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The history with the published column order: known columns first,
-    any others after them."""
-    return H.account_history(_t(spark, folder), REFRESH)
+    """Stacked sheet rows with the known descriptors in their published order
+    and after them, as a map, the cells of all others that a file prints."""
+    t = _t(spark, folder)
+    positions = HD.file_layouts(t.sheet_headers).select("source_file", "positions")
+    years = F.transform("years", lambda y: y["pos"])
+    known = [F.lit(name) for name in (*HD.DESCRIPTORS, "tq")]
+    others = F.map_filter("positions", lambda name, pos: ~name.isin(*known) & ~F.array_contains(years, pos))
+    cells = F.transform_values(others, lambda name, pos: CE.cell_at("cells", pos))
+    return _wide(t).join(positions, "source_file").select(*KEYS, "base_year", "budget_type", *HD.DESCRIPTORS, cells.alias("others"))
 
 
 def pad_code_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The function lookup with every code column padded."""
-    return C.budget_function_lookup(_t(spark, folder).budget_subfunctions)
+    """The function lookup's codes as landed and padded."""
+    lookup = _t(spark, folder).budget_subfunctions
+    codes = [c for c in lookup.columns if "code" in c]
+    return lookup.select(*codes, *[X.pad_code(c).alias(f"padded_{c}") for c in codes])
 
 
 # Filters -------------------------------------------------------------------
@@ -98,8 +107,8 @@ def select_budget_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_release(spark: SparkSession, folder: str) -> DataFrame:
-    """History rows of the target release."""
-    return H.current_accounts(H.account_history(_t(spark, folder), REFRESH), REFRESH)
+    """History rows and whether they belong to the target release."""
+    return _labels(spark, folder, "amount", (F.col("base_year") == REFRESH.target_year).alias("selected"))
 
 
 def drop_zero_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +118,9 @@ def drop_zero_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_defense_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    """Defense rows from each release's latest actual year onward."""
-    return H.defense_compilation(H.account_history(_t(spark, folder), REFRESH))
+    """History rows and whether they are defense rows from their release's
+    latest actual year onward."""
+    return _labels(spark, folder, "national_defense", "year_offset", H.is_defense_projection().alias("selected"))
 
 
 # Reshaping -----------------------------------------------------------------
@@ -145,7 +155,7 @@ def attach_budget_function(spark: SparkSession, folder: str) -> DataFrame:
 def attach_deflators(spark: SparkSession, folder: str) -> DataFrame:
     """History rows with the target release's indices by fiscal year."""
     h = H.account_history(_t(spark, folder), REFRESH)
-    return h.select("base_year", "fy", "amount", *REFRESH.index_columns())
+    return h.select("base_year", "fy", "amount", *[c for c in REFRESH.index_columns() if c.startswith("deflator_index")])
 
 
 def anchor_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +207,10 @@ def to_number(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_units(spark: SparkSession, folder: str) -> DataFrame:
     """Account amounts from thousands and GDP from billions to dollars."""
-    long = _long(_t(spark, folder))
-    return long.select(*KEYS, "fy", "cell", (X.parse_amount("cell") * F.lit(1000.0)).alias("dollars"))
+    t = _t(spark, folder)
+    accounts = _long(t).select(F.lit("account").alias("measure"), "fy", "cell", (X.parse_amount("cell") * 1000.0).alias("dollars"))
+    gdp = _price_rows(t).where("fy IS NOT NULL")
+    return accounts.unionByName(gdp.select(F.lit("gdp").alias("measure"), "fy", F.col("b").alias("cell"), (X.to_number("b") * P.GDP_UNIT).alias("dollars")))
 
 
 def fill_missing_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,4 +266,5 @@ def rebase_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def deflate(spark: SparkSession, folder: str) -> DataFrame:
     """History amounts in index-base-year and target-year dollars."""
-    return attach_deflators(spark, folder)
+    h = H.account_history(_t(spark, folder), REFRESH)
+    return h.select("base_year", "fy", "amount", *[c for c in REFRESH.index_columns() if c.startswith("amount_deflated")])
\ No newline at end of file

@@ -3,7 +3,8 @@ computed in Python from the same rows."""
 
 import re
 
-from fiscalflow import steps
+from builders import T0, header_rows, sheet_row, tables
+from fiscalflow import jobs, steps
 from fiscalflow.functions.text import AMOUNT_NUMBER_PATTERN
 
 
@@ -54,3 +55,30 @@ def test_padded_codes(spark, small):
     for r in steps.pad_code(spark, small).collect():
         code, padded = r["subfunction_code"], r["padded"]
         assert (code is None and padded is None) or (padded.endswith(code) and len(padded) == max(3, len(code)))
+
+
+def test_unknown_descriptors_follow_the_known_ones(spark, monkeypatch):
+    years = [2021, 2022]
+    name = "BUDGET-2022-DB-2.xlsx"
+    headers = header_rows(name, years)
+    headers.append((name, len(headers) + 1, "Program Line"))
+    row = sheet_row("007", "Bureau", "A", "Acct", "51", "Mandatory", years, {2021: "5"}) + ["P-1"]
+    landed = tables(spark, [(1, name, 0, T0)], headers, [(1, 1, row)], [])
+    monkeypatch.setattr(steps, "load_budget_tables", lambda *_: landed)
+    found = steps.order_columns(spark, "").first()
+    assert found["account_code"] == "A" and found["others"] == {"program_line": "P-1"}
+
+
+def test_units_by_hand(spark, monkeypatch):
+    name = "BUDGET-2022-DB-2.xlsx"
+    row = sheet_row("007", "Bureau", "A", "Acct", "51", "Mandatory", [2021], {2021: "1,250"})
+    prices = [("2022_tbl.10.1.xlsx", 1, ["2021", "22.5", "1.1"])]
+    landed = tables(spark, [(1, name, 0, T0)], header_rows(name, [2021]), [(1, 1, row)], prices)
+    monkeypatch.setattr(steps, "load_budget_tables", lambda *_: landed)
+    assert {tuple(r) for r in steps.scale_units(spark, "").collect()} == {("account", 2021, "1,250", 1250000.0), ("gdp", 2021, "22.5", 22.5e9)}
+    assert {tuple(r) for r in steps.pad_code_columns(spark, "").where("subfunction_code = '51'").collect()} == {("50", "51", "050", "051")}
+
+
+def test_selections_agree_with_the_datasets(spark, small):
+    assert steps.select_release(spark, small).where("selected").count() == jobs.current_accounts(spark, small).count()
+    assert steps.filter_defense_horizon(spark, small).where("selected").count() == jobs.defense_compilation(spark, small).count()
