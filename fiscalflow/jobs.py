@@ -49,7 +49,7 @@ def _history(t: BudgetTables) -> DataFrame:
 
 
 def _current(t: BudgetTables) -> DataFrame:
-    return H.current_accounts(_history(t), REFRESH)
+    return H.release_history(t, REFRESH)
 
 
 def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

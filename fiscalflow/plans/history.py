@@ -21,6 +21,7 @@ from fiscalflow.functions.text import OUTLAYS
 from fiscalflow.operators import classify as C
 from fiscalflow.operators.cells import account_year_cells_from_wide, wide_account_rows
 from fiscalflow.operators.headers import DESCRIPTORS
+from fiscalflow.operators.landings import current_landings
 from fiscalflow.operators.prices import deflated_column, deflator_history, index_column, real_gdp
 from fiscalflow.sources.tables import BudgetTables
 
@@ -131,12 +132,9 @@ def target_indices(tables: BudgetTables, refresh: Refresh) -> DataFrame:
     return gdp.select("fy", *idx)
 
 
-def finish_history(
-    local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh, bound: DataFrame | None = None
-) -> DataFrame:
+def finish_history(local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh) -> DataFrame:
     """Add the original BCA label under ``gate`` and the constant-dollar
-    columns (indices joined by fiscal year, a size-checked broadcast;
-    ``bound`` is the raw price table the indices come from)."""
+    columns, with the indices joined by fiscal year."""
     labelled = local.withColumn(
         "bca_original_category",
         F.when(F.coalesce(gate, F.lit(False)) & F.col(SECURITY_RULE), C.BCA_SECURITY).otherwise(C.BCA_NON_SECURITY),
@@ -166,7 +164,23 @@ def account_history(
     wide = wide_rows_of_type(tables, refresh.budget_type)
     local = local_history(wide, tables.budget_subfunctions)
     gate = any_discretionary(wide) if scope == TABLE_SCOPE else C.is_discretionary()
-    return finish_history(local, gate, target_indices(tables, refresh), refresh, bound=tables.price_sheets)
+    return finish_history(local, gate, target_indices(tables, refresh), refresh)
+
+
+def release_history(tables: BudgetTables, refresh: Refresh = Refresh()) -> DataFrame:
+    """The target release's rows of ``account_history``, without reading the
+    others' sheets: the range of the release's landing ids, two numbers from
+    the manifest, is pushed down to the sheet scan. The table-wide
+    discretionary test still covers every release."""
+    landings = current_landings(tables.load_batches).where(
+        (F.col("base_year") == refresh.target_year) & (F.col("budget_type") == refresh.budget_type)
+    )
+    first, last = landings.agg(F.min("batch_id"), F.max("batch_id")).first()
+    sheets = tables.account_sheets.where(F.col("batch_id").between(first, last))
+    wide = wide_rows_of_type(tables.with_landings(sheets, tables.load_batches), refresh.budget_type)
+    local = local_history(wide.where(F.col("base_year") == refresh.target_year), tables.budget_subfunctions)
+    gate = any_discretionary(wide_rows_of_type(tables, refresh.budget_type))
+    return finish_history(local, gate, target_indices(tables, refresh), refresh)
 
 
 def current_accounts(history: DataFrame, refresh: Refresh = Refresh()) -> DataFrame:
@@ -199,4 +213,4 @@ def account_histories(
     for t in budget_types:
         of_type = F.col("budget_type") == F.lit(t)
         gate = F.when(of_type, any_discretionary(wide.where(of_type))).otherwise(gate)
-    return finish_history(local, gate, target_indices(tables, refresh), refresh, bound=tables.price_sheets)
+    return finish_history(local, gate, target_indices(tables, refresh), refresh)

@@ -2,6 +2,8 @@
 and reads only the columns it needs."""
 
 from fiscalflow import jobs
+from fiscalflow.plans.history import account_history, current_accounts, release_history
+from fiscalflow.sources.tables import load_budget_tables
 
 
 def _plan(df) -> str:
@@ -34,3 +36,11 @@ def test_history_scan_reads_only_batch_and_cells(spark, small):
     for line in scans:
         schema = line[line.index("ReadSchema: "):]
         assert "sheet_row" not in schema and "cells" in schema
+
+
+def test_target_release_reads_its_own_landings(spark, small):
+    t = load_budget_tables(spark, small)
+    plan = release_history(t)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(batch_id" in plan and "LessThanOrEqual(batch_id" in plan
+    found, want = release_history(t), current_accounts(account_history(t))
+    assert found.count() == want.count() > 0 and found.exceptAll(want).isEmpty()
