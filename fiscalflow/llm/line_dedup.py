@@ -1,18 +1,23 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their character shingles. A MinHash signature per line,
-cut into bands, finds the lines that may be alike; their texts are then
-compared exactly. Similar lines form components, and each keeps one line.
+cut into bands, finds the lines that may be alike; all lines that share a band
+are then compared by their texts. Similar lines form components, and each keeps
+one line.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import chain, groupby
+from math import ceil
+from operator import itemgetter
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest
 
 from fiscalflow.llm.components import components
@@ -23,6 +28,8 @@ BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
 #: Characters hashed at a time; bounds a task's memory whatever the texts' length.
 AT_ONCE = 1_000_000
+#: Lines, and bytes of text, in each part of a crowded bucket.
+BUCKET, BUCKET_BYTES = 1024, 400_000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -54,8 +61,8 @@ def line_bands(lines: list[str]) -> np.ndarray:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line, bands`` of every line with a word in it, where
-    ``line`` is a hash of its text."""
+    """``doc_id, line_no, line, size, bands`` of every line with a word in it,
+    where ``line`` is a hash of its text and ``size`` its bytes."""
 
     def make():
         def apply(batch):
@@ -76,12 +83,13 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
             return {
                 "doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "line_no": numbers,
                 "line": np.array([xxh3_64_intdigest(x) for x in lines], np.uint64).view(np.int64),
+                "size": [len(x) for x in lines],
                 "bands": pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat)),
             }
 
         return apply
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, line_no int, line long, bands array<long>")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, line_no int, line long, size long, bands array<long>")
 
 
 def shingles(line: str) -> set[str]:
@@ -89,41 +97,85 @@ def shingles(line: str) -> set[str]:
     return {padded[i : i + SHINGLE] for i in range(len(line))}
 
 
-@F.pandas_udf(BooleanType())
-def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two lines share enough of their character shingles."""
-    found = []
-    for a, b in zip(left, right):
-        a, b = shingles(a), shingles(b)
-        found.append(len(a & b) >= SIMILARITY * len(a | b))
-    return pd.Series(found, dtype=bool)
+def alike_links(lines: list[str], parts: list[int]) -> list[tuple[int, int]]:
+    """Links ``(i, j)`` that connect the lines just as all pairs that are alike
+    would, but with fewer links than lines. If the lines are of two parts, only
+    lines of different parts are compared.
+
+    Lines that are alike share one of their rarest shingles: of ``n`` ranked by
+    rarity, at most a fifth can be missing from the other line. Only lines that
+    meet there are compared in full."""
+    sets = [shingles(line) for line in lines]
+    counts = Counter(chain.from_iterable(sets)) if len(lines) > 2 else {}
+    rank = {x: i for i, x in enumerate(sorted(counts, key=counts.__getitem__))}
+    apart = len(set(parts)) > 1
+    holders: dict[int, list[int]] = defaultdict(list)
+    root, group = list(range(len(lines))), {i: [i] for i in range(len(lines))}
+    links = []
+    for i, mine in enumerate(sets):
+        rarest = sorted(map(rank.__getitem__, mine))[: len(mine) - ceil(SIMILARITY * len(mine)) + 1] if rank else [0]
+        for j in {j for x in rarest for j in holders[x]}:
+            if root[i] == root[j] or apart and parts[i] == parts[j]:
+                continue
+            shared = len(mine & sets[j])
+            if shared >= SIMILARITY * (len(mine) + len(sets[j]) - shared):
+                links.append((i, j))
+                kept, gone = sorted((root[i], root[j]), key=lambda r: -len(group[r]))
+                for member in group[gone]:
+                    root[member] = kept
+                group[kept] += group.pop(gone)
+        for x in rarest:
+            holders[x].append(i)
+    return links
+
+
+def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` between the lines of each bucket. Rows are ``bucket, i, j,
+    own, line, line_text``, those of a bucket's parts ``i`` and ``j`` in a row."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    a, b = [], []
+    for _, members in groupby(rows, itemgetter(0, 1, 2)):
+        *_, parts, ids, texts = zip(*members)
+        for i, j in alike_links(texts, parts):
+            a.append(ids[i])
+            b.append(ids[j])
+        if len(a) >= 10_000:
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            a, b = [], []
+    if a:
+        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between hashes of different lines that are alike. In each
-    band's bucket every line is compared with one of them, which another hash
-    picks anew for every band, so the work grows with the lines and not with
-    the square of a bucket."""
+    """Links ``a, b`` between hashes of different lines that connect all lines
+    that are alike and share a band's bucket. Buckets of several bands that hold
+    the same lines count once. A crowded bucket is dealt into parts, and every
+    two parts meet in a group of their own."""
     distinct = stored(
-        lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("bands").alias("bands")), "lines"
-    )
-    keyed = distinct.select("line", F.posexplode("bands").alias("band", "key"))
-    order = F.xxhash64("line", "band")
-    heads = keyed.groupBy("band", "key").agg(F.min_by("line", order).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stored(
-        keyed.join(heads, ["band", "key"]).where("line <> head")
-        .select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct(),
+        lines.groupBy("line").agg(
+            F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("size").alias("size"), F.first("bands").alias("bands")
+        ),
         "lines",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line").select("line", "place.*")
+    keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "key"))
+    buckets = keyed.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("bucket")
+    ).where("n > 1")
+    buckets = buckets.groupBy("bucket", "n", "size").agg(F.min(F.struct("band", "key")).alias("at")).select(
+        "bucket", "at.*", F.ceil(F.greatest(F.col("n") / BUCKET, F.col("size") / BUCKET_BYTES)).alias("parts")
+    )
+    met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "parts", "line"), "lines")
+    wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select(
         F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w")
     ).select(F.col("w.line").alias("line"), F.expr("lines[w.line_no]").alias("line_text"))
     texts = stored(texts.dropDuplicates(["line"]), "lines")
-    left = texts.select(F.col("line").alias("a"), F.col("line_text").alias("text_a"))
-    right = texts.select(F.col("line").alias("b"), F.col("line_text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b")
+    own = F.pmod(F.xxhash64("line"), F.col("parts"))
+    dealt = met.join(texts, "line").select("bucket", "line", "line_text", own.alias("own"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+    group = ["bucket", "i", "j"]
+    dealt = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "line", "line_text")
+    return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(linked_lines, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

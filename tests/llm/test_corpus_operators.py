@@ -103,6 +103,41 @@ def test_lines_alike_keep_the_first(spark):
     assert sum(got[100 + i] == "" for i in range(60)) >= 58
 
 
+def test_near_copies_among_lines_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BUCKET", 40, raising=False)
+    rnd = random.Random(8)
+    frame = words(rnd, 60)[:200]
+    lines = [frame[:100] + words(rnd, 12)[:26] + frame[100:] for _ in range(400)]
+    near = []
+    for line in lines:
+        near.append(list(line))
+        for part in (10, 50, 140):
+            near[-1][part + rnd.randrange(30)] = rnd.choice("0123456789")
+    df = spark.createDataFrame(list(enumerate(lines + ["".join(x) for x in near])), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(df).collect()}
+    assert all(got[i] == lines[i] for i in range(400))
+    assert sum(got[400 + i] == "" for i in range(400)) >= 390
+
+
+def test_alike_links_connect_what_all_pairs_connect():
+    rnd = random.Random(9)
+    for n in (2, 3, 60):
+        lines = [words(rnd, 12) for _ in range(n)]
+        for i in range(1, n):
+            if rnd.random() < 0.7:
+                near = list(lines[rnd.randrange(i)])
+                for _ in range(rnd.randint(1, 2)):
+                    near[rnd.randrange(len(near))] = "#"
+                lines[i] = "".join(near)
+        sets = [line_dedup.shingles(x) for x in lines]
+        for parts in ([0] * n, [i % 2 for i in range(n)]):
+            pairs = [
+                (i, j) for i in range(n) for j in range(i)
+                if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and (parts[i] != parts[j] or not any(parts))
+            ]
+            assert roots(n, line_dedup.alike_links(lines, parts)) == roots(n, pairs)
+
+
 @pytest.mark.parametrize("n", [3, 300])
 def test_top_matches_are_exact(spark, n):
     rng = np.random.default_rng(n)
