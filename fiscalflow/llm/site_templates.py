@@ -29,7 +29,7 @@ INLINE = {
 PROSE = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "figcaption", "td", "th", "dt", "dd"}
 MAIN = {"article", "main"}
 HIDDEN = VERBATIM | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "object", "canvas", "dialog", "menu"}
-#: Words in the class, id or role of elements that are not main text.
+#: Whole names in the class, id or role of elements that are not main text.
 HIDDEN_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie",
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
@@ -40,10 +40,10 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "main", "first", "parts")
+    __slots__ = ("tag", "sealed", "hidden", "main", "first", "parts")
 
-    def __init__(self, tag: str, hidden: bool, main: bool, first: int, parts: list):
-        self.tag, self.hidden, self.main, self.first, self.parts = tag, hidden, main, first, parts
+    def __init__(self, tag: str, sealed: bool, hidden: bool, main: bool, first: int, parts: list):
+        self.tag, self.sealed, self.hidden, self.main, self.first, self.parts = tag, sealed, hidden, main, first, parts
 
 
 def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
@@ -52,7 +52,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     blocks: list[tuple[bool, str]] = []
     line: list[str] = []
     hashes: set[int] = set()
-    open_ = [Element("", False, False, 0, [])]
+    open_ = [Element("", False, False, False, 0, [])]
 
     def end_block() -> None:
         if line:
@@ -103,10 +103,14 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
             if tag == "br" and not open_[-1].hidden:
                 line.append(" ")
             continue
-        names = {w for m in NAMED.finditer(found[3]) for w in re.split(r"[^a-z]+", m[1].lower())} if found[3] else ()
+        names = {w for m in NAMED.finditer(found[3]) for w in m[1].strip("\"'").lower().split()} if found[3] else ()
         above = open_[-1]
-        hidden = above.hidden or tag in HIDDEN or tag == "header" and not above.main or (tag not in ("body", "html") and not HIDDEN_NAMES.isdisjoint(names))
-        open_.append(Element(tag, hidden, above.main or tag in MAIN, len(blocks), []))
+        sealed = above.sealed or tag in HIDDEN or tag == "header" and not above.main
+        # Names hide neither the main text nor, for its sake, what it is in. An article within an article is a comment or the like.
+        named = above.hidden or tag not in ("body", "html") and not HIDDEN_NAMES.isdisjoint(names)
+        if named and tag in MAIN and all(e.tag != "article" for e in open_):
+            named = False
+        open_.append(Element(tag, sealed, sealed or named, above.main or tag in MAIN, len(blocks), []))
         if tag in VERBATIM:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
             open_[-1].parts.append(html[at : end.start() if end else len(html)])

@@ -119,3 +119,15 @@ def test_article_markup():
         "<ul><li>1<li>2</ul><script>x</script></article><aside>no</aside></body>"
     )
     assert site_templates.read_page(html)[0] == "T\na b c\nd\n1\n2"
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div class="has-sidebar widget"', 'article class="post comments-open"', "main id=comments"])
+def test_names_do_not_hide_the_main_text(wrapper):
+    tag = wrapper.split()[0]
+    page = f'<body><{wrapper}><article><p>Text</p><div class="box sidebar">no</div></article></{tag}></body>'
+    assert site_templates.read_page(page.replace("article>", "main>") if tag == "article" else page)[0] == "Text"
+
+
+def test_articles_within_an_article_can_be_comments():
+    html = '<article><p>Text</p><div id="comments"><article><p>no</p></article></div></article>'
+    assert site_templates.read_page(html)[0] == "Text"
