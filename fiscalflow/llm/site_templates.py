@@ -128,24 +128,28 @@ def host_of(url):
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
-    """``host, template``: the hashes of the elements found on at least
-    ``min_pages`` pages and ``min_share`` of all pages of the host. The share
-    bounds the list: it is no longer than the elements of a page, on average,
-    over ``min_share``."""
+def page_key(pages: DataFrame):
+    """One key for all pages of a host with the same markup."""
+    return F.xxhash64(host_of(pages["url"]), pages["html"])
+
+
+def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """``page, template``: for every page, by its key, the hashes of its
+    elements that are found on at least ``min_pages`` pages of its host."""
 
     def make():
-        return lambda batch: {"host": batch["host"], "marks": [[m - (1 << 64) if m >> 63 else m for m in read_page(h.decode("utf-8", "replace"))[1]] for h in utf8(batch["html"])]}
+        return lambda batch: {
+            "host": batch["host"], "page": batch["page"],
+            "marks": [[m - (1 << 64) if m >> 63 else m for m in read_page(h.decode("utf-8", "replace"))[1]] for h in utf8(batch["html"])],
+        }
 
-    marks = map_rows(pages.select(host_of(F.col("url")).alias("host"), "html"), make, "host string, marks array<long>")
-    # Every page counts once under its host, as element null, and once under each element.
-    counts = marks.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "marks")).alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
-    counts = counts.where((F.col("n") >= min_pages) | F.col("mark").isNull())
-    counts = stored(counts, "templates")
-    sizes = counts.where("mark IS NULL").select("host", F.col("n").alias("pages"))
-    return counts.where("mark IS NOT NULL").join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(
-        F.collect_list("mark").alias("template")
-    )
+    keyed = pages.select(host_of(F.col("url")).alias("host"), page_key(pages).alias("page"), "html")
+    marks = map_rows(keyed, make, "host string, page long, marks array<long>")
+    # Pages with the same markup are counted together.
+    marks = stored(marks.groupBy("host", "page").agg(F.count("*").alias("n"), F.first("marks").alias("marks")), "templates")
+    marks = marks.select("host", "page", "n", F.explode("marks").alias("mark"))
+    common = marks.groupBy("host", "mark").agg(F.sum("n").alias("pages")).where(F.col("pages") >= min_pages)
+    return marks.join(common, ["host", "mark"]).groupBy("page").agg(F.collect_list("mark").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -159,8 +163,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty page gives an empty text. Pages without a host share one. Repeated
     rows stay; other columns are ignored.
     """
-    templates = stored(site_templates(pages), "templates").withColumnRenamed("host", "template_host")
-    joined = pages.select("page_id", "url", "html").join(templates, host_of(F.col("url")) == F.col("template_host"), "left")
+    templates = stored(site_templates(pages), "templates")
+    joined = pages.select("page_id", "url", "html", page_key(pages).alias("page")).join(templates, "page", "left")
 
     def make():
         def apply(batch):
@@ -173,4 +177,4 @@ def main_text(pages: DataFrame) -> DataFrame:
         return apply
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return map_rows(joined.drop("template_host"), make, f"page_id {kind}, url string, text string, n_chars long")
+    return map_rows(joined.drop("page"), make, f"page_id {kind}, url string, text string, n_chars long")

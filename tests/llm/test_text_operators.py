@@ -121,6 +121,13 @@ def test_article_markup():
     assert site_templates.read_page(html)[0] == "T\na b c\nd\n1\n2"
 
 
+def test_notice_on_few_of_many_pages(spark):
+    notice = "<div><p>Closed on Monday</p></div>"
+    rows = [(i, f"http://site.example/{i}", f"<body>{notice if i < 6 else ''}<div><p>Text {i}</p></div></body>") for i in range(300)]
+    got = {r["page_id"]: r["text"] for r in site_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(300)}
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div class="has-sidebar widget"', 'article class="post comments-open"', "main id=comments"])
 def test_names_do_not_hide_the_main_text(wrapper):
     tag = wrapper.split()[0]
