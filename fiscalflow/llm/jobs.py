@@ -5,12 +5,13 @@ folder in ``TOKENIZER_DIR`` unless another is given."""
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm import byte_bpe, line_dedup, packing, quality_rules, repeated_text, simhash, site_templates
-from fiscalflow.llm import threshold_search, token_counts, toxic_passages
+from fiscalflow.llm import byte_bpe, line_dedup, manifest, packing, phrases, quality_rules, repeated_text, shingle_join, simhash
+from fiscalflow.llm import site_templates, threshold_search, token_counts, toxic_passages
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,3 +80,29 @@ def documents_without_repeated_text(spark: SparkSession, folder: str) -> DataFra
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read(spark, folder, "documents"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document in the manifest of the table, and
+    whether the proof holds for a copy of the table in which a fifth of the
+    documents have lost their capital letters: those that the change leaves as
+    they were are verified, the others are found out."""
+    docs = read(spark, folder, "documents")
+    row = lambda text: manifest.leaf_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = docs.select("doc_id", "source", row(F.col("text")).alias("leaf"), F.when(changed, row(lower)).otherwise(row(F.col("text"))).alias("claimed"))
+    proof = F.sha2(F.translate(F.array_join("proof", ""), manifest.GAP, ""), 256).alias("proof_sha256")
+    return manifest.proved_rows(leaves).select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
