@@ -44,18 +44,18 @@ def with_layout(rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     return rows.join(layouts, "source_file")
 
 
-def wide_from_rows(rows: DataFrame, sheet_headers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def wide_from_rows(rows: DataFrame, sheet_headers: DataFrame, keep: tuple[str, ...] = (), more: tuple[str, ...] = ()) -> DataFrame:
     """Tagged sheet rows (source_file, base_year, budget_type, cells, ...)
-    with the twelve descriptors picked from their own layout (raw text, null
-    where the file lacks the column), plus ``cells``, ``years`` (the file's
-    (fy, pos) pairs) and ``columns``."""
+    with the twelve descriptors and those named in ``more`` picked from their own
+    layout (raw text, null where the file lacks the column), plus ``cells``,
+    ``years`` (the file's (fy, pos) pairs) and ``columns``."""
     placed = with_layout(rows, sheet_headers)
     return placed.select(
         *keep,
         "source_file",
         "base_year",
         "budget_type",
-        *[descriptor(name).alias(name) for name in DESCRIPTORS],
+        *[descriptor(name).alias(name) for name in (*DESCRIPTORS, *more)],
         "cells",
         "years",
         "columns",

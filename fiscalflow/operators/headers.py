@@ -73,6 +73,13 @@ def file_layouts(sheet_headers: DataFrame) -> DataFrame:
     )
 
 
+def other_descriptors(sheet_headers: DataFrame) -> DataFrame:
+    """(clean_name) of the columns that are neither known descriptors nor amounts
+    of a year or the transition quarter, each once."""
+    named = clean_header_names(sheet_headers).where(parse_year_header("header").isNull())
+    return named.where(~F.col("clean_name").isin("tq", "", *DESCRIPTORS)).select("clean_name").distinct()
+
+
 def header_drift_by_release(sheet_headers: DataFrame) -> DataFrame:
     """How each file's layout differs: year span and count, whether it
     carries the transition quarter, and its other columns in order."""

@@ -123,18 +123,20 @@ def local_history(wide: DataFrame, budget_subfunctions: DataFrame, keep: tuple[s
 def target_indices(tables: BudgetTables, refresh: Refresh) -> DataFrame:
     """(fy, index columns) of the target release's price table: the index
     on its own base and rebased to the target year."""
-    gdp = real_gdp(
-        deflator_history(tables.price_sheets, tables.index_base_map),
-        refresh.target_year,
-        refresh.index_base_year,
-    )
+    return release_indices(deflator_history(tables.price_sheets, tables.index_base_map), refresh)
+
+
+def release_indices(deflators: DataFrame, refresh: Refresh) -> DataFrame:
+    """The target release's indices from the price history of all releases."""
+    gdp = real_gdp(deflators, refresh.target_year, refresh.index_base_year)
     idx = [c for c in refresh.index_columns() if c.startswith("deflator_index")]
     return gdp.select("fy", *idx)
 
 
-def finish_history(local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh) -> DataFrame:
+def finish_history(local: DataFrame, gate: Column, indices: DataFrame, refresh: Refresh, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the original BCA label under ``gate`` and the constant-dollar
-    columns, with the indices joined by fiscal year."""
+    columns, with the indices joined by fiscal year. ``keep`` columns of
+    ``local`` follow."""
     labelled = local.withColumn(
         "bca_original_category",
         F.when(F.coalesce(gate, F.lit(False)) & F.col(SECURITY_RULE), C.BCA_SECURITY).otherwise(C.BCA_NON_SECURITY),
@@ -145,7 +147,7 @@ def finish_history(local: DataFrame, gate: Column, indices: DataFrame, refresh:
     )
     for y in years:
         joined = joined.withColumn(deflated_column(y), F.try_divide(F.col("amount"), F.col(index_column(y))))
-    return joined.select(*history_columns(refresh))
+    return joined.select(*history_columns(refresh), *keep)
 
 
 def account_history(

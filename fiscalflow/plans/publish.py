@@ -19,7 +19,7 @@ from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS
 from fiscalflow.operators.prices import check_anchor, current_deflators, deflator_history, historical_deflators, real_gdp
 from fiscalflow.plans.history import Refresh, account_history, current_accounts, defense_compilation, is_defense_projection
 from fiscalflow.session import ensure_checkpoint_dir
-from fiscalflow.sources.snapshot import write_snapshot
+from fiscalflow.sources.snapshot import write_counted, write_snapshot
 from fiscalflow.sources.tables import BudgetTables
 
 PUBLISH_SCHEMA = "dataset string, rows bigint, path string"
@@ -65,10 +65,8 @@ def publish_release(
     ]
     written = []
     for name, df in outputs:
-        path = write_snapshot(df, folder, name, now)
-        # Counted on the (checkpointed or small) content, not by re-reading
-        # the CSV, where a cell with a line break would split a record.
-        written.append((name, df.count(), path))
+        path, rows = write_counted(df, folder, name, now)
+        written.append((name, rows, path))
     return spark.createDataFrame(written, PUBLISH_SCHEMA)
 
 

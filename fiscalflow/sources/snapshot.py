@@ -3,8 +3,10 @@
 A snapshot is written as a folder of CSV part files named
 ``{name}_Updated.{YYYY-MM-DD}.{HHMM}.csv`` (one part per task, so no single
 task or the driver ever holds the whole table). It is first written under a
-hidden staging name and renamed when complete: a stopped run never leaves a
-partial snapshot under the final name, and readers skip hidden folders.
+hidden name and renamed when complete: a stopped run never leaves a partial
+snapshot under the final name, and readers skip hidden folders. A snapshot of the
+same minute that is there already gives way to the new one. It is not deleted but
+hidden, as are the remains of a run whose process was killed.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def snapshot_name(name: str, now: _dt.datetime | None = None) -> str:
@@ -29,27 +32,39 @@ def _fs(spark, path: str):
 
 def write_snapshot(df: DataFrame, folder: str, name: str, now: _dt.datetime | None = None) -> str:
     """Write ``df`` with a header row, nulls as NA and quotes doubled, and
-    return the final path. Spaces at the ends of a text are kept. A snapshot
-    that is there already, from a run of the same minute that was stopped and
-    repeated, is complete and stays as it is."""
+    return the final path, which then holds the rows of ``df`` whatever was there
+    before. Spaces at the ends of a text are kept. If writing fails, nothing new
+    stays in ``folder``."""
     spark = df.sparkSession
     final = f"{folder.rstrip('/')}/{snapshot_name(name, now)}"
-    staging = f"{folder.rstrip('/')}/_{uuid.uuid4().hex}.inprogress"
+    run = uuid.uuid4().hex
     fs, final_path = _fs(spark, final)
-    if fs.exists(final_path):
-        return final
-    (
-        df.write.option("header", True)
-        .option("nullValue", "NA")
-        .option("emptyValue", "")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .mode("errorifexists")
-        .csv(staging)
-    )
-    _, staging_path = _fs(spark, staging)
-    if not fs.rename(staging_path, final_path):
-        raise OSError(f"could not move {staging} to {final}")
+    _, staging = _fs(spark, f"{folder.rstrip('/')}/_{run}.inprogress")
+    try:
+        (
+            df.write.option("header", True)
+            .option("nullValue", "NA")
+            .option("emptyValue", "")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .mode("errorifexists")
+            .csv(staging.toString())
+        )
+        if fs.exists(final_path):
+            _, replaced = _fs(spark, f"{folder.rstrip('/')}/_{run}.replaced")
+            fs.rename(final_path, replaced)
+        if not fs.rename(staging, final_path):
+            raise OSError(f"could not move the snapshot to {final}")
+    except BaseException:
+        fs.delete(staging, True)
+        raise
     return final
+
+
+def write_counted(df: DataFrame, folder: str, name: str, now: _dt.datetime | None = None) -> tuple[str, int]:
+    """Write a snapshot and return its path and how many rows were written."""
+    written = Observation()
+    path = write_snapshot(df.observe(written, F.count(F.lit(1)).alias("rows")), folder, name, now)
+    return path, written.get["rows"]

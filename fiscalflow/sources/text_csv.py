@@ -2,19 +2,28 @@
 
 A single multi-file CSV scan applies one header to every file by position,
 which files amounts under the wrong years when releases differ in layout.
-Files are therefore grouped by their own header row and each group is one
-scan; the groups are unioned by column name. Only the header rows pass
-through the driver.
+The header rows of all files are therefore read first, in one job that takes no
+more than the first record of each. ``read_text_csv`` then scans the files of
+each header together and unions them by column name; ``read_csv_cells`` scans all
+files at once and leaves the cells in their places, with the headers beside them.
 """
 
 from __future__ import annotations
 
+import csv
 import re
-from collections import OrderedDict
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fiscalflow.session import work_folder
+
+WHITE_SPACE = " \t\n\v\f\r"
+
 
 def clean_column_name(header: str) -> str:
     """Lower snake case: runs of characters other than ASCII letters and
@@ -59,20 +68,62 @@ def numbered_names(headers: list[str]) -> list[str]:
     return out
 
 
-def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The header row of one CSV file as written (Spark reads only its
-    first record); an empty header cell becomes ''."""
-    raw = (
-        spark.read.option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .csv(path)
-        .first()
+def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first record of the lines of one file, cells trimmed."""
+    at = []
+
+    def lines():
+        for batch in batches:
+            at.append(batch)
+            for line in batch["value"].to_pylist():
+                yield line + "\n"
+
+    record = next((r for r in csv.reader(lines()) if r), None)
+    if record is not None:
+        yield pa.RecordBatch.from_arrays(
+            [at[0]["path"][:1], at[0]["start"][:1], pa.array([[h.strip(WHITE_SPACE) for h in record]])], names=["path", "start", "header"]
+        )
+
+
+def file_headers(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
+    """(path, header array<string>) of every CSV file that has any record, read
+    in one job. Each file gets a task that stops after its first record."""
+    apart = spark.newSession()
+    # Files are packed into one task until their sizes and these costs reach the limit.
+    apart.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    apart.conf.set("spark.sql.files.openCostInBytes", "128m")
+    files = apart.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(paths)
+    lines = files.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    found = work_folder(spark, "headers")
+    lines.mapInArrow(first_records, "path string, start long, header array<string>").where("start = 0").drop("start").write.parquet(found)
+    return spark.read.schema("path string, header array<string>").parquet(found)
+
+
+def read_csv_cells(spark: SparkSession, path: str, pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """The rows (source_file, cells array<string>) and headers (source_file,
+    col_no, header) of all CSV files in a folder. One scan reads them all: a cell
+    keeps its place, and the header of its own file says what it is. Cells are
+    trimmed; empty cells and 'NA' are null. Cells past the longest header are
+    left out."""
+    headers = file_headers(spark, path, pattern)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    files = _csv_reader(spark).option("pathGlobFilter", pattern).option("recursiveFileLookup", True).schema(schema).option("enforceSchema", True).csv(path)
+    rows = files.select(
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("source_file"), F.transform(F.array(*schema.names), text_cell).alias("cells")
     )
-    return tuple("" if v is None else v for v in raw) if raw is not None else ()
+    named = headers.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), F.posexplode("header").alias("pos", "header"))
+    return rows, named.select("source_file", (F.col("pos") + 1).alias("col_no"), F.nullif("header", F.lit("")).alias("header"))
+
+
+def trimmed(cell: F.Column) -> F.Column:
+    """A cell without white space around it; null if nothing is left."""
+    return F.nullif(F.regexp_replace(cell, r"^\s+|\s+$", ""), F.lit(""))
+
+
+def text_cell(cell: F.Column) -> F.Column:
+    """A CSV cell trimmed; empty and 'NA' are null."""
+    return F.nullif(trimmed(cell), F.lit("NA"))
 
 
 def read_text_csv(
@@ -85,14 +136,11 @@ def read_text_csv(
     null. Files with different headers are scanned separately and unioned
     by name, so a column missing from some files is null there. With
     ``file_column`` each row carries the name of its file."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    # Each header read is a tiny job; they are submitted concurrently.
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        headers = list(pool.map(lambda p: file_header(spark, p), paths))
-    groups: OrderedDict[tuple[str, ...], list[str]] = OrderedDict()
-    for p, h in zip(paths, headers):
-        groups.setdefault(h, []).append(p)
+    if not paths:
+        raise ValueError("no CSV files given")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in sorted(file_headers(spark, paths).collect()):
+        groups.setdefault(tuple(header), []).append(unquote(path))
     # Expressions are passed as SQL text, one call per layout, which keeps
     # plan building cheap for wide files with many layouts.
     selections = []
@@ -107,7 +155,7 @@ def read_text_csv(
             exprs[file_column] = "element_at(split(_metadata.file_path, '/'), -1)"
         selections.append((df, exprs))
     if not selections:
-        raise ValueError("no CSV files given")
+        raise ValueError("none of the CSV files has a record")
     # Every layout is aligned to the union of all column names (first-seen
     # order) and the layouts are unioned by position in a balanced tree.
     all_names: list[str] = []

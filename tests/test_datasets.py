@@ -11,7 +11,7 @@ from fiscalflow import jobs
 from fiscalflow.operators.headers import clean_header_names, file_layouts
 from fiscalflow.operators.prices import check_anchor
 from fiscalflow.session import work_folder
-from fiscalflow.sources.snapshot import write_snapshot
+from fiscalflow.sources.snapshot import write_counted, write_snapshot
 
 NOON = dt.datetime(2022, 3, 1, 12, 0)
 
@@ -28,12 +28,28 @@ def test_snapshot_keeps_text_as_it_is(spark):
     assert {int(r["n"]): r["t"] for r in back.collect()} == dict(enumerate(texts))
 
 
-def test_repeated_snapshot_keeps_the_finished_one(spark):
+def visible(folder: str) -> list[str]:
+    return [f for f in os.listdir(local(folder)) if not f.startswith((".", "_"))]
+
+
+def test_repeated_snapshot_holds_the_new_rows(spark):
     folder = work_folder(spark, "test-again")
     first = write_snapshot(spark.range(3), folder, "numbers", NOON)
-    assert write_snapshot(spark.range(5), folder, "numbers", NOON) == first
+    assert write_counted(spark.range(5), folder, "numbers", NOON) == (first, 5)
+    assert spark.read.option("header", True).csv(first).count() == 5
+    assert visible(folder) == [os.path.basename(first)]
+
+
+def test_stopped_snapshot_leaves_nothing(spark):
+    folder = work_folder(spark, "test-stopped")
+    first = write_snapshot(spark.range(3), folder, "numbers", NOON)
+    with pytest.raises(Exception, match="stopped"):
+        write_snapshot(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("int").alias("id")), folder, "numbers", NOON)
+    assert os.listdir(local(folder)) == [os.path.basename(first)]
     assert spark.read.option("header", True).csv(first).count() == 3
-    assert [f for f in os.listdir(local(folder)) if not f.startswith((".", "_"))] == [os.path.basename(first)]
+    write_snapshot(spark.range(7), folder, "numbers", NOON)
+    assert spark.read.option("header", True).csv(first).count() == 7
+    assert not [f for f in os.listdir(local(folder)) if f.endswith(".inprogress")]
 
 
 def test_names_taken_by_other_headers(spark):

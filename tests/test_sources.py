@@ -5,8 +5,9 @@ import os
 import zipfile
 
 from fiscalflow.session import work_folder
+from fiscalflow.sources.delivery import write_sheets
 from fiscalflow.sources.snapshot import snapshot_name, write_snapshot
-from fiscalflow.sources.text_csv import read_text_csv
+from fiscalflow.sources.text_csv import file_headers, read_csv_cells, read_text_csv
 from fiscalflow.sources.workbooks import decode_first_sheet, read_workbooks, write_xlsx
 
 
@@ -120,3 +121,39 @@ def test_blank_header_is_named_by_position(spark):
         f.write("Code,,Name\r\n1,2,x\r\n")
     row = read_text_csv(spark, [f"{folder}/blank.csv"], clean_names=True, file_column=None).collect()[0].asDict()
     assert row == {"code": "1", "column_2": "2", "name": "x"}
+
+
+def test_headers_are_read_in_one_job(spark):
+    folder = _local(work_folder(spark, "many-csv"))
+    os.makedirs(f"{folder}/later")
+    # Made-up files: blank lines ahead of a header, a line break inside one, and an empty file.
+    texts = {f"f{i}.csv": f"a,b{i % 3}\r\n1,2\r\n" for i in range(20)}
+    texts |= {"later/late.csv": '\r\n" a ","x\ny"\r\n3,4,5\r\n', "empty.csv": ""}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(text)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("headers", "headers")
+    found = file_headers(spark, folder, "*.csv")
+    assert len(tracker.getJobIdsForGroup("headers")) <= 2
+    headers = {r["path"].rsplit("/", 1)[1]: r["header"] for r in found.collect()}
+    assert len(headers) == 21 and headers["f4.csv"] == ["a", "b1"] and headers["late.csv"] == ["a", "x\ny"]
+    rows, named = read_csv_cells(spark, folder)
+    cells = {r["source_file"]: r["cells"] for r in rows.collect()}
+    assert len(cells) == 21 and cells["f4.csv"] == ["1", "2"] and cells["late.csv"] == ["3", "4"]
+    assert named.where("source_file = 'late.csv' AND header = 'a'").first()["col_no"] == 1
+
+
+def test_sheets_are_delivered_in_complete_parts(spark):
+    folder = work_folder(spark, "delivered")
+    rows = [(name, ["n", "text"], i, [str(i), 'a "b", c' if i % 2 else None]) for name in ("x.csv", "y.xls") for i in range(1, 26)]
+    sheets = spark.createDataFrame(rows, "file_name string, header array<string>, sheet_row long, cells array<string>")
+    for _ in range(2):  # as if all tasks were repeated
+        files = {r["file_name"]: r["file_rows"] for r in write_sheets(sheets, folder, rows_per_file=10).collect()}
+    assert files == {f"{stem}{part}.{kind}": n for stem, kind in (("x", "csv"), ("y", "xlsx")) for part, n in (("", 10), (".part1", 10), (".part2", 5))}
+    assert sorted(os.listdir(_local(folder))) == sorted(files)
+    cells, _ = read_csv_cells(spark, folder)
+    want = sorted((str(i), 'a "b", c' if i % 2 else None) for i in range(1, 26))
+    assert sorted(tuple(r["cells"]) for r in cells.collect()) == want
+    books = read_workbooks(spark, folder).where("sheet_row > 1").collect()
+    assert sorted((r["cells"] + [None])[0:2] if len(r["cells"]) == 1 else r["cells"] for r in books) == [list(w) for w in want]
