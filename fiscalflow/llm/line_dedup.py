@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import chain, combinations, groupby
 from math import ceil
-from operator import itemgetter
+from operator import eq, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from fiscalflow.llm.components import components
 from fiscalflow.llm.frames import map_rows, stored, unused, utf8
+from fiscalflow.operators.joins import spread_join
 
 SHINGLE = 8
 BANDS, ROWS = 10, 4
@@ -97,14 +98,19 @@ def shingles(line: str) -> set[str]:
     return {padded[i : i + SHINGLE] for i in range(len(line))}
 
 
-def alike_links(lines: list[str], parts: list[int]) -> list[tuple[int, int]]:
+def alike_links(lines: list[str], parts: list[int], earlier: list[list[int]] | None = None) -> list[tuple[int, int]]:
     """Links ``(i, j)`` that connect the lines just as all pairs that are alike
     would, but with fewer links than lines. If the lines are of two parts, only
-    lines of different parts are compared.
+    lines of different parts are compared. ``earlier`` has the keys of each line
+    in the bands before this one; lines that agree in one have met there and are
+    not compared again.
 
     Lines that are alike share one of their rarest shingles: of ``n`` ranked by
     rarity, at most a fifth can be missing from the other line. Only lines that
     meet there are compared in full."""
+    keys = earlier or [[]] * len(lines)
+    if len(lines) < 9 and all(any(map(eq, a, b)) for a, b in combinations(keys, 2)):
+        return []
     sets = [shingles(line) for line in lines]
     counts = Counter(chain.from_iterable(sets)) if len(lines) > 2 else {}
     rank = {x: i for i, x in enumerate(sorted(counts, key=counts.__getitem__))}
@@ -115,7 +121,7 @@ def alike_links(lines: list[str], parts: list[int]) -> list[tuple[int, int]]:
     for i, mine in enumerate(sets):
         rarest = sorted(map(rank.__getitem__, mine))[: len(mine) - ceil(SIMILARITY * len(mine)) + 1] if rank else [0]
         for j in {j for x in rarest for j in holders[x]}:
-            if root[i] == root[j] or apart and parts[i] == parts[j]:
+            if root[i] == root[j] or apart and parts[i] == parts[j] or any(map(eq, keys[i], keys[j])):
                 continue
             shared = len(mine & sets[j])
             if shared >= SIMILARITY * (len(mine) + len(sets[j]) - shared):
@@ -131,12 +137,12 @@ def alike_links(lines: list[str], parts: list[int]) -> list[tuple[int, int]]:
 
 def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links ``a, b`` between the lines of each bucket. Rows are ``bucket, i, j,
-    own, line, line_text``, those of a bucket's parts ``i`` and ``j`` in a row."""
+    own, line, line_text, earlier``, those of a bucket's parts ``i`` and ``j`` in a row."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     a, b = [], []
     for _, members in groupby(rows, itemgetter(0, 1, 2)):
-        *_, parts, ids, texts = zip(*members)
-        for i, j in alike_links(texts, parts):
+        *_, parts, ids, texts, earlier = zip(*members)
+        for i, j in alike_links(texts, parts, earlier):
             a.append(ids[i])
             b.append(ids[j])
         if len(a) >= 10_000:
@@ -146,6 +152,26 @@ def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
 
+def wanted_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, line_text, bands`` for the places in ``wanted`` (``doc_id,
+    line_no, line, bands``). Each text is split once, however many lines it gives."""
+
+    def make():
+        def apply(batch):
+            found, texts = [], []
+            for text, places in zip(utf8(batch["text"]), batch["places"].to_pylist()):
+                lines = text.split(b"\n")
+                found += places
+                texts += [lines[x["line_no"]].decode("utf-8", "replace") for x in places]
+            return {"line": [x["line"] for x in found], "line_text": texts, "bands": [x["bands"] for x in found]}
+
+        return apply
+
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line", "bands")).alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_rows(texts.join(places, "doc_id").select("text", "places"), make, "line long, line_text string, bands array<long>")
+
+
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a, b`` between hashes of different lines that connect all lines
     that are alike and share a band's bucket. Buckets of several bands that hold
@@ -164,17 +190,15 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     buckets = buckets.groupBy("bucket", "n", "size").agg(F.min(F.struct("band", "key")).alias("at")).select(
         "bucket", "at.*", F.ceil(F.greatest(F.col("n") / BUCKET, F.col("size") / BUCKET_BYTES)).alias("parts")
     )
-    met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "parts", "line"), "lines")
-    wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select(
-        F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w")
-    ).select(F.col("w.line").alias("line"), F.expr("lines[w.line_no]").alias("line_text"))
-    texts = stored(texts.dropDuplicates(["line"]), "lines")
+    met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "band", "parts", "line"), "lines")
+    wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*", "bands")
+    texts = stored(wanted_lines(docs, wanted).dropDuplicates(["line"]), "lines")
     own = F.pmod(F.xxhash64("line"), F.col("parts"))
-    dealt = met.join(texts, "line").select("bucket", "line", "line_text", own.alias("own"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+    dealt = met.join(texts, "line").select(
+        "bucket", "line", "line_text", F.slice("bands", 1, F.col("band")).alias("earlier"), own.alias("own"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other")
+    )
     group = ["bucket", "i", "j"]
-    dealt = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "line", "line_text")
+    dealt = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "line", "line_text", "earlier")
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(linked_lines, "a long, b long")
 
 
@@ -188,7 +212,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("doc_id", "line_no", F.coalesce("component", "line").alias("class")), "lines",
     )
     firsts = classed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = classed.join(firsts.drop("n"), "class").where(F.struct("doc_id", "line_no") != F.col("first"))
+    repeated = spread_join(classed, stored(firsts, "lines"), "class", "n").where(F.struct("doc_id", "line_no") != F.col("first"))
     return repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
 
 
@@ -201,8 +225,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines end at ``\\n``. Blank lines stay, as do all lines of rows without a
     ``doc_id``. A null text stays null. Repeated rows count as one document.
     """
-    key, gone = unused(docs, "gone_id"), unused(docs, "gone")
+    key, gone, columns = unused(docs, "gone_id"), unused(docs, "gone"), docs.columns
     found = repeated_lines(docs).select(F.col("doc_id").alias(key), F.col("gone").alias(gone))
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(gone, i)), "\n")
-    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(left).alias("text")
-    return docs.join(found, docs["doc_id"] == F.col(key), "left").select(*[text if c == "text" else docs[c] for c in docs.columns])
+
+    def make():
+        def apply(batch):
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            for row, numbers in enumerate(batch[gone].to_pylist()):
+                if numbers and texts[row] is not None:
+                    lost = set(numbers)
+                    texts[row] = b"\n".join([line for i, line in enumerate(texts[row].split(b"\n")) if i not in lost])
+            return {c: batch[c] for c in columns} | {"text": pa.array(texts, pa.binary()).cast(pa.string())}
+
+        return apply
+
+    return map_rows(docs.join(found, docs["doc_id"] == F.col(key), "left").drop(key), make, docs.schema)

@@ -82,8 +82,8 @@ def host_verdicts(measures: DataFrame, max_rate: float) -> DataFrame:
     alone would make them (method of moments), and is at least one."""
     hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
     total = hosts.agg(
-        F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.count("*").alias("hosts"), F.sum(F.col("n") * F.col("n")).alias("n2"),
-        F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("f2"),
+        F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.count("*").alias("hosts"), F.sum(F.col("n").cast("double") * F.col("n")).alias("n2"),
+        F.sum(F.col("failed").cast("double") * F.col("failed") / F.col("n")).alias("f2"),
     )
     mean = F.col("failed") / F.col("n")
     between = F.col("f2") - F.col("n") * mean * mean - (F.col("hosts") - 1) * mean * (1 - mean)

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from fiscalflow.llm.components import components
 from fiscalflow.llm.frames import map_rows, stored, utf8
+from fiscalflow.operators.joins import spread_join
 
 SEED = 42
 BUCKET = 4096
@@ -135,10 +136,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         return apply
 
     prints = stored(map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, print long"), "simhash")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("id"))
-    found = components(linked_fingerprints(distinct.where("id IS NOT NULL"), radius), "simhash")
-    classes = distinct.join(found, F.col("id") == F.col("node"), "left").select("print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(classes, "print").select(
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")), "simhash")
+    found = components(linked_fingerprints(distinct.where("id IS NOT NULL").drop("n"), radius), "simhash")
+    classes = distinct.join(found, F.col("id") == F.col("node"), "left").select("print", "n", F.coalesce("component", "id").alias("component_id"))
+    return spread_join(prints, stored(classes, "simhash"), "print", "n").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

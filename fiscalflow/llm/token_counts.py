@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fiscalflow.llm.frames import map_rows, utf8
 from fiscalflow.llm.word_pieces import frequent_lengths, read_tokenizer, worker_cache
 
 
+#: Texts, characters of each and words that the table of frequent words is made of.
+SAMPLE, SAMPLE_CHARACTERS, FREQUENT = 2000, 5000, 50_000
+
+
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The most frequent words in the beginnings of a few texts. They only decide
+    what is looked up in the first table, not what is counted."""
+    beginnings = docs.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(SAMPLE)
+    words = beginnings.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word <> ''")
+    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every document.
 
-    A table with the token counts of frequent words is broadcast; it is as
-    large as the tokenizer's vocabulary at most. Other words are encoded once
+    A table with the token counts of words that are frequent in a sample is
+    broadcast; it has at most ``FREQUENT`` words. Other words are encoded once
     per worker and cached. Nothing is shuffled: each document is counted in
     the task that reads it.
 
@@ -21,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """
     sc = docs.sparkSession.sparkContext
     model = read_tokenizer(tokenizer_path)
-    shared = sc.broadcast((model, frequent_lengths(model)))
+    shared = sc.broadcast((model, frequent_lengths(model, frequent_words(docs))))
 
     def make():
         lengths = worker_cache("lengths", shared.value[0], len, shared.value[1])
