@@ -27,8 +27,8 @@ from fiscalflow.operators.joins import spread_join
 SHINGLE = 8
 BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
-#: Characters hashed at a time; bounds a task's memory whatever the texts' length.
-AT_ONCE = 1_000_000
+#: Characters hashed at a time: few enough for a processor's cache.
+AT_ONCE = 60_000
 #: Lines, and bytes of text, in each part of a crowded bucket.
 BUCKET, BUCKET_BYTES = 1024, 400_000
 
@@ -93,9 +93,17 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, line_no int, line long, size long, bands array<long>")
 
 
-def shingles(line: str) -> set[str]:
+def shingle_number(shingle: str) -> int | str:
+    """Eight characters as a number, if each fits into a byte."""
+    return int.from_bytes(shingle.encode("latin-1"), "little") if max(shingle) < "\u0100" else shingle
+
+
+def shingles(line: str) -> set[int | str]:
     padded = line + "\n" * (SHINGLE - 1)
-    return {padded[i : i + SHINGLE] for i in range(len(line))}
+    try:
+        return set(np.ndarray((len(line),), "<u8", padded.encode("latin-1"), strides=(1,)).tolist())
+    except UnicodeEncodeError:
+        return {shingle_number(padded[i : i + SHINGLE]) for i in range(len(line))}
 
 
 def alike_links(lines: list[str], parts: list[int], earlier: list[list[int]] | None = None) -> list[tuple[int, int]]:
@@ -177,12 +185,12 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     that are alike and share a band's bucket. Buckets of several bands that hold
     the same lines count once. A crowded bucket is dealt into parts, and every
     two parts meet in a group of their own."""
-    distinct = stored(
-        lines.groupBy("line").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("size").alias("size"), F.first("bands").alias("bands")
-        ),
-        "lines",
-    )
+    # Plain numbers, unlike arrays, are aggregated without sorting.
+    bands = [f"band_{i}" for i in range(BANDS)]
+    numbers = ["doc_id", "line_no", "size", *bands]
+    distinct = lines.select("line", "doc_id", "line_no", "size", *[F.col("bands")[i].alias(b) for i, b in enumerate(bands)])
+    distinct = distinct.groupBy("line").agg(*[F.first(c).alias(c) for c in numbers])
+    distinct = stored(distinct.select("line", "doc_id", "line_no", "size", F.array(*bands).alias("bands")), "lines")
     keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "key"))
     buckets = keyed.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("bucket")
@@ -191,7 +199,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         "bucket", "at.*", F.ceil(F.greatest(F.col("n") / BUCKET, F.col("size") / BUCKET_BYTES)).alias("parts")
     )
     met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "band", "parts", "line"), "lines")
-    wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*", "bands")
+    wanted = met.select("line").distinct().join(distinct, "line").select("line", "doc_id", "line_no", "bands")
     texts = stored(wanted_lines(docs, wanted).dropDuplicates(["line"]), "lines")
     own = F.pmod(F.xxhash64("line"), F.col("parts"))
     dealt = met.join(texts, "line").select(

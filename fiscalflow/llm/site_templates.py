@@ -3,7 +3,10 @@
 A site repeats its menus, notices and adverts on page after page. Every
 element of a page is hashed with all it contains, Spark counts on how many
 pages of a host each hash occurs, and elements found on many of them are cut
-out. What the markup itself declares to be no main text goes in any case.
+out. An article can recur as well, so only pages whose text around the element
+differs are counted, and neither what holds an article nor a long text that is half
+of its page is ever template. What the markup itself declares to be no main text
+goes in any case.
 """
 
 from __future__ import annotations
@@ -35,23 +38,34 @@ HIDDEN_NAMES = {
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Other words that such names are often joined with. A name joined with others, as in no-sidebar or comments-open, says something else.
+BEFORE = "site|page|main|global|top|bottom|left|right|blog|web|user|reader|post|article|google|side|cookie"
+BEHIND = r"list|section|area|box|bar|form|wrap|wrapper|container|block|thread|banner|notice|inner|links?|menu|widget|slot|unit|\d+"
+HIDDEN_NAME = re.compile(rf"(?:(?:{BEFORE})[-_])?(?:{'|'.join(sorted(HIDDEN_NAMES))})(?:[-_](?:{BEHIND}))*")
+#: Headers of pages; within an article, a header has its title.
+HEADER_NAME = re.compile(r"(?:(?:site|page|main|global|top|blog|web)[-_])?(?:header|masthead)(?:[-_](?:bar|inner|wrap|wrapper|container|top))?")
+#: Characters up to which an element may be template even if it is most of a page.
+NOTICE = 200
 #: An element that starts one of these ends an open one of the same kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Element:
-    __slots__ = ("tag", "sealed", "hidden", "main", "first", "parts")
+    __slots__ = ("tag", "sealed", "hidden", "main", "first", "parts", "around")
 
     def __init__(self, tag: str, sealed: bool, hidden: bool, main: bool, first: int, parts: list):
         self.tag, self.sealed, self.hidden, self.main, self.first, self.parts = tag, sealed, hidden, main, first, parts
+        #: Whether it is or holds an article or main element.
+        self.around = tag in MAIN
 
 
-def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
+def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, dict[int, int]]:
     """The main text of a page without the elements in ``template``, and the
-    hashes of all its elements that a template may contain."""
+    hashes of all its elements that a template may contain, each with a hash of
+    the longest block around it."""
     blocks: list[tuple[bool, str]] = []
     line: list[str] = []
-    hashes: set[int] = set()
+    marks: list[tuple[int, int, int]] = []
     open_ = [Element("", False, False, False, 0, [])]
 
     def end_block() -> None:
@@ -68,8 +82,9 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         open_.pop()
         mark = xxh64_intdigest("\0".join([top.tag, *top.parts]).encode("utf-8", "replace"))
         open_[-1].parts.append(f"{mark:x}")
-        if not top.hidden and top.tag not in INLINE and not (top.main and top.tag in PROSE | MAIN):
-            hashes.add(mark)
+        open_[-1].around |= top.around
+        if not top.hidden and top.tag not in INLINE and not top.around and not (top.main and top.tag in PROSE):
+            marks.append((mark, top.first, len(blocks)))
             if mark in template:
                 del blocks[top.first :]
 
@@ -107,7 +122,9 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         above = open_[-1]
         sealed = above.sealed or tag in HIDDEN or tag == "header" and not above.main
         # Names hide neither the main text nor, for its sake, what it is in. An article within an article is a comment or the like.
-        named = above.hidden or tag not in ("body", "html") and not HIDDEN_NAMES.isdisjoint(names)
+        named = above.hidden or tag not in ("body", "html") and any(
+            HIDDEN_NAME.fullmatch(n) or not above.main and HEADER_NAME.fullmatch(n) for n in names
+        )
         if named and tag in MAIN and all(e.tag != "article" for e in open_):
             named = False
         open_.append(Element(tag, sealed, sealed or named, above.main or tag in MAIN, len(blocks), []))
@@ -121,7 +138,25 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         close()
     end_block()
     declared = any(main for main, _ in blocks)
-    return "\n".join(t for main, t in blocks if main or not declared), hashes
+    return "\n".join(t for main, t in blocks if main or not declared), surroundings([t if main or not declared else "" for main, t in blocks], marks)
+
+
+def surroundings(blocks: list[str], marks: list[tuple[int, int, int]]) -> dict[int, int]:
+    """For every element in ``marks`` (hash, first block, block behind its last)
+    with text, but less than half of the page's or no more than a notice has, a
+    hash of the longest block outside it."""
+    before, behind, size = [""], [""], [0]
+    for text in blocks:
+        before.append(max(before[-1], text, key=len))
+        size.append(size[-1] + len(text))
+    for text in reversed(blocks):
+        behind.append(max(text, behind[-1], key=len))
+    found = {}
+    for mark, first, last in marks:
+        own = size[min(last, len(blocks))] - size[min(first, len(blocks))]
+        if 0 < own < max(size[-1] / 2, NOTICE):
+            found[mark] = xxh64_intdigest(max(before[first], behind[len(blocks) - last], key=len).encode("utf-8", "replace"))
+    return found
 
 
 def host_of(url):
@@ -135,20 +170,20 @@ def page_key(pages: DataFrame):
 
 def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``page, template``: for every page, by its key, the hashes of its
-    elements that are found on at least ``min_pages`` pages of its host."""
+    elements that the host repeats with at least ``min_pages`` different texts
+    around them. Copies of a page, and pages that share an article, are one."""
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
 
     def make():
         return lambda batch: {
             "host": batch["host"], "page": batch["page"],
-            "marks": [[m - (1 << 64) if m >> 63 else m for m in read_page(h.decode("utf-8", "replace"))[1]] for h in utf8(batch["html"])],
+            "marks": [[{"mark": signed(m), "around": signed(a)} for m, a in read_page(h.decode("utf-8", "replace"))[1].items()] for h in utf8(batch["html"])],
         }
 
     keyed = pages.select(host_of(F.col("url")).alias("host"), page_key(pages).alias("page"), "html")
-    marks = map_rows(keyed, make, "host string, page long, marks array<long>")
-    # Pages with the same markup are counted together.
-    marks = stored(marks.groupBy("host", "page").agg(F.count("*").alias("n"), F.first("marks").alias("marks")), "templates")
-    marks = marks.select("host", "page", "n", F.explode("marks").alias("mark"))
-    common = marks.groupBy("host", "mark").agg(F.sum("n").alias("pages")).where(F.col("pages") >= min_pages)
+    marks = map_rows(keyed, make, "host string, page long, marks array<struct<mark: long, around: long>>")
+    marks = stored(marks.select("host", "page", F.inline("marks")).distinct(), "templates")
+    common = marks.select("host", "mark", "around").distinct().groupBy("host", "mark").count().where(F.col("count") >= min_pages)
     return marks.join(common, ["host", "mark"]).groupBy("page").agg(F.collect_list("mark").alias("template"))
 
 
@@ -158,8 +193,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Text inside an article or main element is taken alone if there is any.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments go, and so do the elements that the host repeats on many
-    pages. Single paragraphs of an article stay even if they recur. A null or
+    reader comments go, and so do the elements that the host repeats around
+    different texts. An article stays if it recurs, and so do its paragraphs. A null or
     empty page gives an empty text. Pages without a host share one. Repeated
     rows stay; other columns are ignored.
     """
