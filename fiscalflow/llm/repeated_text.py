@@ -1,9 +1,9 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Suffixes are ranked by prefix doubling: positions whose first bytes are equal
+Suffixes are ranked by prefix doubling: positions whose first 16 bytes are equal
 share a rank, and the ranks of a position and of the one behind those bytes
-together give its rank for twice the length. A position whose rank is unique
-cannot repeat and drops out, so each round sorts fewer.
+together give its rank for 32 bytes, then for 64. A position whose rank is unique
+cannot repeat and drops out, so each round ranks fewer.
 
 Ranking every byte would be wasteful. Two equal passages have their smallest
 hash at the same place, so only such places, the anchors, are ranked. Around
@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.llm.frames import map_rows, stored, unused, utf8
+from fiscalflow.operators.joins import spread_join
 
 WINDOW = 200
-STEP = 16
-#: An anchor lies in the first bytes of a window and has two steps of the window behind it.
-REACH = WINDOW - 2 * STEP
+#: Bytes that the first rank stands for, and those after each doubling.
+LENGTHS = (16, 32, 64)
+STEP = LENGTHS[0]
+#: An anchor lies in the first bytes of a window, with all that its last rank stands for.
+REACH = WINDOW - LENGTHS[-1]
 #: Bytes hashed at a time; bounds a task's memory whatever the texts' length.
 AT_ONCE = 1 << 20
 #: Anchors compared in one task at a time.
@@ -68,8 +71,9 @@ def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
 def anchors(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     """The anchors in ``data``, texts one after another that end at ``ends``:
     their places, the first and last window that each is the anchor of, and
-    hashes of its first step, its second step and all its windows together."""
-    found = [[np.empty(0, np.int64)] for _ in range(3)] + [[np.empty(0, np.uint64)] for _ in range(3)]
+    hashes of all its windows together, of its first step and of what each
+    doubling adds to it."""
+    found = [[np.empty(0, np.int64)] for _ in range(3)] + [[np.empty(0, np.uint64)] for _ in range(1 + len(LENGTHS))]
     for at in range(0, max(len(data) - WINDOW + 1, 0), AT_ONCE):
         part = data[at : at + AT_ONCE + WINDOW - 1]
         sums = prefix_sums(part)
@@ -84,14 +88,16 @@ def anchors(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
         edge = np.flatnonzero(np.diff(places, prepend=-1))
         last = starts[np.append(edge[1:], len(starts)) - 1] if len(edge) else starts
         places, first = places[edge], starts[edge]
-        for column, x in zip(found, (places + at, first + at, last + at, rank[places], rank[places + STEP], hashes(sums, first, last + WINDOW))):
+        added = [hashes(sums, places + a, places + b) for a, b in zip(LENGTHS, LENGTHS[1:])]
+        for column, x in zip(found, (places + at, first + at, last + at, hashes(sums, first, last + WINDOW), rank[places], *added)):
             column.append(x)
     return tuple(map(np.concatenate, found))
 
 
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, most, least, rank, next, whole``: the anchors of every
-    text, ranked by their first step, with the rank of the position behind it.
+    """``doc_id, place, most, least, rank, next_16, next_32, whole``: the anchors
+    of every text, ranked by their first step, with the ranks of the positions 16
+    and 32 bytes behind, for as many bytes.
     The windows of an anchor begin from ``most`` to ``least`` bytes ahead of
     it; ``whole`` is a hash of all they cover."""
 
@@ -99,22 +105,23 @@ def text_anchors(docs: DataFrame) -> DataFrame:
         def apply(batch):
             texts = utf8(batch["text"])
             ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-            places, first, last, rank, behind, whole = anchors(ends, np.frombuffer(b"".join(texts), np.uint8))
+            places, first, last, whole, rank, *added = anchors(ends, np.frombuffer(b"".join(texts), np.uint8))
             row = np.searchsorted(ends, places, "right")
             begin = np.concatenate([[0], ends])[row]
             return {
                 "doc_id": batch["doc_id"].take(pa.array(row)), "place": places - begin, "most": places - first, "least": places - last,
-                "rank": rank.view(np.int64), "next": (behind >> np.uint64(33)).astype(np.int64), "whole": whole.view(np.int64),
-            }
+                "rank": rank.view(np.int64), "whole": whole.view(np.int64),
+            } | {f"next_{n}": (x >> np.uint64(33)).astype(np.int64) for n, x in zip(LENGTHS, added)}
 
         return apply
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, place int, most short, least short, rank long, next int, whole long")
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, place int, most short, least short, rank long, next_16 int, next_32 int, whole long")
 
 
 def shared(positions: DataFrame) -> DataFrame:
     """The positions whose rank occurs more than once."""
-    return positions.join(positions.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "rank", "left_semi")
+    ranks = stored(positions.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1"), "suffixes")
+    return spread_join(positions, ranks, "rank", "n")
 
 
 def matched_offsets(rank: np.ndarray, most: np.ndarray, least: np.ndarray, context: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +204,9 @@ def repeated_spans(docs: DataFrame, places: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with the repeated spans of each text in the column ``name``."""
     known = docs.where("doc_id IS NOT NULL")
-    positions = stored(shared(text_anchors(known)).select("doc_id", "place", "most", "least", "whole", F.xxhash64("rank", "next").alias("rank")), "suffixes")
+    positions = text_anchors(known)
+    for length in LENGTHS[:-1]:
+        positions = stored(shared(positions).withColumn("rank", F.xxhash64("rank", f"next_{length}")).drop(f"next_{length}"), "suffixes")
     copied, places = copied_spans(stored(shared(positions), "suffixes"))
     key = unused(docs, "span_id")
     spans = repeated_spans(known, stored(places, "suffixes")).unionByName(copied).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("from", "to")).alias(name))

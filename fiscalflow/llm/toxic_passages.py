@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +75,7 @@ class ToxicityModel:
     def passages(self, text: bytes) -> list[tuple[int, int, float]]:
         """Significant passages as word positions and evidence, which is how
         far the score lies above what chance would reach once in this text."""
-        words = WORD.findall(text.lower())
+        words = WORD.findall(text.decode("utf-8", "replace").lower().encode())
         weights = self.weights
         marks = [(i, weights[w]) for i, w in enumerate(words) if w in weights]
         # Between two listed words every word weighs the same, so each gap is one step.
@@ -91,6 +91,11 @@ class ToxicityModel:
         found = [(places[s], places[e - 1] + 1, self.rate * score - chance) for s, e, score in segments(steps)]
         return [x for x in found if x[2] > 0]
 
+    def high_segments(self, text: bytes, height: float) -> tuple[int, int]:
+        """How many segments score ``height`` or more, and the number of words."""
+        plain = replace(self, scale=0.0)
+        return sum(x[2] >= height for x in plain.passages(text)), len(WORD.findall(text.lower()))
+
     def evidence(self, text: bytes) -> float:
         return sum(x[2] for x in self.passages(text))
 
@@ -152,12 +157,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000,
         gap -= float(share @ values) + 0.02
         values[-1] = gap
     model = ToxicityModel(weights, gap, chance_rate(values, share), 0.1)
-    return calibrated(model, texts)
+    return calibrated(replace(model, scale=chance_scale(model, texts.where("NOT is_toxic"))), texts)
+
+
+def chance_scale(model: ToxicityModel, texts: DataFrame, height: float = 3.0) -> float:
+    """The K of chance segments, from how many of ordinary ``texts`` reach a
+    score of ``height``: in n words, K n exp(-height) are expected to."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        def apply(batch):
+            high, words = zip(*(shared.value.high_segments(t, height) for t in utf8(batch["text"])))
+            return {"high": [sum(high)], "words": [sum(words)]}
+
+        return apply
+
+    found = map_rows(texts.select("text"), make, "high long, words long").agg(F.sum("high").alias("high"), F.sum("words").alias("words")).first()
+    return (found["high"] + 1) * math.exp(height) / (found["words"] or 1)
 
 
 def calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Fit the probability curve to the evidence in the training texts: its
-    middle is where the fewest are misjudged, its slope follows the spread."""
+    """Fit the probability curve, a logistic one, to the evidence in the
+    training texts. The rarer class weighs more, though not as much as the other
+    in all: missing it and calling others by its name are both errors."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def make():
@@ -165,19 +187,20 @@ def calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
 
     rows = (
         map_rows(texts.select("text", "is_toxic"), make, "evidence double, is_toxic boolean")
-        .groupBy("evidence").agg(F.sum(F.col("is_toxic").cast("long")).alias("toxic"), F.count("*").alias("n")).orderBy("evidence").collect()
+        .groupBy("evidence", "is_toxic").agg(F.count("*").alias("n")).collect()
     )
-    evidence = np.array([r["evidence"] for r in rows])
-    toxic, n = (np.array([r[c] for r in rows], float) for c in ("toxic", "n"))
-    # Wrong if everything from row i on is called toxic: toxic ones before it and others from it on.
-    wrong = np.concatenate([[0], np.cumsum(toxic)]) + (n - toxic).sum() - np.concatenate([[0], np.cumsum(n - toxic)])
-    cut = int(np.argmin(wrong))
-    if cut == 0:
-        middle = float(evidence[0]) - 0.05
-    else:
-        middle = float(evidence[cut - 1] + evidence[cut]) / 2 if cut < len(evidence) else float(evidence[-1]) + 0.05
-    spread = float(np.sqrt(np.average((evidence - middle) ** 2, weights=n))) or 1.0
-    return ToxicityModel(model.weights, model.other, model.rate, model.scale, 4 / spread, middle)
+    evidence, toxic, n = (np.array([float(r[c]) for r in rows]) for c in ("evidence", "is_toxic", "n"))
+    weight = n / np.sqrt(np.where(toxic, n @ toxic, n @ (1 - toxic)))
+    weight /= weight.sum()
+    inputs = np.stack([np.minimum(evidence, 30), np.ones(len(rows))], axis=1)
+    line = np.zeros(2)
+    for _ in range(50):  # Newton's method; the small penalty keeps the slope finite if the classes lie apart
+        p = 1 / (1 + np.exp(-np.clip(inputs @ line, -30, 30)))
+        pull = inputs.T @ (weight * (toxic - p)) - 0.001 * line
+        bend = (inputs * (weight * p * (1 - p))[:, None]).T @ inputs + 0.001 * np.eye(2)
+        line += np.clip(np.linalg.solve(bend, pull), -2, 2)
+    slope = max(float(line[0]), 1e-6)
+    return replace(model, slope=slope, middle=-float(line[1]) / slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
