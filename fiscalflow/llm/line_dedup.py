@@ -185,12 +185,12 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     that are alike and share a band's bucket. Buckets of several bands that hold
     the same lines count once. A crowded bucket is dealt into parts, and every
     two parts meet in a group of their own."""
-    # Plain numbers, unlike arrays, are aggregated without sorting.
-    bands = [f"band_{i}" for i in range(BANDS)]
-    numbers = ["doc_id", "line_no", "size", *bands]
-    distinct = lines.select("line", "doc_id", "line_no", "size", *[F.col("bands")[i].alias(b) for i, b in enumerate(bands)])
-    distinct = distinct.groupBy("line").agg(*[F.first(c).alias(c) for c in numbers])
-    distinct = stored(distinct.select("line", "doc_id", "line_no", "size", F.array(*bands).alias("bands")), "lines")
+    distinct = stored(
+        lines.groupBy("line").agg(
+            F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("size").alias("size"), F.first("bands").alias("bands")
+        ),
+        "lines",
+    )
     keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "key"))
     buckets = keyed.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("bucket")
@@ -199,7 +199,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         "bucket", "at.*", F.ceil(F.greatest(F.col("n") / BUCKET, F.col("size") / BUCKET_BYTES)).alias("parts")
     )
     met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "band", "parts", "line"), "lines")
-    wanted = met.select("line").distinct().join(distinct, "line").select("line", "doc_id", "line_no", "bands")
+    wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*", "bands")
     texts = stored(wanted_lines(docs, wanted).dropDuplicates(["line"]), "lines")
     own = F.pmod(F.xxhash64("line"), F.col("parts"))
     dealt = met.join(texts, "line").select(
