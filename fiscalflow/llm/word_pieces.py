@@ -21,6 +21,8 @@ PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 CACHED_WORDS = 600_000
+#: Runs of letters or marks whose ids are kept: a few dozen megabytes in each worker.
+CACHED_PIECES = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -35,7 +37,7 @@ class WordEncoder:
     is asked for them directly, which saves most of the time. Whether it does so
     is tried out on a few words."""
 
-    def __init__(self, tokenizer_json: str, limit: int = CACHED_WORDS):
+    def __init__(self, tokenizer_json: str, limit: int = CACHED_PIECES):
         self.tokenizer, self.limit, self.pieces = Tokenizer.from_str(tokenizer_json), limit, {}
         tried = ["a", "The", "Straßenbahn", "ÉTÉ", "naïve;", "end.", "Ýþÿ!", "unlikelihood,", "so...", "x{*}"]
         self.direct = all(self.plain(*PLAIN(w).groups()) == self.whole(w) for w in tried)
@@ -75,7 +77,7 @@ class WordCache(dict):
 
     def __init__(self, tokenizer_json: str, value: Callable, fixed: dict | None = None, limit: int = CACHED_WORDS):
         super().__init__(fixed or {})
-        self.encoder, self.value, self.fixed, self.limit = WordEncoder(tokenizer_json, limit), value, fixed or {}, limit
+        self.encoder, self.value, self.fixed, self.limit = WordEncoder(tokenizer_json), value, fixed or {}, limit
 
     def __missing__(self, word: bytes):
         found = self.value(self.encoder.ids(word))
