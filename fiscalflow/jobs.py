@@ -21,6 +21,7 @@ from fiscalflow.operators import landings as L
 from fiscalflow.operators import prices as P
 from fiscalflow.plans import comparisons as K
 from fiscalflow.plans import history as H
+from fiscalflow.plans import projections as J
 from fiscalflow.plans import quality as Q
 from fiscalflow.plans import reports as R
 from fiscalflow.plans.crosswalk import account_line_crosswalk as _crosswalk
@@ -70,6 +71,11 @@ def landing_history(spark: SparkSession, folder: str) -> DataFrame:
     return L.landing_history(_t(spark, folder).load_batches)
 
 
+def landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after a release's first landing its other files keep coming."""
+    return L.landing_delay(_t(spark, folder).load_batches)
+
+
 def landing_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return L.landing_row_count_check(t.account_sheets, t.load_batches)
@@ -379,3 +385,21 @@ def recoded_account_lines(spark: SparkSession, folder: str) -> DataFrame:
 def outlay_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each function's budget authority is spent."""
     return K.outlay_rates(H.account_histories(_t(spark, folder), (OUTLAYS, BUDGET_AUTHORITY), REFRESH), REFRESH.target_year)
+
+
+# Projections across releases ------------------------------------------------
+
+def account_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """One continuous outlays series per account, discontinued ones included."""
+    return J.account_panel(_history(_t(spark, folder)), REFRESH)
+
+
+def projection_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why projected outlays changed since the release before."""
+    t = _t(spark, folder)
+    return J.projection_change_drivers(_history(t), _deflators(t))
+
+
+def projection_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges around the target release's projections, from earlier misses."""
+    return J.projection_ranges(_history(_t(spark, folder)), REFRESH.target_year)

@@ -72,6 +72,21 @@ def tagged_current_rows(account_sheets: DataFrame, load_batches: DataFrame) -> D
     )
 
 
+def landing_delay(load_batches: DataFrame) -> DataFrame:
+    """Landings that came after their release's first one, of either budget
+    type, with the days between the two. The first landings are one row per
+    release."""
+    tagged = load_batches.select(
+        "batch_id", release_year("source_file").alias("base_year"), release_budget_type("source_file").alias("budget_type"),
+        "source_file", "chunk", "landed_at",
+    )
+    first = tagged.groupBy("base_year").agg(F.min("landed_at").alias("first_landed_at"))
+    days = (F.unix_micros("landed_at") - F.unix_micros("first_landed_at")) / F.lit(86_400_000_000)
+    return tagged.join(first, "base_year").where("landed_at > first_landed_at").select(
+        "batch_id", "base_year", "budget_type", "source_file", "chunk", "first_landed_at", "landed_at", days.alias("days")
+    )
+
+
 def landing_history(load_batches: DataFrame) -> DataFrame:
     """Every landing numbered within its file chunk by landing order, with
     the chunk's landing count and whether it is the current one. The window
