@@ -9,7 +9,7 @@ one line.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, combinations, groupby
 from math import ceil
 from operator import eq, itemgetter
@@ -29,6 +29,8 @@ BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
 #: Characters hashed at a time: few enough for a processor's cache.
 AT_ONCE = 60_000
+#: Lines whose shingles are counted in a table, and the cells of that table held at a time.
+TABLE, AT_ONCE_CELLS = 512, 1_000_000
 #: Lines, and bytes of text, in each part of a crowded bucket.
 BUCKET, BUCKET_BYTES = 1024, 400_000
 
@@ -41,8 +43,7 @@ def line_bands(lines: list[str]) -> np.ndarray:
     """The band keys of every line, one row each. Lines must not be empty."""
     pad = "\n" * SHINGLE
     codes = np.frombuffer((pad.join(lines) + pad).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.concatenate([[0], np.cumsum(lengths + SHINGLE)[:-1]])
+    starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))[:-1]])
     hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint32)
     for k in range(SHINGLE):
         hashes *= np.uint32(0x01000193)
@@ -50,10 +51,10 @@ def line_bands(lines: list[str]) -> np.ndarray:
     hashes ^= hashes >> np.uint32(15)
     hashes *= np.uint32(0x85EBCA6B)
     hashes ^= hashes >> np.uint32(13)
-    edges = np.stack([starts, starts + lengths], axis=1).ravel()
+    hashes = hashes[codes[: len(hashes)] != ord("\n")]
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for f in range(BANDS * ROWS):
-        lowest = np.minimum.reduceat(hashes * _FACTORS[f] + _SHIFTS[f], edges)[::2]
+        lowest = np.minimum.reduceat(hashes * _FACTORS[f] + _SHIFTS[f], starts)
         band = keys[:, f // ROWS]
         band ^= lowest
         band *= np.uint64(0x9E3779B97F4A7C15)
@@ -106,6 +107,34 @@ def shingles(line: str) -> set[int | str]:
         return {shingle_number(padded[i : i + SHINGLE]) for i in range(len(line))}
 
 
+def shared_shingles(lines: list[str]) -> np.ndarray | None:
+    """How many different shingles every two lines share; the diagonal has their
+    numbers of shingles. None if the lines use more than 256 characters."""
+    pad = "\n" * (SHINGLE - 1)
+    text, end = pad.join(lines) + pad, ord("\n")
+    try:
+        codes = np.frombuffer(text.encode("latin-1"), np.uint8)
+    except UnicodeEncodeError:
+        characters = sorted(set(text))
+        if len(characters) > 256:
+            return None
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes, end = np.searchsorted(np.array(list(map(ord, characters)), np.uint32), points).astype(np.uint8), characters.index("\n")
+    inside = np.flatnonzero(codes != end)
+    found = np.ndarray((len(codes) - SHINGLE + 1,), "<u8", codes, strides=(1,))[inside]
+    owners = np.repeat(np.arange(len(lines)), np.fromiter(map(len, lines), np.int64, len(lines)))
+    order = np.argsort(found)
+    found, owners = found[order], owners[order]
+    column = np.concatenate([[0], np.cumsum(found[1:] != found[:-1])])
+    shared, step = np.zeros((len(lines), len(lines))), AT_ONCE_CELLS // len(lines)
+    for first in range(0, column[-1] + 1, step):
+        part = slice(*np.searchsorted(column, [first, first + step]))
+        has = np.zeros((len(lines), min(step, column[-1] + 1 - first)), np.float32)
+        has[owners[part], column[part] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
 def alike_links(lines: list[str], parts: list[int], earlier: list[list[int]] | None = None) -> list[tuple[int, int]]:
     """Links ``(i, j)`` that connect the lines just as all pairs that are alike
     would, but with fewer links than lines. If the lines are of two parts, only
@@ -113,34 +142,54 @@ def alike_links(lines: list[str], parts: list[int], earlier: list[list[int]] | N
     in the bands before this one; lines that agree in one have met there and are
     not compared again.
 
-    Lines that are alike share one of their rarest shingles: of ``n`` ranked by
-    rarity, at most a fifth can be missing from the other line. Only lines that
-    meet there are compared in full."""
+    A few lines are compared by a table of their shingles, more by ``rare_pairs``."""
     keys = earlier or [[]] * len(lines)
     if len(lines) < 9 and all(any(map(eq, a, b)) for a, b in combinations(keys, 2)):
         return []
-    sets = [shingles(line) for line in lines]
-    counts = Counter(chain.from_iterable(sets)) if len(lines) > 2 else {}
-    rank = {x: i for i, x in enumerate(sorted(counts, key=counts.__getitem__))}
     apart = len(set(parts)) > 1
-    holders: dict[int, list[int]] = defaultdict(list)
     root, group = list(range(len(lines))), {i: [i] for i in range(len(lines))}
     links = []
+
+    def open_pair(i: int, j: int) -> bool:
+        return root[i] != root[j] and not (apart and parts[i] == parts[j]) and not any(map(eq, keys[i], keys[j]))
+
+    table = shared_shingles(lines) if len(lines) <= TABLE else None
+    for i, j in rare_pairs(lines, open_pair) if table is None else table_pairs(table):
+        if open_pair(i, j):
+            links.append((i, j))
+            kept, gone = sorted((root[i], root[j]), key=lambda r: -len(group[r]))
+            for member in group[gone]:
+                root[member] = kept
+            group[kept] += group.pop(gone)
+    return links
+
+
+def table_pairs(shared: np.ndarray) -> list[tuple[int, int]]:
+    """All pairs of lines that are alike by their ``shared_shingles``."""
+    sizes = shared.diagonal()
+    alike = shared >= SIMILARITY * (sizes[:, None] + sizes - shared)
+    return np.argwhere(np.tril(alike, -1)).tolist()
+
+
+def rare_pairs(lines: list[str], open_pair: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """The pairs of lines that are alike and that ``open_pair`` wants compared.
+
+    Lines that are alike share one of their rarest shingles: of ``n`` ranked by
+    rarity, at most a fifth can be missing from the other line. Only lines that
+    meet there are compared in full."""
+    sets = [shingles(line) for line in lines]
+    counts = Counter(chain.from_iterable(sets))
+    rank = {x: i for i, x in enumerate(sorted(counts, key=counts.__getitem__))}
+    holders: dict[int, list[int]] = defaultdict(list)
     for i, mine in enumerate(sets):
-        rarest = sorted(map(rank.__getitem__, mine))[: len(mine) - ceil(SIMILARITY * len(mine)) + 1] if rank else [0]
+        rarest = sorted(map(rank.__getitem__, mine))[: len(mine) - ceil(SIMILARITY * len(mine)) + 1]
         for j in {j for x in rarest for j in holders[x]}:
-            if root[i] == root[j] or apart and parts[i] == parts[j] or any(map(eq, keys[i], keys[j])):
-                continue
-            shared = len(mine & sets[j])
-            if shared >= SIMILARITY * (len(mine) + len(sets[j]) - shared):
-                links.append((i, j))
-                kept, gone = sorted((root[i], root[j]), key=lambda r: -len(group[r]))
-                for member in group[gone]:
-                    root[member] = kept
-                group[kept] += group.pop(gone)
+            if open_pair(i, j):
+                shared = len(mine & sets[j])
+                if shared >= SIMILARITY * (len(mine) + len(sets[j]) - shared):
+                    yield i, j
         for x in rarest:
             holders[x].append(i)
-    return links
 
 
 def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
