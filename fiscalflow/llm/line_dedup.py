@@ -240,14 +240,15 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         ),
         "lines",
     )
-    keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "key"))
+    # The keys are shuffled once, for counting and for the join with the counts: both read all columns.
+    keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "key")).where("key IS NOT NULL").repartition("band", "key")
     buckets = keyed.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("bucket")
     ).where("n > 1")
     buckets = buckets.groupBy("bucket", "n", "size").agg(F.min(F.struct("band", "key")).alias("at")).select(
         "bucket", "at.*", F.ceil(F.greatest(F.col("n") / BUCKET, F.col("size") / BUCKET_BYTES)).alias("parts")
     )
-    met = stored(keyed.drop("size").join(buckets, ["band", "key"]).select("bucket", "band", "parts", "line"), "lines")
+    met = stored(keyed.join(buckets, ["band", "key"]).select("bucket", "band", "parts", "line", "size"), "lines")
     wanted = met.select("line").distinct().join(distinct, "line").select("line", "place.*", "bands")
     texts = stored(wanted_lines(docs, wanted).dropDuplicates(["line"]), "lines")
     own = F.pmod(F.xxhash64("line"), F.col("parts"))
