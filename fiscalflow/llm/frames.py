@@ -51,19 +51,21 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str | StructType) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict | Iterator[dict]]], schema: str | StructType) -> DataFrame:
     """Map Arrow batches of ``df`` to columns. ``make`` runs once per task and
     returns the function applied to every batch, so that what it loads is
-    shared by the task's batches."""
+    shared by the task's batches. Where a batch gives far more than it holds, that
+    function may return an iterator and hand its columns on part by part."""
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            columns = apply(batch)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[f.name], type=f.type) if not isinstance(columns[f.name], pa.Array) else columns[f.name].cast(f.type) for f in arrow],
-                schema=arrow,
-            )
+            result = apply(batch)
+            for columns in [result] if isinstance(result, dict) else result:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[f.name], type=f.type) if not isinstance(columns[f.name], pa.Array) else columns[f.name].cast(f.type) for f in arrow],
+                    schema=arrow,
+                )
 
     return df.mapInArrow(run, schema)

@@ -1,6 +1,6 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Frequent phrases are mined by partitioning. Each shard, a few megabytes of text,
+Frequent phrases are mined by partitioning. Each shard, about a megabyte of text,
 is mined completely with its share of the wanted support. What is frequent in the
 corpus must be so in a shard, so the phrases that shards report are all there can
 be. They are then counted exactly in the whole corpus.
@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fiscalflow.llm.frames import map_rows, stored, utf8
+from fiscalflow.llm.frames import map_rows, stored
 
 LONGEST = 4
 #: Bytes of text in a shard; bounds a task's memory.
-SHARD = 4_000_000
+SHARD = 1_000_000
+#: Phrases that a task hands on together.
+ROWS = 50_000
 #: The bitmap of frequent phrases has 2 ** BITS bits.
 BITS = 27
 
@@ -84,12 +85,15 @@ class Shard:
 
 def shards(batch: pa.RecordBatch, most: int) -> Iterator[tuple[str, int, Shard]]:
     """The texts of a batch by language, in shards of about ``most`` bytes, with
-    the language and the number of texts. A longer text is cut between pieces."""
+    the language and the number of texts. A longer text is cut between pieces.
+    Texts are taken from the batch one by one, not all copied at once."""
     langs = ["und" if x is None else x for x in batch["lang"].to_pylist()]
-    for lang, members in groupby(sorted(zip(langs, utf8(batch["text"])), key=itemgetter(0)), itemgetter(0)):
+    texts = batch["text"]
+    for lang, members in groupby(sorted(range(len(langs)), key=langs.__getitem__), langs.__getitem__):
         seed = xxh3_64_intdigest(lang)
         held, size = [], 0
-        for _, text in members:
+        for i in members:
+            text = texts[i].as_buffer().to_pybytes() if texts[i].is_valid else b""
             while len(text) > most and (end := SEPARATOR.search(text, most)):
                 yield lang, 0, Shard(text[: end.end()], seed)
                 text = text[end.end() :]
@@ -120,11 +124,9 @@ def mined(docs: DataFrame, texts: int, support: int, lengths: tuple[int, ...], b
 
     def make():
         def apply(batch):
-            phrases, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for _, members, shard in shards(batch, shard_bytes):
                 kept = max(-(-support * members // texts) - 1, 0)
-                phrases.append(np.zeros(1, np.uint64))
-                counts.append(np.array([kept]))
+                yield {"phrase": [0], "n": [kept]}
                 for length, (found, wanted) in enumerate(shard.phrases(), 1):
                     if length == part:
                         known = wanted & marked(shared.value, found)
@@ -133,11 +135,9 @@ def mined(docs: DataFrame, texts: int, support: int, lengths: tuple[int, ...], b
                             known = known[:-1] & known[1:]
                             wanted = wanted & known
                         distinct, n = np.unique(found[wanted], return_counts=True)
-                        phrases.append(distinct[n > kept])
-                        counts.append(n[n > kept] - kept)
+                        yield {"phrase": distinct[n > kept].view(np.int64), "n": n[n > kept] - kept}
                     if length == max(lengths):
                         break
-            return {"phrase": np.concatenate(phrases).view(np.int64), "n": np.concatenate(counts)}
 
         return apply
 
@@ -164,19 +164,20 @@ def counted(docs: DataFrame, bitmap: np.ndarray, shard_bytes: int) -> DataFrame:
 
     def make():
         def apply(batch):
-            rows = []
             for lang, _, shard in shards(batch, shard_bytes):
-                rows.append((lang, 0, b"", len(shard.words)))
+                yield {"lang": [lang], "words": [0], "phrase": [""], "n": [len(shard.words)]}
                 for length, (found, wanted) in enumerate(shard.phrases(), 1):
                     places = np.flatnonzero(wanted)
                     places = places[marked(shared.value, found[places])]
                     _, first, n = np.unique(found[places], return_index=True, return_counts=True)
                     begins = places[first]
-                    for a, b, count in zip(shard.starts[begins].tolist(), shard.ends[begins + length - 1].tolist(), n.tolist()):
-                        text = shard.text[a:b]
-                        rows.append((lang, length, text if length == 1 else b" ".join(text.split()), count))
-            lang, words, phrase, n = zip(*rows) if rows else [()] * 4
-            return {"lang": lang, "words": words, "phrase": pa.array(phrase, pa.binary()).cast(pa.string()), "n": n}
+                    for at in range(0, len(begins), ROWS):
+                        some = begins[at : at + ROWS]
+                        texts = [shard.text[a:b] for a, b in zip(shard.starts[some].tolist(), shard.ends[some + length - 1].tolist())]
+                        if length > 1:
+                            texts = [b" ".join(text.split()) for text in texts]
+                        phrase = pa.array(texts, pa.binary()).cast(pa.string())
+                        yield {"lang": [lang] * len(some), "words": np.full(len(some), length), "phrase": phrase, "n": n[at : at + ROWS]}
 
         return apply
 

@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fiscalflow.llm import phrases
+from fiscalflow.llm.frames import map_rows
 
 
 def plain_collocations(rows, support, top):
@@ -62,3 +65,20 @@ def test_scores_beyond_64_bits(spark, monkeypatch):
     )
     monkeypatch.setattr(phrases, "frequent_phrases", lambda *_: counts)
     assert [tuple(r) for r in phrases.collocations(None).collect()] == [("en", 1, "a b", many, 2 * many, many, 9 * many, 666666)]
+
+
+def test_many_phrases_are_handed_on_in_parts(spark, monkeypatch):
+    """What a task holds at once does not grow with the phrases of its texts."""
+    handed = []
+
+    def watched(df, make, schema):
+        if "lang" in schema:
+            batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 50, "text": [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(50)]})
+            handed.extend(len(part["n"]) for part in make()(batch))
+        return map_rows(df, make, schema)
+
+    monkeypatch.setattr(phrases, "map_rows", watched)
+    monkeypatch.setattr(phrases, "ROWS", 1000)
+    everything = np.full(1 << phrases.BITS - 6, 2**64 - 1, np.uint64)
+    phrases.counted(spark.createDataFrame([], "lang string, text string"), everything, 4_000_000)
+    assert max(handed) == 1000 and sum(handed[1:]) == 50 * (100 + 99 + 98 + 97)
