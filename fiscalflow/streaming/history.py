@@ -1,7 +1,8 @@
 """Incremental upkeep of the account history as chunks land or re-land.
 
 The stored part of each history row depends only on its own landing
-(cells, layout, lookup, labels). Two things depend on the whole table and
+(cells, layout, lookup, labels). It is stored per sheet row, with the amounts of
+all years in an array, and becomes a row per year when the history is read. Two things depend on the whole table and
 are applied when the history is read, so they never force a rewrite: the
 table-wide discretionary test of the original BCA label (an OR over one
 flag per stored chunk) and the constant-dollar indices (a broadcast join on
@@ -17,26 +18,22 @@ from pyspark.sql import types as T
 
 from fiscalflow.operators import classify as C
 from fiscalflow.operators.cells import wide_from_rows
-from fiscalflow.plans.history import LOCAL_COLUMNS, SECURITY_RULE, Refresh, finish_history, local_history, target_indices
+from fiscalflow.plans.history import PACKED_COLUMNS, SECURITY_RULE, Refresh, finish_history, packed_history, target_indices, unpacked_history
 from fiscalflow.sources.tables import BudgetTables
 from fiscalflow.streaming.store import ChunkStore
 
-_INT_COLUMNS = {"base_year", "year_offset", "fy"}
-
-
-def local_history_schema() -> T.StructType:
+def packed_history_schema() -> T.StructType:
     fields = []
-    for c in LOCAL_COLUMNS:
-        if c in _INT_COLUMNS:
+    for c in PACKED_COLUMNS:
+        if c == "base_year":
             t = T.IntegerType()
-        elif c == "amount":
-            t = T.DoubleType()
         elif c == SECURITY_RULE:
             t = T.BooleanType()
         else:
             t = T.StringType()
         fields.append(T.StructField(c, t))
-    return T.StructType(fields)
+    amount = T.StructType([T.StructField("fy", T.IntegerType()), T.StructField("amount", T.DoubleType())])
+    return T.StructType([*fields, T.StructField("amounts", T.ArrayType(amount))])
 
 
 SHEET_ROWS_SCHEMA = T.StructType(
@@ -49,7 +46,7 @@ SHEET_ROWS_SCHEMA = T.StructType(
 
 
 def history_store(spark: SparkSession, path: str) -> ChunkStore:
-    return ChunkStore(spark, path, local_history_schema())
+    return ChunkStore(spark, path, packed_history_schema())
 
 
 def sheet_row_store(spark: SparkSession, path: str) -> ChunkStore:
@@ -67,12 +64,12 @@ def history_builder(static: BudgetTables, refresh: Refresh):
             .groupBy("source_file", "chunk")
             .agg(F.max(C.is_discretionary()).alias("any_discretionary"))
         )
-        local = local_history(
+        packed = packed_history(
             wide.where(F.col("budget_type") == F.lit(refresh.budget_type)),
             static.budget_subfunctions,
             keep=("source_file", "chunk"),
         )
-        return local, flags
+        return packed, flags
 
     return build
 
@@ -117,7 +114,7 @@ def stored_history(spark: SparkSession, path: str, static: BudgetTables, refresh
     store = history_store(spark, path)
     flags = store.manifest().where(F.col("budget_type") == F.lit(refresh.budget_type))
     gate = flags.agg(F.max("any_discretionary")).scalar()
-    local = store.payload().drop("source_file", "chunk")
+    local = unpacked_history(store.payload())
     return finish_history(local, gate, target_indices(static, refresh), refresh)
 
 

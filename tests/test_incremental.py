@@ -106,3 +106,13 @@ def test_runs_read_only_new_landings(spark, small):
     newest = one.first()["batch_id"]
     IH.sheet_row_store(spark, work_folder(spark, "test-range")).apply(one, t.account_sheets, build)
     assert f">= {newest}" in seen[0] and f"<= {newest}" in seen[0]
+
+
+def test_store_holds_a_row_per_sheet_row(spark, small):
+    """Years become rows when the history is read, so a run moves and writes no
+    more rows than have landed."""
+    t = load_budget_tables(spark, small)
+    path = work_folder(spark, "test-packed")
+    IH.update_history(spark, t, path)
+    assert IH.history_store(spark, path).payload().count() <= t.account_sheets.count()
+    assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
