@@ -17,7 +17,8 @@ from fiscalflow.operators.cells import account_year_cells_from_wide, wide_from_r
 from fiscalflow.operators.landings import CHUNK_KEY
 from fiscalflow.operators.prices import category_indices, index_column, real_gdp, rebased_index_by_release, unique_by
 from fiscalflow.plans.history import LINE_COLUMNS, Refresh
-from fiscalflow.plans.reports import LINE_KEY
+from fiscalflow.plans.series import LINE_KEY, amounts_by_type, line_releases
+from fiscalflow.session import ensure_checkpoint_dir
 from fiscalflow.sources.tables import BudgetTables
 
 LAGS = range(6)
@@ -94,41 +95,49 @@ def relanding_corrections(tables: BudgetTables) -> DataFrame:
 
 def recoded_account_lines(history: DataFrame, first: int = 2009, last: int = 2022, least: int = 5) -> DataFrame:
     """Pairs of a line that a release drops and one that it adds, whose past
-    amounts are equal in at least ``least`` years and in half of all years.
-
-    Two such series must share one of their rarer amounts: with n amounts and
-    k needed in common, one of the n - k + 1 rarest. Only lines that do are
-    compared, so common amounts such as one thousand dollars pair nothing."""
-    sums = history.groupBy(*LINE_KEY, "base_year", "fy").agg(F.sum("amount").alias("amount"))
-    release = sums.groupBy(*LINE_KEY, "base_year").agg(F.collect_list(F.struct("fy", "amount")).alias("series"))
-    lines = release.groupBy(F.struct(*LINE_KEY).alias("line")).agg(
-        F.collect_set("base_year").alias("releases"), F.collect_list(F.struct("base_year", "series")).alias("all")
-    ).select("line", "releases", F.inline("all"))
+    amounts are equal in at least ``least`` years and in half of all years."""
+    return recoded_lines(line_releases(history, "amount"), first, last, least)
+
+
+def recoded_lines(lines: DataFrame, first: int = 2009, last: int = 2022, least: int = 5) -> DataFrame:
+    """``recoded_account_lines`` from the rows of ``line_releases``.
+
+    Two series can only have amounts in common that a dropped and an added line
+    report. With m of those and k needed, they must share one of the m - k + 1
+    rarest. Only lines that do are compared, so common amounts such as one
+    thousand dollars pair nothing."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    year = F.col("base_year")
     sides = F.array(
-        F.struct((F.col("base_year") + 1).alias("release"), F.lit(True).alias("dropped"), F.array_contains("releases", F.col("base_year") + 1).alias("stays")),
-        F.struct(F.col("base_year").alias("release"), F.lit(False).alias("dropped"), F.array_contains("releases", F.col("base_year") - 1).alias("stays")),
+        F.struct((year + 1).alias("release"), F.lit(True).alias("dropped"), F.array_contains("listed", year + 1).alias("stays")),
+        F.struct(year.alias("release"), F.lit(False).alias("dropped"), F.array_contains("listed", year - 1).alias("stays")),
     )
-    changes = lines.select("line", "series", F.inline(sides)).where(~F.col("stays") & F.col("release").between(first, last))
+    listed = lines.select(F.struct(*LINE_KEY).alias("line"), F.col("releases.base_year").alias("listed"), F.inline("releases"))
+    changes = listed.select("line", "series", F.inline(sides)).where(~F.col("stays") & F.col("release").between(first, last))
     past = F.filter("series", lambda x: (x["fy"] <= F.col("release") - 3) & (x["amount"] != 0))
+    past = F.transform(past, lambda x: F.struct(x["fy"].alias("fy"), x["amount"].alias("amount")))
     changes = changes.select("release", "dropped", "line", past.alias("series")).where(F.size("series") >= least)
+    # Stored, so that the numbers stay the same for all that follows.
+    changes = changes.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
-    amounts = changes.select("release", "dropped", "line", F.inline("series"))
-    usage = amounts.groupBy("release", "fy", "amount").agg(F.count("*").alias("uses"))
-    ranked = amounts.join(usage, ["release", "fy", "amount"]).groupBy("release", "dropped", "line").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "fy", "amount"))).alias("series")
+    amounts = changes.select("release", "dropped", "id", F.inline("series"))
+    usage = amounts.groupBy("release", "fy", "amount").agg(F.count("*").alias("uses"), F.count_if("dropped").alias("drops"))
+    shared = amounts.join(usage.where("drops > 0 AND drops < uses"), ["release", "fy", "amount"]).groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "fy", "amount"))).alias("shared")
     )
-    n = F.size("series")
-    rare = F.slice("series", F.lit(1), n - F.greatest(F.lit(least), F.ceil(n / 2).cast("int")) + 1)
-    keyed = ranked.select("release", "dropped", "line", "series", F.explode(rare).alias("key"))
-    old = keyed.where("dropped").select("release", "key", F.col("line").alias("old"), F.col("series").alias("old_series"))
-    new = keyed.where("NOT dropped").select("release", "key", F.col("line").alias("new"), F.col("series").alias("new_series"))
+    needed = F.greatest(F.lit(least), F.ceil(F.size("series") / 2).cast("int"))
+    matched = changes.join(shared, "id").withColumn("needed", needed).where(F.size("shared") >= F.col("needed"))
+    keyed = matched.select("release", "dropped", "id", F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("key"))
+    side = lambda dropped, name: keyed.where(F.col("dropped") == dropped).select("release", "key", F.col("id").alias(name))
+    pairs = side(True, "old_id").join(side(False, "new_id"), ["release", "key"]).select("release", "old_id", "new_id").distinct()
+
+    of = lambda name: matched.select(F.col("id").alias(f"{name}_id"), F.col("line").alias(name), F.col("series").alias(f"{name}_series"))
     years_equal = F.size(F.array_intersect("old_series", "new_series")).cast("long")
     years_either = F.size(F.array_union("old_series.fy", "new_series.fy")).cast("long")
-    pairs = old.join(new, ["release", "key"]).select(
+    compared = pairs.join(of("old"), "old_id").join(of("new"), "new_id").select(
         F.col("release").alias("base_year"), "old", "new", years_equal.alias("years_equal"), years_either.alias("years_either")
     )
-    found = pairs.where((F.col("years_equal") >= least) & (2 * F.col("years_equal") >= F.col("years_either"))).distinct()
-    return found.select(
+    return compared.where((F.col("years_equal") >= least) & (2 * F.col("years_equal") >= F.col("years_either"))).select(
         "base_year", *[F.col(f"old.{c}").alias(f"old_{c}") for c in LINE_KEY], *[F.col(f"new.{c}").alias(f"new_{c}") for c in LINE_KEY],
         "years_equal", "years_either",
     )
@@ -155,10 +164,10 @@ def outlay_rates(histories: DataFrame, release: int = 2022, first: int = 1981, l
 
     Spark reduces the observations to sums of products, a row per function;
     only those reach the solver."""
-    of = lambda kind: F.sum(F.when(F.col("budget_type") == kind, F.col("amount")).otherwise(0.0))
-    line = ["function_code", *LINE_KEY]
-    sums = histories.where(F.col("base_year") == release).groupBy(*line, "fy").agg(of(OUTLAYS).alias("spent"), of(BUDGET_AUTHORITY).alias("granted"))
-    years = sums.groupBy(*line).agg(F.map_from_entries(F.collect_list(F.struct("fy", F.struct("spent", "granted")))).alias("years"))
+    listed = amounts_by_type(histories.where(F.col("base_year") == release))
+    series = line_releases(listed, "budget_authority", "outlays", by=("function_code",)).select("function_code", F.inline("releases"))
+    dated = F.transform("series", lambda x: F.struct(x["fy"], F.struct(x["outlays"].alias("spent"), x["budget_authority"].alias("granted"))))
+    years = series.select("function_code", F.map_from_entries(dated).alias("years"))
     at = lambda fy, what: F.coalesce(F.try_element_at("years", fy)[what], F.lit(0.0))
     dated = years.select("function_code", "years", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("fy"))
     seen = dated.select("function_code", at(F.col("fy"), "spent").alias("y"), *[at(F.col("fy") - k, "granted").alias(f"x{k}") for k in LAGS])

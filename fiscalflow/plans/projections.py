@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.operators.prices import deflated_column, unique_by
-from fiscalflow.plans.comparisons import recoded_account_lines
+from fiscalflow.plans.comparisons import recoded_lines
 from fiscalflow.plans.crosswalk import connected_labels
 from fiscalflow.plans.history import Refresh
-from fiscalflow.plans.reports import LINE_KEY
+from fiscalflow.plans.series import LINE_KEY, line_releases
 from fiscalflow.session import ensure_checkpoint_dir
 
 
@@ -18,14 +18,6 @@ def _line(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in LINE_KEY])
 
 
-def line_sums(history: DataFrame, *amounts: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """``amounts`` summed per account line, release and fiscal year. The sums are
-    checkpointed, as their readers go over them several times and the sheets
-    behind them are far larger."""
-    ensure_checkpoint_dir(history.sparkSession)
-    return history.groupBy(*LINE_KEY, *by, "base_year", "fy").agg(*[F.sum(a).alias(a) for a in amounts]).checkpoint()
-
-
 def account_panel(history: DataFrame, refresh: Refresh = Refresh()) -> DataFrame:
     """One outlays series per account, across code changes.
 
@@ -34,18 +26,23 @@ def account_panel(history: DataFrame, refresh: Refresh = Refresh()) -> DataFrame
     release only, the newest that lists any of the account's lines; its smallest
     line there names the account."""
     real = deflated_column(refresh.target_year)
-    sums = line_sums(history, "amount", real)
-    pairs = recoded_account_lines(sums).select(_line("old_").alias("old"), _line("new_").alias("new"))
+    releases = line_releases(history, "amount", real)
+    ensure_checkpoint_dir(history.sparkSession)
+    releases = releases.checkpoint()
+    pairs = recoded_lines(releases).select(_line("old_").alias("old"), _line("new_").alias("new"))
     linked = pairs.select(F.struct("old", "new").alias("group"), F.explode(F.array("old", "new")).alias("node")).checkpoint()
     labels = connected_labels(linked, linked.select("node").distinct())
-    lines = sums.select(_line().alias("line"), "base_year", "fy", "amount", real)
-    lines = lines.join(labels, F.col("line") == F.col("node"), "left").withColumn("account", F.coalesce("label", "line")).drop("node", "label")
+    # Of a line's own releases, only its newest can be its account's newest.
+    lines = releases.select(_line().alias("line"), F.array_min("releases.base_year").alias("oldest"), F.array_max("releases").alias("newest"))
+    lines = lines.join(labels, F.col("line") == F.col("node"), "left").select(
+        F.coalesce("label", "line").alias("account"), "line", "oldest", "newest.*"
+    )
     accounts = lines.groupBy("account").agg(
         F.min(F.struct((-F.col("base_year")).alias("age"), "line")).alias("newest"),
-        F.min("base_year").alias("first_release"),
-        F.count_distinct("line").alias("lines"),
+        F.min("oldest").alias("first_release"),
+        F.count("*").alias("lines"),
     ).select("account", (-F.col("newest.age")).alias("base_year"), F.col("newest.line").alias("name"), "first_release", "lines")
-    series = lines.groupBy("account", "base_year", "fy").agg(F.sum("amount").alias("amount"), F.sum(real).alias(real))
+    series = lines.select("account", "base_year", F.inline("series")).groupBy("account", "base_year", "fy").agg(F.sum("amount").alias("amount"), F.sum(real).alias(real))
     return series.join(accounts, ["account", "base_year"]).select("name.*", "fy", "base_year", "amount", real, "first_release", "lines")
 
 
@@ -58,8 +55,10 @@ def projection_change_drivers(history: DataFrame, deflators: DataFrame, first: i
     codes. Prices are each release's own, relative to the last year that was
     actual in both. Without one usable index for each, the price and real
     changes are null."""
-    sums = line_sums(history, "amount", by=("function_code",))
-    pairs = recoded_account_lines(sums, first, last)
+    ensure_checkpoint_dir(history.sparkSession)
+    releases = line_releases(history, "amount", by=("function_code",)).checkpoint()
+    sums = releases.select(*LINE_KEY, "function_code", F.inline("releases"))
+    pairs = recoded_lines(line_releases(sums.withColumnRenamed("series", "amounts"), "amount"), first, last)
     recoded = pairs.select("base_year", F.explode(F.array(_line("old_"), _line("new_"))).alias("recoded_line"))
     recoded = recoded.groupBy("recoded_line").agg(F.collect_set("base_year").alias("recoded"))
     listed = sums.groupBy(_line().alias("listed_line")).agg(F.collect_set("base_year").alias("releases"))
@@ -71,12 +70,15 @@ def projection_change_drivers(history: DataFrame, deflators: DataFrame, first: i
         F.struct(year.alias("release"), F.lit(0.0).alias("before"), F.col("amount").alias("after"), (year - 1).alias("other")),
         F.struct((year + 1).alias("release"), F.col("amount").alias("before"), F.lit(0.0).alias("after"), (year + 1).alias("other")),
     )
-    estimates = sums.select(_line().alias("line"), "function_code", "fy", F.inline(roles)).where(
+    near = F.filter("series", lambda x: x["fy"] >= year - 1)
+    estimates = sums.select(_line().alias("line"), "function_code", "base_year", near.alias("series")).where(F.size("series") > 0)
+    estimates = estimates.join(listed, F.col("line") == F.col("listed_line")).select("function_code", "releases", "recoded", "base_year", F.inline("series"))
+    estimates = estimates.select("function_code", "releases", "recoded", "fy", F.inline(roles)).where(
         F.col("release").between(first, last) & F.col("fy").between(F.col("release") - 1, F.col("release") + 3)
     )
     continues = F.array_contains("releases", F.col("other")) | F.coalesce(F.array_contains("recoded", F.col("release")), F.lit(False))
     part = lambda condition, amount: F.sum(F.when(condition, F.col(amount)).otherwise(0.0))
-    changes = estimates.join(listed, F.col("line") == F.col("listed_line")).groupBy("release", "function_code", "fy").agg(
+    changes = estimates.groupBy("release", "function_code", "fy").agg(
         F.sum("before").alias("previous_amount"),
         F.sum("after").alias("amount"),
         part(~continues, "after").alias("added"),
