@@ -3,8 +3,10 @@ are not read from the tables are made up for the tests."""
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from fiscalflow import jobs
 from fiscalflow.functions.text import AMOUNT_NUMBER_PATTERN, parse_amount
 from fiscalflow.plans.series import LINE_KEY, line_releases
 
@@ -23,6 +25,13 @@ def test_packed_and_long_rows_give_the_same_sums(spark):
         assert len(found) == 4
 
 
+@pytest.mark.parametrize("job", [jobs.account_revisions_between_releases])
+def test_amounts_are_not_shuffled_one_by_one(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("account_code" in k for k in keys) and not any("account_code" in k and "fy#" in k for k in keys)
+
+
 def test_amounts_read_alike_with_and_without_search(spark):
     texts = ["0", "-0", "12", "-3", " 12 ", "+7", "00012", "12\n", "1,250", "(9)", "12 est.", "n.a.", "", "-", "--5", "1e3", ".5", "9" * 18, "9" * 25, "1 2"]
     found = spark.createDataFrame([(t,) for t in [*texts, None]], "cell string").select("cell", parse_amount("cell").alias("n")).collect()
