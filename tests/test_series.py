@@ -25,7 +25,7 @@ def test_packed_and_long_rows_give_the_same_sums(spark):
         assert len(found) == 4
 
 
-@pytest.mark.parametrize("job", [jobs.account_revisions_between_releases, jobs.outlay_rates])
+@pytest.mark.parametrize("job", [jobs.account_revisions_between_releases, jobs.outlay_rates, jobs.budget_authority_vs_outlays])
 def test_amounts_are_not_shuffled_one_by_one(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
