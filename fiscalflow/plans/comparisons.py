@@ -31,7 +31,8 @@ def _nonzero(column: str) -> F.Column:
 def account_history_by_release_year(history: DataFrame, deflators: DataFrame, refresh: Refresh = Refresh()) -> DataFrame:
     """Amounts in dollars of their release's own year, by that release's price
     table, and from there in target-year dollars, by the target release's
-    table. A missing, repeated or zero index leaves the amounts null."""
+    table. A missing, repeated or zero index leaves the amounts null. The
+    indices, one row per release and year, are broadcast."""
     own = unique_by(rebased_index_by_release(deflators), ["table_base_year", "fy"], ["index_rebased"]).select(
         F.col("table_base_year").alias("base_year"), "fy", _nonzero("index_rebased").alias("deflator_index_release")
     )
@@ -40,7 +41,7 @@ def account_history_by_release_year(history: DataFrame, deflators: DataFrame, re
         F.col("fy").alias("base_year"), _nonzero(target).alias("deflator_index_link")
     )
     deflated = F.col("amount") / F.col("deflator_index_release")
-    return history.join(own, ["base_year", "fy"], "left").join(link, "base_year", "left").select(
+    return history.join(F.broadcast(own), ["base_year", "fy"], "left").join(F.broadcast(link), "base_year", "left").select(
         *LINE_COLUMNS,
         "deflator_index_release",
         deflated.alias("amount_deflated_release"),
@@ -58,7 +59,7 @@ def category_deflated_accounts(history: DataFrame, tables: BudgetTables, year: i
     anchor = indices.where(F.col("fy") == year).select(F.struct("security", "other")).scalar()
     index = F.when(F.col("national_defense") == C.YES, F.col("security") / anchor["security"]).otherwise(F.col("other") / anchor["other"])
     name = f"deflator_index_category_{year}"
-    return history.join(indices, "fy", "left").select(
+    return history.join(F.broadcast(indices), "fy", "left").select(
         *history.columns, index.alias(name), (F.col("amount") / index).alias(f"amount_deflated_category_{year}")
     )
 
@@ -75,7 +76,7 @@ def relanding_corrections(tables: BudgetTables) -> DataFrame:
         "batch_id", *CHUNK_KEY, F.lag("batch_id").over(order).alias("previous_batch_id"), F.lead("batch_id").over(order).alias("next_batch_id")
     )
     relanded = landings.where("previous_batch_id IS NOT NULL OR next_batch_id IS NOT NULL")
-    rows = tables.account_sheets.join(relanded, "batch_id").dropDuplicates(["batch_id", "sheet_row"])
+    rows = tables.account_sheets.join(F.broadcast(relanded), "batch_id").dropDuplicates(["batch_id", "sheet_row"])
     rows = rows.withColumns({"base_year": release_year("source_file"), "budget_type": release_budget_type("source_file")})
     keep = ("batch_id", "previous_batch_id", "next_batch_id")
     cells = account_year_cells_from_wide(wide_from_rows(rows, tables.sheet_headers, keep), keep)
