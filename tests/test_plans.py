@@ -1,7 +1,7 @@
 """Plan shape: the fact path stays in the JVM, joins lookups by broadcast
 and reads only the columns it needs."""
 
-from fiscalflow import jobs
+from fiscalflow import jobs, steps
 from fiscalflow.plans.history import account_history, current_accounts, release_history
 from fiscalflow.sources.tables import load_budget_tables
 
@@ -18,6 +18,23 @@ def test_history_has_no_python_and_no_shuffle_join(spark, small):
         assert node not in plan, node
 
 
+def test_sheets_stay_in_place_beside_large_manifests(spark, small):
+    """Many landings or price tables make the small tables exceed Spark's own
+    limit; the sheet and history rows must not be shuffled for that."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        plans = [_plan(query(spark, small)) for query in (
+            jobs.account_history, jobs.account_history_budget_authority, jobs.account_history_by_release_year,
+            steps.drop_zero_amounts, steps.attach_budget_function,
+        )]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in plans:
+        sheets = next(i for i, line in enumerate(plan.splitlines()) if "account_sheets" in line)
+        above = "\n".join(line for line in plan.splitlines()[:sheets])
+        assert "Exchange hashpartitioning" not in above and "SortMergeJoin" not in above
+
+
 def test_reports_aggregate_partially(spark, small):
     plan = _plan(jobs.agency_totals_by_year(spark, small))
     assert plan.count("HashAggregate") >= 2 or "partial_" in plan
