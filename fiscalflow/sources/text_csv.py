@@ -2,10 +2,9 @@
 
 A single multi-file CSV scan applies one header to every file by position,
 which files amounts under the wrong years when releases differ in layout.
-The header rows of all files are therefore read first, in one job that takes no
-more than the first record of each. ``read_text_csv`` then scans the files of
-each header together and unions them by column name; ``read_csv_cells`` scans all
-files at once and leaves the cells in their places, with the headers beside them.
+The header rows of all files are therefore read first, in one job. One scan then
+reads the cells of all files: ``read_text_csv`` lines them up by column name;
+``read_csv_cells`` leaves them in their places, with the headers beside them.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,33 +69,23 @@ def numbered_names(headers: list[str]) -> list[str]:
 
 
 def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first record of the lines of one file, cells trimmed."""
-    at = []
-
-    def lines():
-        for batch in batches:
-            at.append(batch)
-            for line in batch["value"].to_pylist():
-                yield line + "\n"
-
-    record = next((r for r in csv.reader(lines()) if r), None)
-    if record is not None:
-        yield pa.RecordBatch.from_arrays(
-            [at[0]["path"][:1], at[0]["start"][:1], pa.array([[h.strip(WHITE_SPACE) for h in record]])], names=["path", "start", "header"]
-        )
+    """The first record of every file among the lines, cells trimmed. The lines of
+    a file come one after another."""
+    lines = (line for batch in batches for line in zip(batch["path"].to_pylist(), batch["value"].to_pylist()))
+    for path, of_file in groupby(lines, key=itemgetter(0)):
+        record = next((r for r in csv.reader(line + "\n" for _, line in of_file) if r), None)
+        if record is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([[h.strip(WHITE_SPACE) for h in record]])], names=["path", "header"])
 
 
 def file_headers(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
     """(path, header array<string>) of every CSV file that has any record, read
-    in one job. Each file gets a task that stops after its first record."""
-    apart = spark.newSession()
-    # Files are packed into one task until their sizes and these costs reach the limit.
-    apart.conf.set("spark.sql.files.maxPartitionBytes", "128m")
-    apart.conf.set("spark.sql.files.openCostInBytes", "128m")
-    files = apart.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(paths)
-    lines = files.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    in one job. A task takes many small files, so that thousands of them do not
+    cost a task and a Python worker each."""
+    files = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(paths)
+    lines = files.where("_metadata.file_block_start = 0").select("value", F.col("_metadata.file_path").alias("path"))
     found = work_folder(spark, "headers")
-    lines.mapInArrow(first_records, "path string, start long, header array<string>").where("start = 0").drop("start").write.parquet(found)
+    lines.mapInArrow(first_records, "path string, header array<string>").write.parquet(found)
     return spark.read.schema("path string, header array<string>").parquet(found)
 
 
@@ -118,7 +108,7 @@ def read_csv_cells(spark: SparkSession, path: str, pattern: str = "*.csv") -> tu
 
 def trimmed(cell: F.Column) -> F.Column:
     """A cell without white space around it; null if nothing is left."""
-    return F.nullif(F.regexp_replace(cell, r"^\s+|\s+$", ""), F.lit(""))
+    return F.nullif(F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def text_cell(cell: F.Column) -> F.Column:
@@ -132,52 +122,40 @@ def read_text_csv(
     clean_names: bool = False,
     file_column: str | None = "source_file",
 ) -> DataFrame:
-    """Read CSV files as text: cells are trimmed, empty cells and 'NA' are
-    null. Files with different headers are scanned separately and unioned
-    by name, so a column missing from some files is null there. With
-    ``file_column`` each row carries the name of its file."""
+    """Read CSV files, or all files in folders, as text: cells are trimmed, empty
+    cells and 'NA' are null. Columns are lined up by name, so a column missing
+    from some files is null there. With ``file_column`` each row carries the name
+    of its file.
+
+    One scan reads all files. What the columns of a file are called follows from
+    its header, one short row per file, and from the table of different headers;
+    both are broadcast."""
     if not paths:
         raise ValueError("no CSV files given")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in sorted(file_headers(spark, paths).collect()):
-        groups.setdefault(tuple(header), []).append(unquote(path))
-    # Expressions are passed as SQL text, one call per layout, which keeps
-    # plan building cheap for wide files with many layouts.
-    selections = []
-    for header, files in groups.items():
+    headers = file_headers(spark, paths)
+    layouts = headers.groupBy("header").agg(F.min("path").alias("first")).orderBy("first").collect()
+    if not layouts:
+        raise ValueError("none of the CSV files has a record")
+    named = []
+    for layout in layouts:
         # A header with no usable text is named by its position.
-        given = [h if h.strip() else f"column_{i + 1}" for i, h in enumerate(header)]
+        given = [h if h.strip() else f"column_{i + 1}" for i, h in enumerate(layout["header"])]
         names = clean_column_names(given) if clean_names else numbered_names(given)
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        df = _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(files)
-        exprs = {n: _text_cell_sql(f"_c{i}") for i, n in enumerate(names)}
-        if file_column:
-            exprs[file_column] = "element_at(split(_metadata.file_path, '/'), -1)"
-        selections.append((df, exprs))
-    if not selections:
-        raise ValueError("none of the CSV files has a record")
-    # Every layout is aligned to the union of all column names (first-seen
-    # order) and the layouts are unioned by position in a balanced tree.
-    all_names: list[str] = []
-    for _, exprs in selections:
-        all_names.extend(n for n in exprs if n not in all_names)
-    frames = [
-        df.selectExpr(*[f"{exprs.get(n, 'CAST(NULL AS STRING)')} AS {_quote(n)}" for n in all_names])
-        for df, exprs in selections
-    ]
-    while len(frames) > 1:
-        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
-    return frames[0]
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text_cell_sql(column: str) -> str:
-    """A cell trimmed of surrounding white space; empty and 'NA' are null."""
-    trimmed = f"regexp_replace({_quote(column)}, '^\\\\s+|\\\\s+$', '')"
-    return f"CASE WHEN {trimmed} IN ('', 'NA') THEN CAST(NULL AS STRING) ELSE {trimmed} END"
+        named.append({name: i + 1 for i, name in enumerate(names)} | ({file_column: None} if file_column else {}))
+    all_names = list(dict.fromkeys(name for names in named for name in names))
+    positions = spark.createDataFrame(
+        [(layout["header"], i, [names.get(name) for name in all_names]) for i, (layout, names) in enumerate(zip(layouts, named))],
+        "header array<string>, layout int, positions array<int>",
+    )
+    of_file = headers.join(F.broadcast(positions.select("header", "layout")), "header").select("path", "layout")
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(len(x["header"]) for x in layouts))])
+    files = _csv_reader(spark).option("recursiveFileLookup", True).schema(schema).option("enforceSchema", True).csv(paths)
+    rows = files.select(F.col("_metadata.file_path").alias("path"), F.transform(F.array(*schema.names), text_cell).alias("cells"))
+    placed = rows.join(F.broadcast(of_file), "path").join(F.broadcast(positions.drop("header")), "layout")
+    file_name = F.element_at(F.split("path", "/"), -1)
+    return placed.select(*[
+        (file_name if name == file_column else F.try_element_at("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(all_names)
+    ])
 
 
 def read_release_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -144,6 +144,19 @@ def test_headers_are_read_in_one_job(spark):
     assert named.where("source_file = 'late.csv' AND header = 'a'").first()["col_no"] == 1
 
 
+def test_many_small_files_share_tasks(spark):
+    folder = _local(work_folder(spark, "small-csv"))
+    os.makedirs(folder)
+    # Made-up files with columns in changing places; the last cell has no header.
+    for i in range(120):
+        with open(f"{folder}/f{i}.csv", "w", newline="") as f:
+            f.write(f"a,b\r\n {i} ,NA,x\r\n" if i % 2 else f"b,c,a\r\n,z,{i}\r\n")
+    assert len(os.listdir(_local(file_headers(spark, folder).inputFiles()[0].rsplit("/", 1)[0]))) < 120
+    rows = read_text_csv(spark, [folder])
+    assert rows.rdd.getNumPartitions() < 60
+    assert {(r["source_file"], r["a"], r["b"], r["c"]) for r in rows.collect()} == {(f"f{i}.csv", str(i), None, None if i % 2 else "z") for i in range(120)}
+
+
 def test_sheets_are_delivered_in_complete_parts(spark):
     folder = work_folder(spark, "delivered")
     rows = [(name, ["n", "text"], i, [str(i), 'a "b", c' if i % 2 else None]) for name in ("x.csv", "y.xls") for i in range(1, 26)]
