@@ -46,11 +46,21 @@ def account_cells(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     sheets = stored(workbook_cells(spark, folder, f"{ACCOUNT_FILES}.xlsx"), "workbook-cells")
     first = F.min(F.when(F.size("cells") > 0, F.struct("sheet_row", "cells"))).alias("first")
     tops = sheets.groupBy("source_file").agg(first).select("source_file", F.col("first.sheet_row").alias("top"), F.col("first.cells").alias("header"))
-    below = sheets.join(tops.select("source_file", "top"), "source_file").where("sheet_row > top").select("source_file", "cells")
+    below = sheets.join(F.broadcast(tops.select("source_file", "top")), "source_file").where("sheet_row > top").select("source_file", "cells")
     named = tops.select("source_file", F.posexplode("header").alias("pos", "header")).select("source_file", (F.col("pos") + 1).alias("col_no"), "header")
     return stored(rows.unionByName(below), "account-cells"), stored(headers.unionByName(named).where("header IS NOT NULL"), "account-headers")
 
 
+def shared_layouts(headers: DataFrame) -> DataFrame:
+    """(source_file, layout, base_year, budget_type): for every file, the first
+    one that has the same header, and the file's release."""
+    names = headers.groupBy("source_file").agg(F.sort_array(F.collect_list(F.struct("col_no", "header"))).alias("names"))
+    first = names.groupBy("names").agg(F.min("source_file").alias("layout"))
+    return names.join(first, "names").select(
+        "source_file", "layout", release_year("source_file").alias("base_year"), release_budget_type("source_file").alias("budget_type")
+    )
+
+
 def history_from_files(spark: SparkSession, folder: str, index_base_map: DataFrame, lookup: str = "Budget_Functions.csv", refresh: Refresh = Refresh()) -> DataFrame:
     """The account history (see ``history.account_history``) of the files in
     ``folder``, with the function lookup in the file named ``lookup``.
@@ -60,7 +70,10 @@ def history_from_files(spark: SparkSession, folder: str, index_base_map: DataFra
     the releases without them. Every file must have a name of its own."""
     rows, headers = account_cells(spark, folder)
     more = tuple(sorted(r["clean_name"] for r in other_descriptors(headers).collect()))
-    tagged = rows.withColumns({"base_year": release_year("source_file"), "budget_type": release_budget_type("source_file")})
+    # Thousands of files share a few dozen headers, so rows are placed by those.
+    files = stored(shared_layouts(headers), "account-layouts")
+    tagged = rows.join(F.broadcast(files), "source_file").drop("source_file").withColumnRenamed("layout", "source_file")
+    headers = headers.join(files.select(F.col("layout").alias("source_file")), "source_file", "left_semi")
     wide = wide_from_rows(tagged, headers, more=more).where(F.col("budget_type") == refresh.budget_type)
     functions = read_text_csv(spark, [f"{folder.rstrip('/')}/{lookup}"], clean_names=True, file_column=None)
     prices = stored(workbook_cells(spark, folder, PRICE_FILES), "price-cells")
