@@ -6,14 +6,15 @@ of a chunk replaces all earlier ones. Every run writes what it changed into
 folders of its own (``run_id=...``) and records, per changed chunk, a
 pointer to the run holding the chunk's current content. Nothing is ever
 overwritten or deleted: a reader follows the newest committed pointer of
-each chunk, and the join on partition columns lets Spark prune every
-superseded folder before reading (dynamic partition pruning). Releases and
+each chunk, and the join on partition columns lets Spark prune folders with
+superseded content only before reading (dynamic partition pruning). Releases and
 chunks that did not change are never rewritten.
 
 Layout under ``path`` (one sub-folder per run in each):
 
-- ``payload/run_id=R/source_file=F/chunk=C/``: rows of the chunks run R
-  changed;
+- ``payload/run_id=R/source_file=F/``: rows of the chunks run R changed. The
+  chunks of a file lie together, as a folder for each would soon be tens of
+  thousands;
 - ``manifest/run_id=R/``: per changed chunk, its current landing (batch_id,
   landed_at), release tags, and whether any of its rows is discretionary
   (the input of the table-wide security test);
@@ -146,10 +147,11 @@ class ChunkStore:
     def payload(self) -> DataFrame:
         """Stored rows of all current landings. Only parts with stored rows
         are followed; the join on the partition columns lets dynamic partition
-        pruning skip the folders of superseded content."""
+        pruning skip the folders of superseded content. Parts are one short row
+        per chunk and run and are broadcast, so the stored rows stay in place."""
         pointers = self.parts().where(F.col("payload_rows") > 0).select("run_id", *PARTITION)
         rows = self._read("payload", self._payload_full())
-        return rows.join(pointers, ["run_id", *PARTITION]).drop("run_id")
+        return rows.join(F.broadcast(pointers), ["run_id", *PARTITION]).drop("run_id")
 
     def _payload_full(self) -> T.StructType:
         return T.StructType(
@@ -209,9 +211,9 @@ class ChunkStore:
         if n_changed:
             payload, flags = build(rows.join(changed, "batch_id"))
             stored = payload.select(*[F.col(f.name) for f in self.payload_schema.fields], *PARTITION)
-            # Rows of a chunk are brought together first, so that a run writes
-            # few files for each; a large chunk is split by its size.
-            self._write(stored.hint("rebalance", *PARTITION), "payload", run_id, PARTITION)
+            # Rows of a file are brought together first, so that a run writes
+            # few files for each; a large one is split by its size.
+            self._write(stored.hint("rebalance", "source_file"), "payload", run_id, ["source_file"])
             # Rows per chunk, counted on this run's own new folder.
             written = (
                 self.spark.read.schema(_with_run(self._payload_full()))

@@ -116,3 +116,16 @@ def test_store_holds_a_row_per_sheet_row(spark, small):
     IH.update_history(spark, t, path)
     assert IH.history_store(spark, path).payload().count() <= t.account_sheets.count()
     assert same_bag(IH.stored_history(spark, path, t).collect(), H.account_history(t).collect()) is None
+
+
+def test_chunks_of_a_file_share_a_folder(spark):
+    """Landings come in chunks of some hundred rows, so a folder for each would
+    make listing the store the main work."""
+    at = dt.datetime(2021, 5, 1)
+    landings = spark.createDataFrame([(i, "BUDGET-2022-DB-2.csv", i, at) for i in range(30)], "batch_id long, source_file string, chunk int, landed_at timestamp")
+    rows = spark.createDataFrame([(i, 1, [str(i)]) for i in range(30)], "batch_id long, sheet_row long, cells array<string>")
+    store = IH.sheet_row_store(spark, work_folder(spark, "test-folders"))
+    assert store.apply(landings, rows, IH.sheet_row_builder) == 30
+    stored = store.payload()
+    assert {(r["chunk"], r["cells"][0]) for r in stored.collect()} == {(i, str(i)) for i in range(30)}
+    assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles() if "/payload/" in path}) == 1
