@@ -73,12 +73,9 @@ def split_landed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _merge_into(store: ChunkStore, build, checkpoint: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            manifest, rows = split_landed(batch)
-            store.apply(manifest, rows, build, name=f"{checkpoint} {epoch_id}")
-        finally:
-            batch.unpersist()
+        # Reading the delivered files again costs less than keeping all cells in memory.
+        manifest, rows = split_landed(batch)
+        store.apply(manifest, rows, build, name=f"{checkpoint} {epoch_id}")
 
     return merge
 
