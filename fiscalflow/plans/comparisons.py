@@ -11,13 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS, release_budget_type, release_year
+from fiscalflow.functions.text import BUDGET_AUTHORITY, OUTLAYS, pad_code, release_budget_type, release_year
 from fiscalflow.operators import classify as C
-from fiscalflow.operators.cells import account_year_cells_from_wide, wide_from_rows
+from fiscalflow.operators.cells import wide_from_rows, year_amounts
 from fiscalflow.operators.landings import CHUNK_KEY
 from fiscalflow.operators.prices import category_indices, index_column, real_gdp, rebased_index_by_release, unique_by
 from fiscalflow.plans.history import LINE_COLUMNS, Refresh
-from fiscalflow.plans.series import LINE_KEY, amounts_by_type, line_releases
+from fiscalflow.plans.series import LINE_KEY, amounts_by_type, line_releases, sum_by_year
 from fiscalflow.session import ensure_checkpoint_dir
 from fiscalflow.sources.tables import BudgetTables
 
@@ -68,28 +68,41 @@ def relanding_corrections(tables: BudgetTables) -> DataFrame:
     """Amounts per account line and year that a re-landed file chunk changed
     by half a dollar or more against the landing it replaced.
 
-    Every landing's sums count once for itself and once, as previous amounts,
-    for the landing after it, so that one grouping compares them. Rows of
-    chunks that landed once are left out before anything is shuffled."""
+    Rows keep their amounts in an array and meet by line, once with those of the
+    landing before and once with those of the landing after, so that tasks hold a
+    line's years only while they compare them. Rows of chunks that landed once are
+    left out before anything is shuffled."""
     order = Window.partitionBy(*CHUNK_KEY).orderBy("landed_at", "batch_id")
     landings = tables.load_batches.select(
         "batch_id", *CHUNK_KEY, F.lag("batch_id").over(order).alias("previous_batch_id"), F.lead("batch_id").over(order).alias("next_batch_id")
     )
     relanded = landings.where("previous_batch_id IS NOT NULL OR next_batch_id IS NOT NULL")
-    rows = tables.account_sheets.join(F.broadcast(relanded), "batch_id").dropDuplicates(["batch_id", "sheet_row"])
+    rows = tables.account_sheets.join(F.broadcast(relanded), "batch_id")
     rows = rows.withColumns({"base_year": release_year("source_file"), "budget_type": release_budget_type("source_file")})
-    keep = ("batch_id", "previous_batch_id", "next_batch_id")
-    cells = account_year_cells_from_wide(wide_from_rows(rows, tables.sheet_headers, keep), keep)
-    sums = cells.groupBy(*keep, *LINE_KEY, "fy").agg(F.sum("amount").alias("sum"))
-    itself = F.struct(F.when(F.col("previous_batch_id").isNotNull(), F.col("batch_id")).alias("later"), F.lit(0.0).alias("before"), F.col("sum").alias("after"))
-    replaced = F.struct(F.col("next_batch_id").alias("later"), F.col("sum").alias("before"), F.lit(0.0).alias("after"))
+    wide = wide_from_rows(rows, tables.sheet_headers, ("batch_id", "sheet_row", "previous_batch_id", "next_batch_id"))
+    packed = wide.withColumns({"subfunction_code": pad_code("subfunction_code"), "amounts": year_amounts()}).select(
+        "batch_id", "sheet_row", "previous_batch_id", "next_batch_id", *LINE_KEY, "amounts"
+    )
+    # Copies of a row rarely lie in one task, so they are looked for after the shuffle only.
+    once = packed.repartition("batch_id", "sheet_row").dropDuplicates(["batch_id", "sheet_row"]).where(F.size("amounts") > 0)
+    itself = F.struct(F.when(F.col("previous_batch_id").isNotNull(), F.col("batch_id")).alias("later"), F.lit(False).alias("replaced"))
+    replaced = F.struct(F.col("next_batch_id").alias("later"), F.lit(True).alias("replaced"))
+    sides = once.select(*LINE_KEY, "amounts", F.inline(F.array(itself, replaced))).where("later IS NOT NULL")
+    of_side = lambda side: sum_by_year(F.flatten(F.collect_list(F.when(side, F.col("amounts")))), ("amount",))
+    lines = sides.repartition("later", *LINE_KEY).groupBy("later", *LINE_KEY).agg(
+        F.map_from_entries(of_side(F.col("replaced"))).alias("before"), F.map_from_entries(of_side(~F.col("replaced"))).alias("after")
+    )
+    amount = lambda side, year: F.coalesce(F.try_element_at(side, year), F.lit(0.0))
+    years = F.transform(
+        F.array_union(F.map_keys("before"), F.map_keys("after")),
+        lambda year: F.struct(year.alias("fy"), amount("before", year).alias("previous_amount"), amount("after", year).alias("amount")),
+    )
     compared = (
-        sums.select(*LINE_KEY, "fy", F.inline(F.array(itself, replaced))).where("later IS NOT NULL")
-        .groupBy("later", *LINE_KEY, "fy").agg(F.sum("before").alias("previous_amount"), F.sum("after").alias("amount"))
+        lines.select("later", *LINE_KEY, F.inline(years))
         .withColumn("correction", F.col("amount") - F.col("previous_amount"))
         .where(F.abs("correction") >= 0.5)
     )
-    return compared.join(relanded, F.col("later") == F.col("batch_id")).select(
+    return compared.join(F.broadcast(relanded), F.col("later") == F.col("batch_id")).select(
         "batch_id", "previous_batch_id", *CHUNK_KEY, *LINE_KEY, "fy", "previous_amount", "amount", "correction"
     )
 

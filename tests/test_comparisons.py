@@ -2,6 +2,7 @@
 plain versions in Python. All accounts and amounts are made up for the tests."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -45,6 +46,12 @@ def test_corrections_by_later_landings(landed):
     }
 
 
+def test_corrections_group_lines_not_their_years(landed):
+    plan = K.relanding_corrections(landed)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("account_code#" in keys for keys in grouped) and not any("fy#" in keys for keys in grouped)
+
+
 def test_rows_of_every_chunk_are_accounted_for(landed):
     columns = ["chunk", "batch_id", "delivered_rows", "superseded_rows", "quarantined_rows", "history_rows", "overlap_rows", "unused_rows"]
     found = {tuple(r) for r in Q.chunk_reconciliation(landed).select(columns).collect()}
