@@ -12,7 +12,7 @@ import csv
 import io
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def put_file(folder: str, name: str, content: bytes) -> None:
 def csv_bytes(rows: list[list[str | None]]) -> bytes:
     out = io.StringIO()
     writer = csv.writer(out, lineterminator="\r\n")
-    writer.writerows(["" if c is None else c for c in cells] for cells in rows)
+    writer.writerows(rows)
     return out.getvalue().encode()
 
 
@@ -49,19 +49,21 @@ def write_sheets(sheets: DataFrame, folder: str, rows_per_file: int = ROWS_PER_F
     header, rows keep their numbers in a workbook, blank ones between them
     included. Rows with one number stay side by side."""
 
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        stem, _, kind = group["file_name"].iat[0].rpartition(".")
-        header = group["header"].iat[0]
-        rows = [] if header is None else [list(header)]
-        for number, cells in group.sort_values("sheet_row", kind="stable")[["sheet_row", "cells"]].itertuples(index=False):
+    def write(group: pa.Table) -> pa.Table:
+        stem, _, kind = group["file_name"][0].as_py().rpartition(".")
+        header = group["header"][0].as_py()
+        rows = [] if header is None else [header]
+        # The header, which is the same in every row, is left out of the conversion.
+        numbered = group.select(["sheet_row", "cells"]).to_pandas()
+        for number, cells in numbered.sort_values("sheet_row", kind="stable").itertuples(index=False):
             if header is None:
                 rows.extend([] for _ in range(number - 1 - len(rows)))
             rows.append(list(cells))
         kind = "csv" if kind == "csv" else "xlsx"
-        part = group["part"].iat[0]
+        part = group["part"][0].as_py()
         name = f"{stem}.part{part}.{kind}" if part else f"{stem}.{kind}"
         put_file(folder, name, csv_bytes(rows) if kind == "csv" else write_xlsx(rows))
-        return pd.DataFrame({"file_name": [name], "file_rows": [len(group)]})
+        return pa.table({"file_name": [name], "file_rows": [group.num_rows]})
 
     parts = sheets.withColumn("part", F.floor((F.col("sheet_row") - 1) / rows_per_file))
-    return parts.groupBy("file_name", "part").applyInPandas(write, "file_name string, file_rows long")
+    return parts.groupBy("file_name", "part").applyInArrow(write, "file_name string, file_rows long")

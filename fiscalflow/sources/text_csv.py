@@ -100,7 +100,7 @@ def read_csv_cells(spark: SparkSession, path: str, pattern: str = "*.csv") -> tu
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     files = _csv_reader(spark).option("pathGlobFilter", pattern).option("recursiveFileLookup", True).schema(schema).option("enforceSchema", True).csv(path)
     rows = files.select(
-        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("source_file"), F.transform(F.array(*schema.names), text_cell).alias("cells")
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("source_file"), text_cells(F.array(*schema.names)).alias("cells")
     )
     named = headers.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), F.posexplode("header").alias("pos", "header"))
     return rows, named.select("source_file", (F.col("pos") + 1).alias("col_no"), F.nullif("header", F.lit("")).alias("header"))
@@ -111,9 +111,11 @@ def trimmed(cell: F.Column) -> F.Column:
     return F.nullif(F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
 
 
-def text_cell(cell: F.Column) -> F.Column:
-    """A CSV cell trimmed; empty and 'NA' are null."""
-    return F.nullif(trimmed(cell), F.lit("NA"))
+def text_cells(cells: F.Column) -> F.Column:
+    """CSV cells trimmed; empty and 'NA' are null. All are trimmed before any is
+    compared, as a cell would be trimmed again for each comparison."""
+    stripped = F.transform(cells, lambda cell: F.btrim(cell, F.lit(WHITE_SPACE)))
+    return F.transform(stripped, lambda cell: F.when(~cell.isin("", "NA"), cell))
 
 
 def read_text_csv(
@@ -150,12 +152,14 @@ def read_text_csv(
     of_file = headers.join(F.broadcast(positions.select("header", "layout")), "header").select("path", "layout")
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(len(x["header"]) for x in layouts))])
     files = _csv_reader(spark).option("recursiveFileLookup", True).schema(schema).option("enforceSchema", True).csv(paths)
-    rows = files.select(F.col("_metadata.file_path").alias("path"), F.transform(F.array(*schema.names), text_cell).alias("cells"))
+    rows = files.select(F.col("_metadata.file_path").alias("path"), text_cells(F.array(*schema.names)).alias("cells"))
     placed = rows.join(F.broadcast(of_file), "path").join(F.broadcast(positions.drop("header")), "layout")
-    file_name = F.element_at(F.split("path", "/"), -1)
-    return placed.select(*[
-        (file_name if name == file_column else F.try_element_at("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(all_names)
-    ])
+    # The cells are put in order as an array: a search for each of many columns makes
+    # more generated code than Java compiles.
+    ordered = placed.select(
+        F.element_at(F.split("path", "/"), -1).alias("file"), F.transform("positions", lambda position: F.try_element_at("cells", position)).alias("cells")
+    )
+    return ordered.select(*[(F.col("file") if name == file_column else F.get("cells", F.lit(i))).alias(name) for i, name in enumerate(all_names)])
 
 
 def read_release_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -170,3 +170,15 @@ def test_sheets_are_delivered_in_complete_parts(spark):
     assert sorted(tuple(r["cells"]) for r in cells.collect()) == want
     books = read_workbooks(spark, folder).where("sheet_row > 1").collect()
     assert sorted((r["cells"] + [None])[0:2] if len(r["cells"]) == 1 else r["cells"] for r in books) == [list(w) for w in want]
+
+
+def test_cells_are_trimmed_and_placed_once(spark):
+    folder = _local(work_folder(spark, "csv-cells"))
+    os.makedirs(folder)
+    # Made-up cells: white space inside the quotes, around 'NA' and alone.
+    with open(f"{folder}/a.csv", "w", newline="") as f:
+        f.write('a,b,c,d\r\n"\t x ", " NA ","  ",N A\r\n')
+    rows = read_text_csv(spark, [folder], file_column=None)
+    assert [tuple(r) for r in rows.collect()] == [("x", None, None, "N A")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1 and plan.count("element_at(") == 1
